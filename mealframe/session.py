@@ -32,6 +32,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, extra: dict | Non
          .appName("mealframe")
          .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
          .config("spark.ui.enabled", "false")
+         .config("spark.ui.showConsoleProgress", "false")
          .config("spark.driver.memory", "8g"))
     for k, v in {**JOB_DEFAULTS, **(extra or {})}.items():
         b = b.config(k, v)
