@@ -16,10 +16,11 @@ from mealframe.operators.planner import day_names
 from mealframe.operators.targets import PROFILE_COLUMNS
 
 MACRO_FIELDS = ["energy_kcal", "protein_g", "fat_g", "carbs_g"]
-FOOD_FIELDS = ["fdc_id", "name", "category", "serving_g", "energy_kcal", "protein_g",
-               "fat_g", "carbs_g", "fiber_g"]
+FOOD_FIELDS = ["fdc_id", "name", "category", "food_category_id", "serving_g", "energy_kcal",
+               "protein_g", "fat_g", "carbs_g", "fiber_g"]
 MACROS_TYPE = "struct<energy_kcal:double,protein_g:double,fat_g:double,carbs_g:double>"
-FOOD_TYPE = ("struct<fdc_id:bigint,name:string,category:string,serving_g:double,"
+FOOD_TYPE = ("struct<fdc_id:bigint,name:string,category:string,food_category_id:int,"
+             "serving_g:double,"
              "energy_kcal:double,protein_g:double,fat_g:double,carbs_g:double,fiber_g:double>")
 MEAL_TYPE = f"struct<slot:string,totals:{MACROS_TYPE},foods:array<{FOOD_TYPE}>>"
 DAY_TYPE = (f"struct<day_index:int,day:string,date:date,totals:{MACROS_TYPE},"
