@@ -225,3 +225,35 @@ def eligible_food_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue foods each known (diet, allergy) pair may eat, zeros included."""
     from mealframe.operators.planner import eligible_counts
     return eligible_counts(catalogue(spark, data_dir))
+
+
+def _catalogue_sql() -> str:
+    from importlib import resources
+    return resources.files("mealframe.plans").joinpath("catalogue_build.sql").read_text()
+
+
+def _over_catalogue(select: str) -> str:
+    body = _catalogue_sql().split("\n", 1)[1]
+    return f"WITH catalogue AS (\n{body}\n)\n{select}"
+
+
+# Reference SQL (DuckDB) for queries over the built catalogue.
+CATEGORY_STATS_SQL = _over_catalogue(
+    "SELECT category_name, count(*) AS food_count,\n"
+    "  round_even(avg(energy_kcal) * 10, 0) / 10 AS avg_kcal\n"
+    "FROM catalogue WHERE category_name IS NOT NULL GROUP BY category_name ORDER BY category_name")
+CATALOGUE_SUMMARY_SQL = _over_catalogue(
+    "SELECT count(*) AS foods,\n  coalesce(sum(" + " + ".join(
+        f"CAST({c} IS NULL AS BIGINT)" for c in cat.CATALOGUE_COLUMNS) + "), 0) AS null_values,\n"
+    "  count(DISTINCT category_name) AS categories,\n" + ",\n".join(
+        f"  coalesce(sum(is_{t}), 0) AS {t}"
+        for t in ("high_protein", "low_carb", "low_fat", "low_calorie", "high_fiber"))
+    + "\nFROM catalogue")
+DIET_TAGS_SQL = _over_catalogue("SELECT fdc_id, " + ", ".join(TAG_COLUMNS) + " FROM catalogue")
+NUTRIENT_RATIOS_SQL = _over_catalogue(
+    "SELECT fdc_id, protein_per_calorie, carb_to_fiber_ratio, fat_quality_ratio FROM catalogue")
+MACRO_BALANCE_SQL = _over_catalogue("SELECT fdc_id, macro_balance_score FROM catalogue")
+NUTRIENT_DENSITY_SQL = _over_catalogue("SELECT fdc_id, nutrient_density_score FROM catalogue")
+RECORD_COUNTS_SQL = _over_catalogue(
+    "SELECT (SELECT count(*) FROM catalogue) AS catalogue_foods,\n"
+    "  (SELECT count(*) FROM feedback_jsonl WHERE regexp_matches(line, '\\S')) AS feedback_records")

@@ -153,3 +153,29 @@ def plans_with_disliked_foods(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("planned_foods"),
                  F.coalesce(F.sum("_liked"), F.lit(0)).cast("long").alias("liked_planned"),
                  F.coalesce(F.sum("_disliked"), F.lit(0)).cast("long").alias("disliked_planned")))
+
+
+# Reference SQL (DuckDB) for the feedback queries.
+FEEDBACK_SINCE_SQL = (
+    "SELECT * FROM feedback WHERE logged_at >= TIMESTAMP '2025-07-01 00:00:00'")
+FEEDBACK_DEFAULTS_SQL = """
+SELECT feedback_id, user_id, fdc_id, food_category_id, coalesce(meal_type, 'lunch') AS meal_type,
+  coalesce(rating, 3.0) AS rating,
+  coalesce(would_eat_again, CASE WHEN coalesce(rating, 3.0) >= 3.5 THEN 1 ELSE 0 END)
+    AS would_eat_again,
+  coalesce(portion_satisfied, 1) AS portion_satisfied, event_time, logged_at
+FROM feedback
+"""
+_EVENTS_SQL = """
+WITH events AS (
+  SELECT feedback_id, e.user_id AS user_id, e.food_category_id AS food_category_id,
+    coalesce(e.rating, 3.0) AS rating
+  FROM (SELECT feedback_id, arg_min(struct_pack(user_id, food_category_id, rating), logged_at) AS e
+        FROM feedback GROUP BY feedback_id))
+"""
+USER_RATING_STATS_SQL = _EVENTS_SQL + (
+    "SELECT user_id, count(*) AS total_feedback, avg(rating) AS avg_rating "
+    "FROM events GROUP BY user_id")
+CATEGORY_RATINGS_SQL = _EVENTS_SQL + (
+    "SELECT user_id, food_category_id, sum(rating) AS rating_sum, count(*) AS rating_count "
+    "FROM events GROUP BY user_id, food_category_id")
