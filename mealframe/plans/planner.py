@@ -17,7 +17,7 @@ from mealframe.functions.columns import round_half_even
 from mealframe.operators import documents as docs
 from mealframe.operators import planner as pl
 from mealframe.plans.catalogue import catalogue
-from mealframe.sources.tables import job_dir, read_table, write_parquet
+from mealframe.sources.tables import cut_lineage, job_dir, read_table, write_parquet
 
 FOOD_OUT = ["fdc_id", "name", "category", "serving_g", "energy_kcal", "protein_g", "fat_g",
             "carbs_g", "fiber_g"]
@@ -29,10 +29,24 @@ class PlanningRun:
     """Lazily built frames of one planning run over requests and a catalogue."""
 
     def __init__(self, requests: DataFrame, catalogue_df: DataFrame,
-                 k: int = pl.CANDIDATES_PER_SLOT):
+                 k: int = pl.CANDIDATES_PER_SLOT, materialise: bool = True):
         self.raw_requests = requests
-        self.catalogue = catalogue_df
+        self._catalogue = catalogue_df
         self.k = k
+        self.materialise = materialise
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Checkpoint a stage that later stages read more than once.
+
+        The reliable checkpoint lives in the cluster's shared checkpoint folder,
+        so a lost executor does not force the stage (for instance the set search)
+        to run again, and later plans start from the stored rows.
+        """
+        return cut_lineage(df) if self.materialise else df
+
+    @cached_property
+    def catalogue(self) -> DataFrame:
+        return self._keep(self._catalogue)
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str) -> "PlanningRun":
@@ -53,12 +67,12 @@ class PlanningRun:
 
     @cached_property
     def pools(self) -> DataFrame:
-        return pl.slot_pools(self.profile_slots, self.catalogue, self.k)
+        return self._keep(pl.slot_pools(self.profile_slots, self.catalogue, self.k))
 
     @cached_property
     def day_choice(self) -> DataFrame:
         """Profile-level in-order choice, never reusing a food within the day."""
-        return pl.choose_sets(self.pools, exclude_used=True)
+        return self._keep(pl.choose_sets(self.pools, exclude_used=True))
 
     def per_request(self, profile_rows: DataFrame) -> DataFrame:
         """Attach profile-level rows to every request with that profile."""
