@@ -16,11 +16,12 @@ Work is shared wherever the result cannot differ:
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    DoubleType, IntegerType, LongType, StringType, StructField, StructType,
+    BooleanType, DoubleType, IntegerType, LongType, StringType, StructField, StructType,
 )
 
 from mealframe.functions.rules import (
@@ -29,6 +30,7 @@ from mealframe.functions.rules import (
     KNOWN_ALLERGIES, KNOWN_DIETS, MEAL_SLOTS, SNACK_SHARE, UNRESTRICTED,
 )
 from mealframe.operators.search import plan_day
+from mealframe.sources.tables import cut_lineage
 from mealframe.operators.targets import (
     PROFILE_COLUMNS, TARGET_COLUMNS, with_formula_targets, with_profile_defaults,
 )
@@ -221,8 +223,63 @@ def dyadic_cover(bands: DataFrame, levels: int, width: float) -> DataFrame:
             .withColumn("level", F.col("level").cast("int")))
 
 
+def _matched_schema(bands: DataFrame, eligible: DataFrame, cols: list[str]) -> StructType:
+    fields = [bands.schema[c] for c in BAND] + [eligible.schema[c] for c in cols]
+    return StructType(fields + [StructField("candidate_rank", IntegerType()),
+                                StructField("_settled", BooleanType())])
+
+
+def _head_matcher(shared, k: int, head_size: int, cols: list[str]):
+    """Per band: the first k head entries inside the band, in rank order.
+
+    A band is settled when k entries match, or when its rule pair has no more
+    eligible foods than the head holds. An unsettled band yields one marker row
+    with null candidate fields so the exact second pass can pick it up.
+    """
+    def match(batches):
+        heads = shared.value
+        for pdf in batches:
+            parts = []
+            for key, grp in pdf.groupby(RULE, sort=False):
+                size, arrays = heads.get(key, (0, None))
+                lo = grp["band_lo"].to_numpy()[:, None]
+                hi = grp["band_hi"].to_numpy()[:, None]
+                if arrays is None:
+                    mask = np.zeros((len(grp), 0), dtype=bool)
+                else:
+                    kcal = arrays["energy_kcal"][None, :]
+                    mask = (kcal >= lo) & (kcal <= hi)
+                rank = np.cumsum(mask, axis=1)
+                settled = (rank[:, -1] >= k if rank.shape[1] else np.zeros(len(grp), bool)) \
+                    | (size <= head_size)
+                rows, pos = np.nonzero(mask & (rank <= k) & settled[:, None])
+                found = pd.DataFrame({c: grp[c].to_numpy()[rows] for c in BAND})
+                for c in cols:
+                    found[c] = arrays[c][pos] if arrays is not None else []
+                found["candidate_rank"] = rank[rows, pos] if len(rows) else []
+                found["_settled"] = True
+                # one marker row per band that found nothing or needs the second pass
+                empty = np.ones(len(grp), dtype=bool)
+                empty[rows] = False
+                markers = pd.DataFrame({c: grp[c].to_numpy()[empty] for c in BAND})
+                for c in cols:
+                    markers[c] = None
+                markers["candidate_rank"] = None
+                markers["_settled"] = settled[empty]
+                parts += [found, markers]
+            frame = pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(
+                columns=BAND + cols + ["candidate_rank", "_settled"])
+            frame["fdc_id"] = frame["fdc_id"].astype("Int64")
+            frame["candidate_rank"] = frame["candidate_rank"].astype("Int32")
+            for c in cols[1:]:
+                frame[c] = frame[c].astype("float64")
+            frame["_settled"] = frame["_settled"].astype(bool)
+            yield frame[BAND + cols + ["candidate_rank", "_settled"]]
+    return match
+
+
 def band_candidates(eligible: DataFrame, bands: DataFrame, k: int = CANDIDATES_PER_SLOT,
-                    screen: int = 4, width: float = 8.0, levels: int = 12) -> DataFrame:
+                    screen: int = 8, width: float = 8.0, levels: int = 12) -> DataFrame:
     """Exact top-k eligible foods by density score inside each calorie band.
 
     First pass: the `screen * k` best foods of each rule pair (at most 30 x
@@ -235,20 +292,27 @@ def band_candidates(eligible: DataFrame, bands: DataFrame, k: int = CANDIDATES_P
     is bounded by about 2 x levels x k rows, whatever the catalogue size.
     """
     cols = ["fdc_id", "nutrient_density_score", *MACROS]
-    head = _top_per(eligible.select(*RULE, *cols), RULE, screen * k).drop("_r")
-    hits = _in_band(bands.join(F.broadcast(head), RULE))
-    # A rule pair whose eligible foods all fit in the head is complete there.
+    # Both inputs feed several branches below; store them once.
+    eligible = cut_lineage(eligible.select(*RULE, *cols), "eligible")
+    bands = cut_lineage(bands.select(*BAND), "bands")
+    # The head of each rule pair: at most 30 x screen x k rows, so it is small
+    # by construction. It is shipped to every task as rank-ordered arrays, and
+    # each band takes its first k in-band entries in one vectorised pass.
     sizes = eligible.groupBy(*RULE).agg(F.count(F.lit(1)).alias("_size"))
-    n_hits = hits.groupBy(*BAND).agg(F.count(F.lit(1)).alias("_n"))
-    settled = (n_hits.join(F.broadcast(sizes), RULE)
-               .where((F.col("_n") >= k) | (F.col("_size") <= screen * k))
-               .select(*BAND))
-    first_pass = hits.join(settled, BAND, "left_semi")
-
-    open_bands = bands.join(settled, BAND, "left_anti")
+    head = _top_per(eligible, RULE, screen * k).orderBy(*RULE, "_r").toPandas()
+    heads = {key: {c: g[c].to_numpy() for c in cols}
+             for key, g in head.groupby(RULE, sort=False)}
+    counts = {(r[0], r[1]): r[2] for r in sizes.collect()}
+    shared = bands.sparkSession.sparkContext.broadcast(
+        {key: (n, heads.get(key)) for key, n in counts.items()})
+    matched = cut_lineage(bands.mapInPandas(_head_matcher(shared, k, screen * k, cols),
+                                            _matched_schema(bands, eligible, cols)), "matched")
+    first_pass = matched.where(F.col("fdc_id").isNotNull()).select(
+        *BAND, *cols, "candidate_rank")
+    open_bands = matched.where(~F.col("_settled")).select(*BAND)
     if open_bands.limit(1).count() == 0:
-        return _top_per(first_pass.select(*BAND, *cols), BAND, k, "candidate_rank") \
-            .withColumn("candidate_rank", F.col("candidate_rank").cast("int"))
+        return first_pass
+
     binned = eligible.select(*RULE, *cols).withColumn(
         "_bin0", F.floor(F.col("energy_kcal") / F.lit(width)).cast("long"))
     per_level = (binned
@@ -267,9 +331,9 @@ def band_candidates(eligible: DataFrame, bands: DataFrame, k: int = CANDIDATES_P
     edges = _in_band(edge_keys.join(value_tops, RULE + ["_bin0"])).select(*BAND, *cols)
     second_pass = inner.unionByName(edges)
 
-    pooled = first_pass.select(*BAND, *cols).unionByName(second_pass)
-    ranked = _top_per(pooled, BAND, k, "candidate_rank")
-    return ranked.withColumn("candidate_rank", F.col("candidate_rank").cast("int"))
+    ranked = _top_per(second_pass, BAND, k, "candidate_rank")
+    ranked = ranked.withColumn("candidate_rank", F.col("candidate_rank").cast("int"))
+    return first_pass.unionByName(ranked.select(*first_pass.columns))
 
 
 def slot_pools(slots: DataFrame, catalogue: DataFrame, k: int = CANDIDATES_PER_SLOT,
@@ -306,19 +370,29 @@ def _key_fields(df: DataFrame) -> list[StructField]:
 
 
 def _solver(exclude_used: bool):
-    slot_cols = ["slot_order", "slot", "n_foods", *SLOT_TARGETS]
-
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["slot_order", "candidate_rank"])
+        order = np.lexsort((pdf["candidate_rank"].to_numpy(), pdf["slot_order"].to_numpy()))
+        slot_order = pdf["slot_order"].to_numpy()[order]
+        ranks = pdf["candidate_rank"].to_numpy()[order]
+        fdc = pdf["fdc_id"].to_numpy()[order]
+        X = np.stack([pdf[m].to_numpy(dtype=np.float64)[order] for m in MACROS])
+        slot_names = pdf["slot"].to_numpy()[order]
+        info_cols = {c: pdf[c].to_numpy()[order] for c in ["n_foods", *SLOT_TARGETS]}
+        cuts = np.flatnonzero(np.diff(slot_order)) + 1
+        bounds = zip(np.concatenate([[0], cuts]), np.concatenate([cuts, [len(order)]]))
+        slots = []
+        for a, b in bounds:
+            info = {c: v[a] for c, v in info_cols.items()}
+            info["slot_order"], info["slot"] = int(slot_order[a]), slot_names[a]
+            slots.append((info, fdc[a:b], ranks[a:b], X[:, a:b]))
         key = {c: pdf[c].iloc[0] for c in PROFILE_KEY}
-        pools = [(grp[slot_cols].iloc[0], grp.reset_index(drop=True))
-                 for _, grp in pdf.groupby("slot_order", sort=True)]
         rows = []
-        for info, chosen, pen in plan_day(pools, exclude_used):
-            for item, (_, food) in enumerate(chosen.sort_values("candidate_rank").iterrows(), 1):
-                rows.append({**key, "slot_order": int(info["slot_order"]), "slot": info["slot"],
-                             "item_order": item, "candidate_rank": int(food["candidate_rank"]),
-                             "fdc_id": int(food["fdc_id"]), "penalty": float(pen)})
+        by_order = {info["slot_order"]: (f, r) for info, f, r, _ in slots}
+        for info, chosen, pen in plan_day(slots, exclude_used):
+            s_fdc, s_ranks = by_order[info["slot_order"]]
+            for item, c in enumerate(sorted(chosen, key=lambda x: s_ranks[x]), 1):
+                rows.append((*[key[c2] for c2 in PROFILE_KEY], info["slot_order"], info["slot"],
+                             item, int(s_ranks[c]), int(s_fdc[c]), float(pen)))
         cols = PROFILE_KEY + [f.name for f in _PICK_FIELDS]
         return pd.DataFrame(rows, columns=cols)
 

@@ -7,9 +7,7 @@ targets k, p, f, c:
       + max(0, F - 1.2f) + max(0, C - 1.2c)
 
 The winner has the least penalty rounded to 1e-6; ties go to the set whose
-ascending candidate ranks are lexicographically smallest. Sets are enumerated
-in that lexicographic order, chunk by chunk on the first member, so the first
-minimum found wins ties and a zero penalty ends the search early.
+ascending candidate ranks are lexicographically smallest.
 """
 
 from __future__ import annotations
@@ -67,39 +65,44 @@ def _suffix(a: np.ndarray, op) -> np.ndarray:
 
 
 def _best_triple(X, k, p, f, c):
-    """Lexicographic search over triples (i, j, l) with pair sums computed once.
+    """Exact best triple with pair sums computed once and bound-ordered search.
 
     Pairs (j, l) are listed in lexicographic order, so those with j > i form a
     suffix of the list. Suffix minima and maxima of the pair sums give a lower
-    bound on the penalty of every triple starting at i; a first member whose
-    bound cannot beat the best penalty so far is skipped.
+    bound on the penalty of every triple starting at i. First members are
+    visited in ascending bound order and the search stops once a bound exceeds
+    the best penalty; candidates are compared on the full key (rounded penalty,
+    ranks), so the visiting order cannot change the winner.
     """
     n = X.shape[1]
     j, l = _pairs(n)
     PS = X[:, j] + X[:, l]
     starts = np.concatenate([[0], np.cumsum(np.arange(n - 1, 0, -1))])
-    k_min, k_max = _suffix(PS[0], np.minimum), _suffix(PS[0], np.maximum)
-    p_max = _suffix(PS[1], np.maximum)
-    f_min, c_min = _suffix(PS[2], np.minimum), _suffix(PS[3], np.minimum)
-    best_key, best = np.inf, None
-    for i in range(n - 2):
-        off = int(starts[i + 1])
-        xi = X[:, i]
-        bound = (2.0 * max(0.0, xi[0] + k_min[off] - 1.1 * k)
-                 + 2.0 * max(0.0, 0.9 * k - (xi[0] + k_max[off]))
-                 + 1.5 * max(0.0, 0.85 * p - (xi[1] + p_max[off]))
-                 + max(0.0, xi[2] + f_min[off] - 1.2 * f)
-                 + max(0.0, xi[3] + c_min[off] - 1.2 * c))
-        if bound - 1e-6 > best_key:
+    offs = starts[1:n - 1]
+    k_min, k_max = _suffix(PS[0], np.minimum)[offs], _suffix(PS[0], np.maximum)[offs]
+    p_max = _suffix(PS[1], np.maximum)[offs]
+    f_min, c_min = _suffix(PS[2], np.minimum)[offs], _suffix(PS[3], np.minimum)[offs]
+    xs = X[:, :n - 2]
+    bounds = (2.0 * np.maximum(0.0, xs[0] + k_min - 1.1 * k)
+              + 2.0 * np.maximum(0.0, 0.9 * k - (xs[0] + k_max))
+              + 1.5 * np.maximum(0.0, 0.85 * p - (xs[1] + p_max))
+              + np.maximum(0.0, xs[2] + f_min - 1.2 * f)
+              + np.maximum(0.0, xs[3] + c_min - 1.2 * c))
+    best_key, best = (np.inf, ()), None
+    for i in np.argsort(bounds, kind="stable"):
+        i = int(i)
+        if bounds[i] - 1e-6 > best_key[0]:
+            break
+        if best_key[0] <= 0.0 and i > best_key[1][0]:
             continue
-        S = xi[:, None] + PS[:, off:]
+        off = int(starts[i + 1])
+        S = X[:, i][:, None] + PS[:, off:]
         pen = penalty(S[0], S[1], S[2], S[3], k, p, f, c)
         r = np.round(pen, 6)
         a = int(np.argmin(r))
-        if r[a] < best_key:
-            best_key, best = r[a], ([i, int(j[off + a]), int(l[off + a])], float(pen[a]))
-            if best_key <= 0.0:
-                break
+        key = (r[a], (i, int(j[off + a]), int(l[off + a])))
+        if key < best_key:
+            best_key, best = key, (list(key[1]), float(pen[a]))
     return best
 
 
@@ -119,25 +122,26 @@ def _best_general(X, m, k, p, f, c):
     return best
 
 
-def plan_day(pools, exclude_used: bool = True):
+def plan_day(slots, exclude_used: bool = True):
     """Choose every slot of one day in order.
 
-    `pools` is a list of (slot_info, candidates) in slot order, where candidates
-    is a DataFrame sorted by candidate_rank with fdc_id and the four nutrients.
-    With `exclude_used`, foods chosen for earlier slots leave later pools; an
-    empty pool skips its slot. Yields (slot_info, chosen candidate rows, penalty).
+    `slots` is a list of (info, fdc_ids, ranks, X) in slot order: info holds
+    n_foods and the four slot targets, the arrays are sorted by candidate rank
+    and X stacks kcal, protein, fat and carbs. With `exclude_used`, foods chosen
+    for earlier slots leave later pools; an empty pool skips its slot. Yields
+    (info, chosen positions into the slot's arrays, penalty).
     """
     used: set[int] = set()
-    for info, cand in pools:
+    for info, fdc, ranks, X in slots:
+        keep = np.arange(len(fdc))
         if exclude_used and used:
-            cand = cand[~cand["fdc_id"].isin(used)]
-        if len(cand) == 0:
+            keep = keep[~np.isin(fdc, np.fromiter(used, dtype=np.int64, count=len(used)))]
+        if len(keep) == 0:
             continue
-        pos, pen = best_set(cand["energy_kcal"].to_numpy(), cand["protein_g"].to_numpy(),
-                            cand["fat_g"].to_numpy(), cand["carbs_g"].to_numpy(),
-                            int(info["n_foods"]), float(info["slot_kcal"]),
-                            float(info["slot_protein_g"]), float(info["slot_fat_g"]),
-                            float(info["slot_carbs_g"]))
-        chosen = cand.iloc[pos]
-        used.update(int(x) for x in chosen["fdc_id"])
+        Xk = X[:, keep]
+        pos, pen = best_set(Xk[0], Xk[1], Xk[2], Xk[3], int(info["n_foods"]),
+                            float(info["slot_kcal"]), float(info["slot_protein_g"]),
+                            float(info["slot_fat_g"]), float(info["slot_carbs_g"]))
+        chosen = keep[pos]
+        used.update(int(x) for x in fdc[chosen])
         yield info, chosen, pen

@@ -94,10 +94,17 @@ def new_run_id() -> str:
     return uuid.uuid4().hex[:12]
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise `df` in the shared checkpoint folder and drop its lineage."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise `df` as a Parquet table in the shared checkpoint folder.
+
+    Reading the table back drops the lineage, so a lost executor re-reads stored
+    rows instead of recomputing the stage. Unlike an RDD checkpoint, the stage
+    is computed once and stored in columnar form.
+    """
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/stages/{name}-{new_run_id()}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -58,7 +58,7 @@ def test_event_semantics(spark):
     assert prof[1].avg_rating == pytest.approx((4.5 + 2.0 + 1.0) / 3)
     assert prof[1].liked_fdc_ids == [100] and prof[1].disliked_fdc_ids == [200, 100]
     assert prof[2].total_feedback == 2 and prof[2].liked_fdc_ids == []
-    assert prof[2].category_ratings[7].count == 2
+    assert prof[2].category_ratings[7]["count"] == 2
 
 
 def test_merge_counts_each_event_once(spark, scratch_dir):
