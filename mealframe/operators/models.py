@@ -213,14 +213,11 @@ def preference_probability(model: LogisticRegressionModel, rows: DataFrame) -> D
 
 # --------------------------------------------------------------------------- affinity model
 
-def fit_affinity(train: DataFrame, rank: int = 32, reg: float = 0.5, bias_reg: float = 5.0,
-                 max_iter: int = 10, seed: int = 0):
-    """Mean, user and category biases, and ALS factors of the residuals.
-
-    Returns (mean, user_bias, category_bias, als_model).
-    """
-    mean = train.agg(F.avg("rating")).first()[0]
-    mean = 3.0 if mean is None else float(mean)
+def _biases(train: DataFrame, mean: float, bias_reg: float | None):
+    if bias_reg is None:
+        ub = train.select("user_id").distinct().withColumn("user_bias", F.lit(0.0))
+        cb = train.select("food_category_id").distinct().withColumn("category_bias", F.lit(0.0))
+        return ub, cb
     ub = (train.groupBy("user_id")
           .agg((F.sum(F.col("rating") - F.lit(mean)) / (F.count(F.lit(1)) + F.lit(bias_reg)))
                .alias("user_bias")))
@@ -228,16 +225,64 @@ def fit_affinity(train: DataFrame, rank: int = 32, reg: float = 0.5, bias_reg: f
           .groupBy("food_category_id")
           .agg((F.sum(F.col("rating") - F.lit(mean) - F.col("user_bias"))
                 / (F.count(F.lit(1)) + F.lit(bias_reg))).alias("category_bias")))
-    resid = (train.join(ub, "user_id").join(F.broadcast(cb), "food_category_id")
-             .withColumn("residual", F.col("rating") - F.lit(mean) - F.col("user_bias")
-                         - F.col("category_bias")))
-    als = ALS(rank=rank, regParam=reg, maxIter=max_iter, userCol="user_id",
-              itemCol="food_category_id", ratingCol="residual", coldStartStrategy="nan",
-              nonnegative=False, seed=seed)
-    model = als.fit(resid.select(F.col("user_id").cast("int"), "food_category_id", "residual"))
+    return ub, cb
+
+
+def _fit_once(train: DataFrame, bias_reg, rank: int, reg: float, max_iter: int, seed: int,
+              with_factors: bool):
+    mean = train.agg(F.avg("rating")).first()[0]
+    mean = 3.0 if mean is None else float(mean)
+    ub, cb = _biases(train, mean, bias_reg)
+    model = None
+    if with_factors:
+        resid = (train.join(ub, "user_id").join(F.broadcast(cb), "food_category_id")
+                 .withColumn("residual", F.col("rating") - F.lit(mean) - F.col("user_bias")
+                             - F.col("category_bias")))
+        als = ALS(rank=rank, regParam=reg, maxIter=max_iter, userCol="user_id",
+                  itemCol="food_category_id", ratingCol="residual", coldStartStrategy="nan",
+                  nonnegative=False, seed=seed)
+        model = als.fit(resid.select(F.col("user_id").cast("int"), "food_category_id",
+                                     "residual"))
     return mean, ub, cb, model
 
 
+def fit_affinity(train: DataFrame, rank: int = 32, reg: float = 10.0,
+                 bias_regs=(None, 200.0, 50.0, 10.0), max_iter: int = 10, seed: int = 0,
+                 holdout: float = 0.15, margin: float = 0.0025):
+    """Mean, regularised user and category biases, and ALS factors of the residuals.
+
+    Ratings carry weak signal, so the bias shrinkage (or no biases at all) and
+    whether to keep the factors are chosen on a seeded hold-out of the training
+    events, then the chosen form is refitted on all of them. Returns
+    (mean, user_bias, category_bias, als_model or None).
+    """
+    cols = ["user_id", "food_category_id", "rating"]
+    if "feedback_id" in train.columns:
+        inner = seeded_uniform(seed, F.col("feedback_id"), "affinity-inner") < F.lit(holdout)
+        fit_rows, check_rows = train.where(~inner).select(*cols), train.where(inner)
+        # A richer form must beat the simpler one by a clear margin, so noise on
+        # the hold-out does not pick biases or factors that do not generalise.
+        best = None
+        for bias_reg in bias_regs:
+            cand = _fit_once(fit_rows, bias_reg, rank, reg, max_iter, seed, False)
+            err = _rmse(cand, check_rows)
+            if best is None or err < best[0] * (1 - margin):
+                best = (err, bias_reg)
+        chosen_reg = best[1]
+        with_f = _rmse(_fit_once(fit_rows, chosen_reg, rank, reg, max_iter, seed, True),
+                       check_rows) < best[0] * (1 - margin)
+    else:
+        chosen_reg, with_f = bias_regs[-1], True
+    return _fit_once(train.select(*cols), chosen_reg, rank, reg, max_iter, seed, with_f)
+
+
+def _rmse(fit, rows: DataFrame) -> float:
+    scored = affinity_predict(fit, rows.select("user_id", "food_category_id", "rating"),
+                              clamp=True)
+    out = scored.agg(F.sqrt(F.avg((F.col("rating") - F.col("predicted_rating")) ** 2))).first()[0]
+    return float("inf") if out is None else float(out)
+
+
 def affinity_predict(fit, pairs: DataFrame, clamp: bool = True) -> DataFrame:
     """Predicted rating for (user_id, food_category_id) rows.
 
@@ -245,10 +290,13 @@ def affinity_predict(fit, pairs: DataFrame, clamp: bool = True) -> DataFrame:
     plus the user bias; the factor term counts only when both were trained.
     """
     mean, ub, cb, model = fit
-    scored = model.transform(pairs.withColumn("_uid", F.col("user_id").cast("int"))
-                             .withColumnRenamed("user_id", "_user_id")
-                             .withColumnRenamed("_uid", "user_id"))
-    scored = scored.withColumn("user_id", F.col("_user_id")).drop("_user_id")
+    if model is None:
+        scored = pairs.withColumn("prediction", F.lit(None).cast("double"))
+    else:
+        scored = model.transform(pairs.withColumn("_uid", F.col("user_id").cast("int"))
+                                 .withColumnRenamed("user_id", "_user_id")
+                                 .withColumnRenamed("_uid", "user_id"))
+        scored = scored.withColumn("user_id", F.col("_user_id")).drop("_user_id")
     scored = (scored.join(ub, "user_id", "left").join(F.broadcast(cb), "food_category_id", "left"))
     raw = (F.lit(mean) + F.coalesce("user_bias", F.lit(0.0))
            + F.coalesce("category_bias", F.lit(0.0))
@@ -261,16 +309,19 @@ def affinity_predict(fit, pairs: DataFrame, clamp: bool = True) -> DataFrame:
 def save_affinity(fit, path: str) -> None:
     mean, ub, cb, model = fit
     spark = ub.sparkSession
-    spark.createDataFrame([(mean,)], "mean double").write.mode("overwrite").parquet(path + "/mean")
+    spark.createDataFrame([(mean, model is not None)], "mean double, factors boolean") \
+        .write.mode("overwrite").parquet(path + "/mean")
     ub.write.mode("overwrite").parquet(path + "/user_bias")
     cb.write.mode("overwrite").parquet(path + "/category_bias")
-    model.write().overwrite().save(path + "/als")
+    if model is not None:
+        model.write().overwrite().save(path + "/als")
 
 
 def load_affinity(spark, path: str):
-    mean = spark.read.parquet(path + "/mean").first()[0]
+    mean, factors = spark.read.parquet(path + "/mean").first()
     return (mean, spark.read.parquet(path + "/user_bias"),
-            spark.read.parquet(path + "/category_bias"), ALSModel.load(path + "/als"))
+            spark.read.parquet(path + "/category_bias"),
+            ALSModel.load(path + "/als") if factors else None)
 
 
 def rmse(df: DataFrame, label: str, pred: str) -> float:

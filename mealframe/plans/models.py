@@ -21,7 +21,7 @@ from mealframe.operators import models as md
 from mealframe.operators.targets import (
     TARGET_COLUMNS, latest_registrations, with_formula_targets, with_goal_targets,
 )
-from mealframe.sources.tables import job_dir, new_run_id, read_table
+from mealframe.sources.tables import cut_lineage, job_dir, new_run_id, read_table
 from mealframe.streaming.profiles import ProfileStore
 
 log = logging.getLogger("mealframe")
@@ -72,18 +72,31 @@ class ModelRun:
         return md.scoring_features(self.events, self.users, self.dictionaries)
 
     @cached_property
+    def model_splits(self) -> dict:
+        """Per-model split tables, each stored once so train and validation agree."""
+        return {}
+
+    def split_of(self, model: str) -> DataFrame:
+        if model not in self.model_splits:
+            if model == "target":
+                ids = self.target_features.select(F.col("user_id").alias("id"))
+                df = md.seeded_split(ids, "target", self.seed)
+            elif model == "preference":
+                ids = self.scoring_features.select(F.col("feedback_id").alias("id"), "label")
+                df = md.seeded_split(ids, "preference", self.seed, label="label")
+            else:
+                ids = self.events.select(F.col("feedback_id").alias("id"))
+                df = md.seeded_split(ids, "affinity", self.seed)
+            self.model_splits[model] = cut_lineage(df, f"split-{model}")
+        return self.model_splits[model]
+
+    @property
     def splits(self) -> DataFrame:
-        target = md.seeded_split(self.target_features.select(F.col("user_id").alias("id")),
-                                 "target", self.seed)
-        pref = md.seeded_split(self.scoring_features.select(F.col("feedback_id").alias("id"),
-                                                            "label"),
-                               "preference", self.seed, label="label")
-        aff = md.seeded_split(self.events.select(F.col("feedback_id").alias("id")),
-                              "affinity", self.seed)
-        return target.unionByName(pref).unionByName(aff)
+        return (self.split_of("target").unionByName(self.split_of("preference"))
+                .unionByName(self.split_of("affinity")))
 
     def _split(self, df: DataFrame, model: str, key: str, which: str) -> DataFrame:
-        s = self.splits.where((F.col("model") == model) & (F.col("split") == which))
+        s = self.split_of(model).where(F.col("split") == which)
         return df.join(s.select(F.col("id").alias(key)), key, "left_semi")
 
     # ----------------------------------------------------------------- target model
@@ -172,8 +185,8 @@ class ModelRun:
     @cached_property
     def affinity_fit(self):
         train = self._split(self.events, "affinity", "feedback_id", "train")
-        fit = md.fit_affinity(train.select("user_id", "food_category_id", "rating"),
-                              seed=self.seed)
+        fit = md.fit_affinity(train.select("feedback_id", "user_id", "food_category_id",
+                                           "rating"), seed=self.seed)
         md.save_affinity(fit, f"{self.model_dir}/affinity")
         return fit
 
@@ -284,7 +297,7 @@ def affinity_refresh(spark: SparkSession, data_dir: str, cut: str = "2025-07-01"
     bound = F.lit(cut).cast("timestamp_ntz")
     past = run.events.where(F.col("logged_at") < bound)
     new = run.events.where(F.col("logged_at") >= bound)
-    cols = ["user_id", "food_category_id", "rating"]
+    cols = ["feedback_id", "user_id", "food_category_id", "rating"]
     fit = md.fit_affinity(past.select(*cols), seed=run.seed)
     if new.limit(1).count() > 0:
         fit = md.fit_affinity(past.select(*cols).unionByName(new.select(*cols)), seed=run.seed)
