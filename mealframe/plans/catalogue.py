@@ -237,7 +237,7 @@ def _over_catalogue(select: str) -> str:
     return f"WITH catalogue AS (\n{body}\n)\n{select}"
 
 
-# Reference SQL (DuckDB) for queries over the built catalogue.
+# Check SQL for DuckDB for queries over the built catalogue.
 CATEGORY_STATS_SQL = _over_catalogue(
     "SELECT category_name, count(*) AS food_count,\n"
     "  round_even(avg(energy_kcal) * 10, 0) / 10 AS avg_kcal\n"

@@ -141,21 +141,23 @@ def plans_with_disliked_foods(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each plan's foods its user liked or disliked."""
     from mealframe.plans.planner import PlanningRun
     run = PlanningRun.from_tables(spark, data_dir)
-    planned = run.daily_plan.select("request_id", "user_id", "fdc_id").distinct()
-    flags = fb.flag_partials(fb.events(_feedback(spark, data_dir)))
     has_events = _feedback(spark, data_dir).select("user_id").distinct()
+    requests = run.requests.select("request_id", "user_id").join(has_events, "user_id",
+                                                                  "left_semi")
+    planned = run.daily_plan.select("request_id", "fdc_id").distinct()
+    flags = fb.flag_partials(fb.events(_feedback(spark, data_dir)))
     marks = flags.groupBy("user_id", "fdc_id").agg(
         F.max((F.col("would_eat_again") == 1).cast("int")).alias("_liked"),
         F.max((F.col("would_eat_again") == 0).cast("int")).alias("_disliked"))
-    joined = (planned.join(has_events, "user_id", "left_semi")
+    joined = (requests.join(planned, "request_id", "left")
               .join(marks, ["user_id", "fdc_id"], "left"))
     return (joined.groupBy("request_id", "user_id")
-            .agg(F.count(F.lit(1)).alias("planned_foods"),
+            .agg(F.count("fdc_id").alias("planned_foods"),
                  F.coalesce(F.sum("_liked"), F.lit(0)).cast("long").alias("liked_planned"),
                  F.coalesce(F.sum("_disliked"), F.lit(0)).cast("long").alias("disliked_planned")))
 
 
-# Reference SQL (DuckDB) for the feedback queries.
+# Check SQL for DuckDB for the feedback queries.
 FEEDBACK_SINCE_SQL = (
     "SELECT * FROM feedback WHERE logged_at >= TIMESTAMP '2025-07-01 00:00:00'")
 FEEDBACK_DEFAULTS_SQL = """

@@ -58,7 +58,7 @@ def synthetic_feedback(spark: SparkSession, data_dir: str, n: int = 20000, seed:
 
 
 
-# Reference SQL (DuckDB): serving-formula targets of each user's latest registration.
+# Check SQL for DuckDB: serving-formula targets of each user's latest registration.
 FORMULA_TARGETS_SQL = """
 WITH latest AS (
   SELECT user_id, arg_max(struct_pack(age, weight_kg, height_cm,
