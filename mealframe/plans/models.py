@@ -53,15 +53,21 @@ class ModelRun:
 
     @cached_property
     def events(self) -> DataFrame:
-        return fb.events(self.feedback)
+        """Distinct, defaulted events, stored once: every model reads them."""
+        return cut_lineage(fb.events(self.feedback), "events")
 
     @cached_property
     def _target(self):
-        return md.target_features(self.users)
+        feats, scaling, dicts = md.target_features(self.users)
+        dicts = {f: cut_lineage(d, f"codes-{f}") for f, d in dicts.items()}
+        coded, _ = md.encode_fields(self.users, dicts)
+        feats = feats.join(coded.select("user_id", F.col("goal_code").alias("_goal_raw")),
+                           "user_id")
+        return cut_lineage(feats, "target-features"), cut_lineage(scaling, "target-scaling"), dicts
 
     @property
     def target_features(self) -> DataFrame:
-        return self._target[0]
+        return self._target[0].drop("_goal_raw")
 
     @property
     def dictionaries(self) -> dict:
@@ -69,7 +75,8 @@ class ModelRun:
 
     @cached_property
     def scoring_features(self) -> DataFrame:
-        return md.scoring_features(self.events, self.users, self.dictionaries)
+        return cut_lineage(md.scoring_features(self.events, self.users, self.dictionaries),
+                           "scoring-features")
 
     @cached_property
     def model_splits(self) -> dict:
@@ -106,13 +113,13 @@ class ModelRun:
         return sorted(r[0] for r in self.dictionaries["dietary_goal"].select("goal_code").collect())
 
     def _with_raw_goal(self, scaled: DataFrame) -> DataFrame:
-        coded, _ = md.encode_fields(self.users, self.dictionaries)
-        return scaled.join(coded.select("user_id", F.col("goal_code").alias("_goal_raw")),
-                           "user_id")
+        raw = self._target[0].select("user_id", "_goal_raw")
+        return scaled.drop("_goal_raw").join(raw, "user_id")
 
     @cached_property
     def target_fit(self) -> dict:
-        train = self._with_raw_goal(self._split(self.target_features, "target", "user_id", "train"))
+        train = cut_lineage(self._with_raw_goal(
+            self._split(self.target_features, "target", "user_id", "train")), "target-train")
         models = md.fit_target_model(train, self.goal_codes)
         for t, m in models.items():
             m.write().overwrite().save(f"{self.model_dir}/target/{t}")
@@ -170,7 +177,8 @@ class ModelRun:
 
     @cached_property
     def preference_fit(self) -> LogisticRegressionModel:
-        train = self._split(self.scoring_features, "preference", "feedback_id", "train")
+        train = cut_lineage(self._split(self.scoring_features, "preference", "feedback_id",
+                                        "train"), "preference-train")
         model = md.fit_preference_model(train)
         model.write().overwrite().save(f"{self.model_dir}/preference")
         return model
@@ -184,9 +192,9 @@ class ModelRun:
 
     @cached_property
     def affinity_fit(self):
-        train = self._split(self.events, "affinity", "feedback_id", "train")
-        fit = md.fit_affinity(train.select("feedback_id", "user_id", "food_category_id",
-                                           "rating"), seed=self.seed)
+        train = cut_lineage(self._split(self.events, "affinity", "feedback_id", "train").select(
+            "feedback_id", "user_id", "food_category_id", "rating"), "affinity-train")
+        fit = md.fit_affinity(train, seed=self.seed)
         md.save_affinity(fit, f"{self.model_dir}/affinity")
         return fit
 
