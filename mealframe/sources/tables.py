@@ -40,15 +40,31 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     if not _exists(spark, path):
         log.warning("input table %s is missing at %s; treating it as empty", name, path)
         return spark.createDataFrame([], schema)
-    reader = spark.read.schema(schema)
     if fmt == "csv":
-        reader = reader.option("header", True).option("escape", '"').option("mode", "PERMISSIVE")
-        df = reader.csv(path)
-    else:
-        df = reader.format(fmt).load(path)
+        return read_csv_by_header(spark, path, schema)
+    df = spark.read.schema(schema).format(fmt).load(path)
     return df.select(*[_clean(f) for f in schema.fields])
 
 
+def read_csv_by_header(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Scan quoted CSV with a header, picking columns by header name.
+
+    Every field is read as text and cast to the schema type; extra columns are
+    ignored and a column missing from the header reads as null.
+    """
+    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+           .option("mode", "PERMISSIVE").csv(path))
+    present = set(raw.columns)
+    cols = []
+    for f in schema.fields:
+        c = F.col(f"`{f.name}`").try_cast(f.dataType) if f.name in present \
+            else F.lit(None).cast(f.dataType)
+        if isinstance(f.dataType, DoubleType):
+            c = F.nanvl(c, F.lit(None).cast("double"))
+        cols.append(c.alias(f.name))
+    return raw.select(*cols)
+
+
 def _clean(field):
     """Select a column by name; a floating NaN becomes SQL NULL (a missing value)."""
     c = F.col(field.name)
