@@ -283,3 +283,8 @@ def latest_user_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     n_items = F.coalesce(F.col("_per_day"), F.lit(0)) * F.greatest(F.col("n_days"), F.lit(0))
     return out.select("user_id", "request_id", F.col("n_days").cast("int"),
                       n_items.cast("long").alias("n_items"))
+
+
+def plan_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One nested plan document per request: days, meals and foods with totals."""
+    return _run(spark, data_dir).documents
