@@ -399,7 +399,8 @@ def _solver(exclude_used: bool):
     return solve
 
 
-def choose_sets(pools: DataFrame, exclude_used: bool = True) -> DataFrame:
+def choose_sets(pools: DataFrame, exclude_used: bool = True, per_bucket: int = 16,
+                ) -> DataFrame:
     """Best food set per profile slot, one row per chosen food.
 
     Each profile's pools (slots x at most 150 rows) form one group; with
@@ -409,13 +410,26 @@ def choose_sets(pools: DataFrame, exclude_used: bool = True) -> DataFrame:
                           "candidate_rank", "fdc_id", *MACROS]
     schema = StructType(_key_fields(pools) + _PICK_FIELDS)
     data = pools.select(*cols).withColumns({m: F.coalesce(F.col(m), F.lit(0.0)) for m in MACROS})
-    # The search is CPU-bound on small inputs, so spread profiles over a fixed
+    # Profiles are distinct here, so hashing them into buckets of about
+    # `per_bucket` profiles gives groups of bounded size with no hot bucket, and
+    # saves the per-group overhead of one Python call per profile.
+    spark = pools.sparkSession
+    n_profiles = pools.select(*PROFILE_KEY).distinct().count()
+    buckets = max(1, n_profiles // per_bucket)
+    data = data.withColumn("_bucket", F.pmod(F.xxhash64(*PROFILE_KEY), F.lit(buckets)))
+    # The search is CPU-bound on small inputs, so spread buckets over a fixed
     # number of partitions instead of letting adaptive execution merge them by
     # bytes; the grouping below reuses this partitioning.
-    n = int(pools.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    data = data.repartition(max(n, pools.sparkSession.sparkContext.defaultParallelism),
-                            *PROFILE_KEY)
-    return data.groupBy(*PROFILE_KEY).applyInPandas(_solver(exclude_used), schema)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    data = data.repartition(max(n, spark.sparkContext.defaultParallelism), "_bucket")
+    solve = _solver(exclude_used)
+
+    def solve_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
+        parts = [solve(g) for _, g in pdf.groupby(PROFILE_KEY, sort=False)]
+        return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(
+            columns=[f.name for f in schema.fields])
+
+    return data.groupBy("_bucket").applyInPandas(solve_bucket, schema)
 
 
 def greedy_sets(pools: DataFrame) -> DataFrame:
