@@ -87,3 +87,26 @@ def test_summary_counts(spark, sf_dir):
     s = cat.catalogue_summary(built).first()
     assert s.foods == built.count()
     assert s.high_protein == built.where(F.col("is_high_protein") == 1).count()
+
+
+def test_sketch_caps_and_medians_respect_rank_bounds(spark, sf_dir):
+    clipped = cat.clipped_foods(*pc._args(spark, sf_dir))
+    caps = {r.nutrient: r.cap for r in pc.approx_nutrient_caps(spark, sf_dir).collect()}
+    for c in NUTRIENT_COLUMNS:
+        values = sorted(r[0] for r in clipped.select(c).collect() if r[0] is not None)
+        n = len(values)
+        if n == 0:
+            assert caps[c] is None
+            continue
+        ranks = [i + 1 for i, v in enumerate(values) if v == caps[c]]
+        assert any(abs(r - 0.999 * n) <= 0.001 * n + 1 for r in ranks)
+    capped = cat.capped_foods(*pc._args(spark, sf_dir)).select(
+        "category_name", *NUTRIENT_COLUMNS).collect()
+    for row in pc.approx_category_medians(spark, sf_dir).collect():
+        vals = sorted(r[row.nutrient] for r in capped
+                      if r[row.nutrient] is not None
+                      and (row.category_name is None or r.category_name == row.category_name))
+        n = len(vals)
+        assert row.n_values == n
+        ranks = [i + 1 for i, v in enumerate(vals) if v == row.median]
+        assert any(abs(r - (n + 1) / 2) <= 0.001 * n + 1 for r in ranks)
