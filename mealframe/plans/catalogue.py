@@ -237,6 +237,11 @@ def _over_catalogue(select: str) -> str:
     return f"WITH catalogue AS (\n{body}\n)\n{select}"
 
 
+def _over_catalogue_ctes(rest: str) -> str:
+    body = _catalogue_sql().split("\n", 1)[1]
+    return f"WITH catalogue AS (\n{body}\n)\n{rest}"
+
+
 # Check SQL for DuckDB for queries over the built catalogue.
 CATEGORY_STATS_SQL = _over_catalogue(
     "SELECT category_name, count(*) AS food_count,\n"
@@ -257,3 +262,18 @@ NUTRIENT_DENSITY_SQL = _over_catalogue("SELECT fdc_id, nutrient_density_score FR
 RECORD_COUNTS_SQL = _over_catalogue(
     "SELECT (SELECT count(*) FROM catalogue) AS catalogue_foods,\n"
     "  (SELECT count(*) FROM feedback_jsonl WHERE regexp_matches(line, '\\S')) AS feedback_records")
+ELIGIBLE_FOOD_COUNTS_SQL = _over_catalogue_ctes("""
+, diets(diet_type, cats) AS (VALUES ('omnivore', NULL),
+    ('vegetarian', [1, 2, 3, 4, 8, 9, 11, 12, 14, 16, 18, 19, 20, 23]),
+    ('vegan', [2, 4, 8, 9, 11, 12, 14, 16, 18, 19, 20, 23]),
+    ('keto', [1, 4, 5, 7, 10, 12, 13, 15, 17]),
+    ('paleo', [1, 4, 5, 9, 10, 11, 12, 13, 15, 17]),
+    ('mediterranean', [1, 2, 4, 9, 11, 12, 14, 15, 16, 18, 20])),
+allergies(food_allergy, cats) AS (VALUES ('none', NULL), ('gluten', [8, 18, 20]), ('dairy', [1]),
+    ('nut', [12]), ('shellfish', [15]))
+SELECT d.diet_type, a.food_allergy,
+  count(c.fdc_id) FILTER (WHERE (d.cats IS NULL OR list_contains(d.cats, c.food_category_id))
+    AND (a.cats IS NULL OR c.food_category_id IS NULL
+         OR NOT list_contains(a.cats, c.food_category_id))) AS foods
+FROM diets d CROSS JOIN allergies a CROSS JOIN catalogue c
+GROUP BY d.diet_type, a.food_allergy""".lstrip("\n"))

@@ -87,3 +87,39 @@ SELECT user_id, target_kcal, target_protein_g, target_fat_g,
            20.0) AS target_carbs_g
 FROM f
 """
+
+
+# Check SQL for DuckDB: goal-formula targets with rounded BMR and TDEE.
+GOAL_TARGETS_SQL = """
+WITH latest AS (
+  SELECT user_id, arg_max(struct_pack(age, weight_kg, height_cm,
+           gender := coalesce(gender, 'male'),
+           activity_level := coalesce(activity_level, 'moderate'),
+           dietary_goal := coalesce(dietary_goal, 'maintenance')),
+         struct_pack(registered_at, registration_id)) AS p
+  FROM registrations GROUP BY user_id),
+b AS (
+  SELECT user_id, p.weight_kg AS w, p.activity_level AS a, p.dietary_goal AS goal,
+    round_even((10.0 * p.weight_kg + 6.25 * p.height_cm - 5.0 * p.age
+       + CASE WHEN p.gender = 'male' THEN 5.0 ELSE -161.0 END) * 10, 0) / 10 AS bmr
+  FROM latest),
+t AS (
+  SELECT *, round_even(bmr * CASE a WHEN 'sedentary' THEN 1.2 WHEN 'light' THEN 1.375
+        WHEN 'moderate' THEN 1.55 WHEN 'active' THEN 1.725 WHEN 'very_active' THEN 1.9
+        ELSE 1.55 END * 10, 0) / 10 AS tdee
+  FROM b),
+k AS (
+  SELECT user_id, bmr, tdee,
+    round_even(tdee * CASE goal WHEN 'weight_loss' THEN 0.80 WHEN 'muscle_gain' THEN 1.10
+        WHEN 'heart_health' THEN 0.95 WHEN 'diabetic_control' THEN 0.90 ELSE 1.00 END::DOUBLE, 0)
+      AS target_kcal,
+    round_even(w * CASE goal WHEN 'weight_loss' THEN 1.6 WHEN 'muscle_gain' THEN 2.0
+        WHEN 'heart_health' THEN 1.2 WHEN 'diabetic_control' THEN 1.4 ELSE 1.2 END::DOUBLE, 0)
+      AS target_protein_g
+  FROM t),
+f AS (SELECT *, round_even(target_kcal * 0.25 / 9.0 * 10, 0) / 10 AS target_fat_g FROM k)
+SELECT user_id, bmr, tdee, target_kcal, target_protein_g, target_fat_g,
+  greatest(round_even((target_kcal - 4.0 * target_protein_g - 9.0 * target_fat_g) / 4.0 * 10, 0) / 10,
+           20.0) AS target_carbs_g
+FROM f
+"""
