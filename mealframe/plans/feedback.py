@@ -181,3 +181,40 @@ USER_RATING_STATS_SQL = _EVENTS_SQL + (
 CATEGORY_RATINGS_SQL = _EVENTS_SQL + (
     "SELECT user_id, food_category_id, sum(rating) AS rating_sum, count(*) AS rating_count "
     "FROM events GROUP BY user_id, food_category_id")
+_ORDERED_EVENTS_SQL = """
+WITH ev AS (
+  SELECT feedback_id, e.user_id AS user_id, e.fdc_id AS fdc_id,
+    e.food_category_id AS food_category_id, coalesce(e.rating, 3.0) AS rating,
+    coalesce(e.would_eat_again, CASE WHEN coalesce(e.rating, 3.0) >= 3.5 THEN 1 ELSE 0 END)
+      AS wea,
+    e.logged_at AS logged_at
+  FROM (SELECT feedback_id,
+          arg_min(struct_pack(user_id, fdc_id, food_category_id, rating, would_eat_again,
+                              logged_at), logged_at) AS e
+        FROM feedback GROUP BY feedback_id))
+"""
+LIKED_DISLIKED_SQL = _ORDERED_EVENTS_SQL + """,
+firsts AS (
+  SELECT user_id, fdc_id, wea, min(struct_pack(logged_at, feedback_id)) AS s
+  FROM ev WHERE fdc_id IS NOT NULL AND fdc_id <> 0 GROUP BY user_id, fdc_id, wea),
+lists AS (
+  SELECT user_id,
+    list(fdc_id ORDER BY s) FILTER (WHERE wea = 1) AS liked,
+    list(fdc_id ORDER BY s) FILTER (WHERE wea = 0) AS disliked
+  FROM firsts GROUP BY user_id)
+SELECT u.user_id, coalesce(l.liked, []::BIGINT[]) AS liked_fdc_ids,
+  coalesce(l.disliked, []::BIGINT[]) AS disliked_fdc_ids
+FROM (SELECT DISTINCT user_id FROM ev) u LEFT JOIN lists l ON l.user_id = u.user_id
+"""
+PREFERRED_CATEGORIES_SQL = _ORDERED_EVENTS_SQL + """,
+cats AS (
+  SELECT user_id, food_category_id, sum(rating) / count(*) AS avg_rating,
+    min(struct_pack(logged_at, feedback_id)) AS f
+  FROM ev GROUP BY user_id, food_category_id),
+ranked AS (
+  SELECT user_id, food_category_id, avg_rating,
+    row_number() OVER (PARTITION BY user_id ORDER BY avg_rating DESC, f) AS rank
+  FROM cats)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, food_category_id, avg_rating
+FROM ranked WHERE rank <= 5
+"""
