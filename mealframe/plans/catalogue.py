@@ -277,3 +277,28 @@ SELECT d.diet_type, a.food_allergy,
          OR NOT list_contains(a.cats, c.food_category_id))) AS foods
 FROM diets d CROSS JOIN allergies a CROSS JOIN catalogue c
 GROUP BY d.diet_type, a.food_allergy""".lstrip("\n"))
+_CODES = """
+, codes AS (
+  SELECT label, CAST(row_number() OVER (ORDER BY label) - 1 AS INTEGER) AS category_encoded
+  FROM (SELECT DISTINCT coalesce(category_name, 'Unknown') AS label FROM catalogue))
+"""
+LABEL_ENCODE_SQL = _over_catalogue_ctes(_CODES.lstrip("\n") + """
+SELECT c.fdc_id, codes.category_encoded
+FROM catalogue c JOIN codes ON codes.label = coalesce(c.category_name, 'Unknown')""")
+CATEGORY_PROFILE_SQL = _over_catalogue_ctes(_CODES.lstrip("\n") + """
+SELECT codes.category_encoded, """ + ", ".join(
+    f"avg(CAST(c.{m} AS DOUBLE)) AS {m}" for m in PROFILE_MEANS) + """
+FROM catalogue c JOIN codes ON codes.label = coalesce(c.category_name, 'Unknown')
+GROUP BY codes.category_encoded""")
+FOOD_LOOKUP_SQL = _over_catalogue(
+    "SELECT fdc_id, description, coalesce(category_name, 'Unknown') AS category_name, " + ", ".join(
+        f"round_even(coalesce({m}, 0.0) * 1000, 0) / 1000 AS {m}" for m in (
+            "energy_kcal", "protein_g", "fat_g", "carbs_g", "fiber_g", "sodium_mg",
+            "nutrient_density_score", "serving_gram_weight"))
+    + "\nFROM catalogue WHERE fdc_id IN (SELECT fdc_id FROM food)")
+FOOD_SEARCH_SQL = _over_catalogue(
+    "SELECT fdc_id, description, coalesce(category_name, 'Unknown') AS category_name, " + ", ".join(
+        f"round_even(coalesce({m}, 0.0) * 100, 0) / 100 AS {m}" for m in (
+            "energy_kcal", "protein_g", "fat_g", "carbs_g", "fiber_g", "serving_gram_weight"))
+    + "\nFROM catalogue WHERE regexp_matches(description, '(?i)yog(h)?urt|cheese')"
+    + "\nORDER BY fdc_id LIMIT 10")
