@@ -288,3 +288,42 @@ def latest_user_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """One nested plan document per request: days, meals and foods with totals."""
     return _run(spark, data_dir).documents
+
+
+# Check SQL for DuckDB: ordered slots, normalised shares and slot targets per request.
+MEAL_SLOTS_SQL = """
+WITH r AS (
+  SELECT request_id, "user".age AS age, "user".weight_kg AS w, "user".height_cm AS h,
+    coalesce("user".gender, 'male') AS gender,
+    coalesce("user".activity_level, 'moderate') AS act,
+    coalesce("user".dietary_goal, 'maintenance') AS goal,
+    least(greatest(coalesce("user".meals_per_day, 3), 0), 3) AS meals,
+    greatest(coalesce("user".snacks_per_day, 1), 0) AS snacks
+  FROM plan_requests),
+k AS (
+  SELECT *, round_even((10.0 * w + 6.25 * h - 5.0 * age
+       + CASE WHEN gender = 'male' THEN 5.0 ELSE -161.0 END)
+    * CASE act WHEN 'sedentary' THEN 1.2 WHEN 'light' THEN 1.375 WHEN 'moderate' THEN 1.55
+        WHEN 'active' THEN 1.725 WHEN 'very_active' THEN 1.9 ELSE 1.55 END
+    * CASE goal WHEN 'weight_loss' THEN 0.80 WHEN 'muscle_gain' THEN 1.10
+        WHEN 'heart_health' THEN 0.95 WHEN 'diabetic_control' THEN 0.90 ELSE 1.00 END::DOUBLE, 0)
+      AS kcal,
+    round_even(1.6 * w, 0) AS protein
+  FROM r),
+f AS (SELECT *, round_even(kcal * 0.25 / 9.0 * 10, 0) / 10 AS fat FROM k),
+t AS (SELECT *, greatest(round_even((kcal - 4.0 * protein - 9.0 * fat) / 4.0 * 10, 0) / 10, 20.0)
+        AS carbs FROM f),
+slots AS (
+  SELECT request_id, 0 AS slot_order, 'breakfast' AS slot, 0.25::DOUBLE AS base, 3 AS n_foods
+    FROM t WHERE meals >= 1
+  UNION ALL SELECT request_id, 1, 'lunch', 0.35::DOUBLE, 3 FROM t WHERE meals >= 2
+  UNION ALL SELECT request_id, 2, 'dinner', 0.30::DOUBLE, 3 FROM t WHERE meals >= 3
+  UNION ALL SELECT request_id, meals + i - 1, 'snack_' || i, 0.05::DOUBLE, 2
+    FROM t, unnest(range(1, snacks + 1)) AS s(i)),
+shares AS (SELECT s.*, base / sum(base) OVER (PARTITION BY request_id) AS share FROM slots s)
+SELECT s.request_id, CAST(s.slot_order AS INTEGER) AS slot_order, s.slot, s.share,
+  t.kcal * s.share AS slot_kcal, t.protein * s.share AS slot_protein_g,
+  t.fat * s.share AS slot_fat_g, t.carbs * s.share AS slot_carbs_g,
+  CAST(s.n_foods AS INTEGER) AS n_foods
+FROM shares s JOIN t USING (request_id)
+"""
