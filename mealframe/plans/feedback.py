@@ -218,3 +218,19 @@ ranked AS (
 SELECT user_id, CAST(rank AS INTEGER) AS rank, food_category_id, avg_rating
 FROM ranked WHERE rank <= 5
 """
+# The draw is the first 8 hex digits of md5('seed:feedback_id:sample'), as in the job.
+FEEDBACK_SAMPLE_SQL = """
+WITH ev AS (
+  SELECT feedback_id, arg_min(struct_pack(user_id, fdc_id, food_category_id, meal_type, rating,
+           would_eat_again, portion_satisfied, logged_at), logged_at) AS e
+  FROM feedback GROUP BY feedback_id),
+drawn AS (
+  SELECT *, (CAST(('0x' || substr(md5('7:' || CAST(feedback_id AS VARCHAR) || ':sample'), 1, 8))
+                  AS BIGINT) + 0.5) / 4294967296.0 AS u
+  FROM ev)
+SELECT feedback_id, e.user_id AS user_id, e.fdc_id AS fdc_id,
+  e.food_category_id AS food_category_id, e.meal_type AS meal_type, e.rating AS rating,
+  e.would_eat_again AS would_eat_again, e.portion_satisfied AS portion_satisfied,
+  e.logged_at AS logged_at
+FROM drawn ORDER BY u, feedback_id LIMIT 200
+"""
