@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mealframe.llm.components import connected_components
+from mealframe.llm.prefilter import likely_in
 from mealframe.llm.shingles import shingle_sets
 from mealframe.sources.tables import cut_lineage
 
@@ -155,7 +156,8 @@ def verified_links(docs: DataFrame, families: DataFrame, similarity: float,
     tasks of about `block_bytes`. A larger family is dealt into blocks of that
     size, and every pair of its blocks is compared in a task of its own.
     """
-    members = docs.join(families.select(F.col("node").alias("id"), F.col("root").alias("family")), "id")
+    likely = likely_in(docs, "id", families, "node")
+    members = likely.join(families.select(F.col("node").alias("id"), F.col("root").alias("family")), "id")
     members = cut_lineage(members.select("id", "family", "text"), "family-texts")
     sizes = members.groupBy("family").agg(F.sum(F.octet_length("text") + F.lit(64)).alias("bytes"))
     sizes = cut_lineage(sizes.select("family", "bytes", F.ceil(F.col("bytes") / block_bytes).alias("blocks")),

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealframe.llm import exact_dedup, near_dedup, sharding
+from mealframe.llm import exact_dedup, main_text, near_dedup, packing, quality, sharding, top_k, warc
+from mealframe.sources.tables import job_dir, new_run_id
 
 SHARD_BYTES = 64 << 20
 
@@ -14,6 +15,38 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page with each large payload stored once, and list the records read back."""
+    path = job_dir(spark, "web-archives", new_run_id())
+    warc.write_archives(_table(spark, data_dir, "pages"), path)
+    return warc.read_archives(spark, path, with_payload=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text packed into training sequences of 8 KB, sources and duplicates apart."""
+    return packing.pack_documents(_table(spark, data_dir, "documents"))
+
+
+def _held_out(id_col: str):
+    return F.pmod(F.crc32(F.col(id_col).cast("string")), F.lit(5)) == 0
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
+    """The quality classifier, fitted without the fifth of the labelled documents that tests hold out."""
+    labels = _table(spark, data_dir, "labels").where(~_held_out("doc_id")).select("doc_id", "quality")
+    texts = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return quality.fit_quality(labels.join(texts, "doc_id"), "doc_id", "text", "quality")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being of good quality, and the decision at the threshold."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = quality.with_quality(docs, "text", quality_model(spark, data_dir))
+    return scored.select("doc_id", _held_out("doc_id").alias("held_out"), "score",
+                         (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted"))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its component of near-duplicates; the smallest id of each is kept."""
     return near_dedup.near_duplicates(_table(spark, data_dir, "documents"))
@@ -28,3 +61,13 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its shard of at most 64 MB of text."""
     docs = _table(spark, data_dir, "documents")
     return sharding.extendible_shards(docs, "doc_id", F.octet_length("text"), SHARD_BYTES, key=["doc_id", "text"])
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.extract_pages(_table(spark, data_dir, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best matches by inner product for every hundredth vector, among all vectors."""
+    return top_k.top_k(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
