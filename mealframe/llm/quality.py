@@ -161,19 +161,21 @@ def _temperature(logits: np.ndarray, y: np.ndarray) -> float:
     return min(np.geomspace(0.25, 8, 61), key=loss) if len(y) else 1.0
 
 
-def fit_quality(labelled: DataFrame, id_col: str, text_col: str, label_col: str,
+def fit_quality(labels: DataFrame, docs: DataFrame, id_col: str, text_col: str, label_col: str,
                 fit_rows: int = FIT_ROWS) -> QualityModel:
-    """Fit the classifier on at most `fit_rows` labelled texts, picked by a hash of their id.
+    """Fit the classifier on the texts of at most `fit_rows` labels, picked by a hash of their id.
 
     Texts stay on the executors: the driver gets the summed word vectors, whose
     size is fixed, and one mean vector per fitted row. Rows without a label are
     left out. With no labelled row at all every score is 0.5.
     """
-    rows = cut_lineage(
-        labelled.where(F.col(label_col).isNotNull())
-        .select(F.xxhash64(id_col).alias("draw"), F.col(label_col).cast("double").alias("label"),
-                F.col(text_col).alias("text"))
-        .orderBy("draw").limit(fit_rows).repartition(FIT_TASKS, "draw"), "quality-fit")
+    picked = (labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
+              .select(F.col(id_col).alias("id"), F.xxhash64(id_col).alias("draw"),
+                      F.col(label_col).cast("double").alias("label"))
+              .orderBy("draw", "label").limit(fit_rows).dropDuplicates(["id"]))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = cut_lineage(texts.join(F.broadcast(picked), "id").select("draw", "label", "text")
+                       .repartition(FIT_TASKS, "draw"), "quality-fit")
     index = index_vectors()
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

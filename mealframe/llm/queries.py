@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealframe.llm import exact_dedup, main_text, near_dedup, packing, quality, sharding, top_k, warc
+from mealframe.llm import exact_dedup, line_dedup, main_text, near_dedup, packing, quality, sharding, top_k, warc
 from mealframe.sources.tables import job_dir, new_run_id
 
 SHARD_BYTES = 64 << 20
@@ -35,8 +35,7 @@ def _held_out(id_col: str):
 def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
     """The quality classifier, fitted without the fifth of the labelled documents that tests hold out."""
     labels = _table(spark, data_dir, "labels").where(~_held_out("doc_id")).select("doc_id", "quality")
-    texts = _table(spark, data_dir, "documents").select("doc_id", "text")
-    return quality.fit_quality(labels.join(texts, "doc_id"), "doc_id", "text", "quality")
+    return quality.fit_quality(labels, _table(spark, data_dir, "documents"), "doc_id", "text", "quality")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +70,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best matches by inner product for every hundredth vector, among all vectors."""
     return top_k.top_k(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its text cleared of lines that an earlier line repeats or nearly repeats."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.without_repeated_lines(docs, dropped_col="n_dropped")
