@@ -2,10 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealframe.llm import exact_dedup, line_dedup, main_text, near_dedup, packing, quality, sharding, top_k, warc
+from mealframe.llm import (
+    exact_dedup,
+    line_dedup,
+    main_text,
+    near_dedup,
+    packing,
+    quality,
+    sentence_pieces,
+    sharding,
+    top_k,
+    warc,
+)
 from mealframe.sources.tables import job_dir, new_run_id
 
 SHARD_BYTES = 64 << 20
@@ -67,6 +80,13 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return main_text.extract_pages(_table(spark, data_dir, "pages"))
 
 
+def document_pieces(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """Every document as the ids of its pieces, by default with the 32k model in `TOKENIZER_DIR`."""
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return sentence_pieces.encode(_table(spark, data_dir, "documents"),
+                                  sentence_pieces.read_pieces(spark, model_file))
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best matches by inner product for every hundredth vector, among all vectors."""
     return top_k.top_k(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
