@@ -9,6 +9,8 @@ places in the documents.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,13 +23,21 @@ WORSE = -1e300
 
 
 def read_pieces(spark: SparkSession, model_file: str) -> DataFrame:
-    """The pieces of a model file: `piece`, `id`, `score` and `byte` (hex, for byte pieces only)."""
+    """The pieces of a model file: `piece`, `id`, `score` and `byte` (hex, for byte pieces only).
+
+    Models built by merging pairs number their merges instead of weighing them:
+    a piece's score is minus its rank. As frequencies fall about as 1 / rank, such
+    a score becomes minus the logarithm of the rank, which paths can add up.
+    """
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     if model.vocab_size() > MAX_PIECES:
         raise ValueError(f"a vocabulary of {model.vocab_size()} pieces is too large to broadcast")
-    rows = [(model.id_to_piece(i), i, float(model.get_score(i)),
+    scores = [float(model.get_score(i)) for i in range(model.vocab_size())]
+    if all(s == round(s) for s in scores):
+        scores = [-math.log1p(-s) for s in scores]
+    rows = [(model.id_to_piece(i), i, scores[i],
              model.id_to_piece(i)[3:5] if model.is_byte(i) else None)
             for i in range(model.vocab_size()) if not (model.is_control(i) or model.is_unknown(i))]
     return spark.createDataFrame(rows, "piece string, id int, score double, byte string")
