@@ -196,6 +196,16 @@ def _as_int(v):
     return None
 
 
+def _as_finite(v) -> float | None:
+    """A JSON number as a finite double; None for other values and numbers beyond its range."""
+    if not isinstance(v, (int, float)) or isinstance(v, bool):
+        return None
+    try:
+        return float(v) if math.isfinite(v) else None
+    except OverflowError:
+        return None
+
+
 def parse_log_line(line: str | None) -> dict | None:
     """Parse one trimmed log line into typed fields and a rejection reason.
 
@@ -217,9 +227,7 @@ def parse_log_line(line: str | None) -> dict | None:
         return out
     for k in _INT_FIELDS:
         out[k] = _as_int(obj.get(k))
-    r = obj.get("rating")
-    if isinstance(r, (int, float)) and not isinstance(r, bool) and math.isfinite(float(r)):
-        out["rating"] = float(r)
+    out["rating"] = _as_finite(obj.get("rating"))
     m, ts = obj.get("meal_type"), obj.get("timestamp")
     out["meal_type"] = m if isinstance(m, str) else None
     out["timestamp"] = ts if isinstance(ts, str) else None

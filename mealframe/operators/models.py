@@ -42,6 +42,9 @@ USER_FEATURES = ["age", "weight_kg", "height_cm", "goal_code", "activity_code",
 PROFILE_INPUTS = ["age", "weight_kg", "height_cm", "gender", "activity_level", "dietary_goal",
                   "diet_type", "food_allergy", "meals_per_day", "snacks_per_day"]
 
+# A bias never has to outweigh more ratings than these.
+MOST_SHRINKAGE = 1000.0
+
 
 # --------------------------------------------------------------------------- encoding
 
@@ -213,74 +216,49 @@ def preference_probability(model: LogisticRegressionModel, rows: DataFrame) -> D
 
 # --------------------------------------------------------------------------- affinity model
 
-def _biases(train: DataFrame, mean: float, bias_reg: float | None):
-    if bias_reg is None:
-        ub = train.select("user_id").distinct().withColumn("user_bias", F.lit(0.0))
-        cb = train.select("food_category_id").distinct().withColumn("category_bias", F.lit(0.0))
-        return ub, cb
-    ub = (train.groupBy("user_id")
-          .agg((F.sum(F.col("rating") - F.lit(mean)) / (F.count(F.lit(1)) + F.lit(bias_reg)))
-               .alias("user_bias")))
-    cb = (train.join(ub, "user_id")
-          .groupBy("food_category_id")
-          .agg((F.sum(F.col("rating") - F.lit(mean) - F.col("user_bias"))
-                / (F.count(F.lit(1)) + F.lit(bias_reg))).alias("category_bias")))
-    return ub, cb
-
-
-def _fit_once(train: DataFrame, bias_reg, rank: int, reg: float, max_iter: int, seed: int,
-              with_factors: bool):
-    mean = train.agg(F.avg("rating")).first()[0]
-    mean = 3.0 if mean is None else float(mean)
-    ub, cb = _biases(train, mean, bias_reg)
-    model = None
-    if with_factors:
-        resid = (train.join(ub, "user_id").join(F.broadcast(cb), "food_category_id")
-                 .withColumn("residual", F.col("rating") - F.lit(mean) - F.col("user_bias")
-                             - F.col("category_bias")))
-        als = ALS(rank=rank, regParam=reg, maxIter=max_iter, userCol="user_id",
-                  itemCol="food_category_id", ratingCol="residual", coldStartStrategy="nan",
-                  nonnegative=False, seed=seed)
-        model = als.fit(resid.select(F.col("user_id").cast("int"), "food_category_id",
-                                     "residual"))
-    return mean, ub, cb, model
-
-
-def fit_affinity(train: DataFrame, rank: int = 32, reg: float = 10.0,
-                 bias_regs=(None, 200.0, 50.0, 10.0), max_iter: int = 10, seed: int = 0,
-                 holdout: float = 0.15, margin: float = 0.0025):
-    """Mean, regularised user and category biases, and ALS factors of the residuals.
-
-    Ratings carry weak signal, so the bias shrinkage (or no biases at all) and
-    whether to keep the factors are chosen on a seeded hold-out of the training
-    events, then the chosen form is refitted on all of them. Returns
-    (mean, user_bias, category_bias, als_model or None).
+def _shrunk_bias(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """Each key's mean deviation, shrunk by how much keys differ beyond chance.
+
+    The spread within keys and between their means gives the number of ratings
+    that a key's own mean has to outweigh. Where keys hardly differ, that number
+    is large but finite, so every key keeps a bias of its own.
     """
-    cols = ["user_id", "food_category_id", "rating"]
-    if "feedback_id" in train.columns:
-        inner = seeded_uniform(seed, F.col("feedback_id"), "affinity-inner") < F.lit(holdout)
-        fit_rows, check_rows = train.where(~inner).select(*cols), train.where(inner)
-        # A richer form must beat the simpler one by a clear margin, so noise on
-        # the hold-out does not pick biases or factors that do not generalise.
-        best = None
-        for bias_reg in bias_regs:
-            cand = _fit_once(fit_rows, bias_reg, rank, reg, max_iter, seed, False)
-            err = _rmse(cand, check_rows)
-            if best is None or err < best[0] * (1 - margin):
-                best = (err, bias_reg)
-        chosen_reg = best[1]
-        with_f = _rmse(_fit_once(fit_rows, chosen_reg, rank, reg, max_iter, seed, True),
-                       check_rows) < best[0] * (1 - margin)
-    else:
-        chosen_reg, with_f = bias_regs[-1], True
-    return _fit_once(train.select(*cols), chosen_reg, rank, reg, max_iter, seed, with_f)
+    sums = rows.groupBy(key).agg(F.count("*").alias("n"), F.sum(value).alias("sum"),
+                                 F.sum(F.col(value) ** 2).alias("squares"))
+    keys, n, within, between, even = sums.agg(
+        F.count("*"), F.sum("n"), F.sum(F.col("squares") - F.col("sum") ** 2 / F.col("n")),
+        F.sum(F.col("sum") ** 2 / F.col("n")), F.sum(F.col("n") ** 2)).first()
+    outweighed = MOST_SHRINKAGE
+    if keys and n > keys:
+        noise = within / (n - keys)
+        spread = (between - keys * noise) / max(n - even / n, 1.0)
+        outweighed = min(noise / spread, MOST_SHRINKAGE) if spread > 0 else MOST_SHRINKAGE
+    return sums.select(key, (F.col("sum") / (F.col("n") + F.lit(float(outweighed)))).alias(name))
+
 
+def _factor_user() -> F.Column:
+    """The integer by which the factors know a user; a 64-bit id is hashed into its range."""
+    return F.pmod(F.xxhash64("user_id"), F.lit(2 ** 31 - 1)).cast("int")
 
-def _rmse(fit, rows: DataFrame) -> float:
-    scored = affinity_predict(fit, rows.select("user_id", "food_category_id", "rating"),
-                              clamp=True)
-    out = scored.agg(F.sqrt(F.avg((F.col("rating") - F.col("predicted_rating")) ** 2))).first()[0]
-    return float("inf") if out is None else float(out)
+
+def fit_affinity(train: DataFrame, rank: int = 32, reg: float = 1.0, max_iter: int = 10, seed: int = 0):
+    """Mean, user and category biases, and factors of what they leave unexplained.
+
+    Biases are shrunk as far as the data ask for, and the factors by `reg` per
+    rating. Returns (mean, user_bias, category_bias, als_model).
+    """
+    mean = train.agg(F.avg("rating")).first()[0]
+    mean = 3.0 if mean is None else float(mean)
+    rest = train.select("user_id", "food_category_id", (F.col("rating") - F.lit(mean)).alias("rest"))
+    ub = _shrunk_bias(rest, "user_id", "rest", "user_bias")
+    rest = rest.join(ub, "user_id").withColumn("rest", F.col("rest") - F.col("user_bias"))
+    cb = _shrunk_bias(rest, "food_category_id", "rest", "category_bias")
+    rest = rest.join(F.broadcast(cb), "food_category_id").select(
+        _factor_user().alias("user"), "food_category_id",
+        (F.col("rest") - F.col("category_bias")).cast("float").alias("rest"))
+    als = ALS(rank=rank, regParam=reg, maxIter=max_iter, userCol="user", itemCol="food_category_id",
+              ratingCol="rest", coldStartStrategy="nan", nonnegative=False, seed=seed)
+    return mean, ub, cb, None if rest.isEmpty() else als.fit(rest)
 
 
 def affinity_predict(fit, pairs: DataFrame, clamp: bool = True) -> DataFrame:
@@ -293,10 +271,7 @@ def affinity_predict(fit, pairs: DataFrame, clamp: bool = True) -> DataFrame:
     if model is None:
         scored = pairs.withColumn("prediction", F.lit(None).cast("double"))
     else:
-        scored = model.transform(pairs.withColumn("_uid", F.col("user_id").cast("int"))
-                                 .withColumnRenamed("user_id", "_user_id")
-                                 .withColumnRenamed("_uid", "user_id"))
-        scored = scored.withColumn("user_id", F.col("_user_id")).drop("_user_id")
+        scored = model.transform(pairs.withColumn("user", _factor_user())).drop("user")
     scored = (scored.join(ub, "user_id", "left").join(F.broadcast(cb), "food_category_id", "left"))
     raw = (F.lit(mean) + F.coalesce("user_bias", F.lit(0.0))
            + F.coalesce("category_bias", F.lit(0.0))

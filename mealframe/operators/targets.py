@@ -43,7 +43,8 @@ def latest_registrations(registrations: DataFrame) -> DataFrame:
     latest = F.max(F.struct("registered_at", "registration_id", *fields)).alias("r")
     picked = (registrations.groupBy("user_id").agg(latest)
               .select("user_id", *[F.col("r." + c).alias(c) for c in fields],
-                      F.col("r.registered_at").alias("registered_at")))
+                      F.col("r.registered_at").alias("registered_at"),
+                      F.col("r.registration_id").alias("registration_id")))
     return with_profile_defaults(picked)
 
 
@@ -98,13 +99,11 @@ def upsert_users(existing: DataFrame | None, registrations: DataFrame) -> DataFr
     The stored table and the new rows are combined and the newest registration
     per user wins, so re-running with the same input gives the same table.
     """
-    fresh = current_users(registrations)
+    users = with_formula_targets(latest_registrations(registrations))
+    fresh = users.select(*PROFILE_COLUMNS, "registered_at", *TARGET_COLUMNS, "registration_id")
     if existing is None:
         return fresh
     both = existing.select(*fresh.columns).unionByName(fresh)
-    fields = [c for c in fresh.columns if c not in ("user_id", "registered_at")]
-    pick = F.max(F.struct("registered_at", *fields)).alias("r")
-    return (both.groupBy("user_id").agg(pick)
-            .select("user_id", *[F.col("r." + c).alias(c) for c in fields],
-                    F.col("r.registered_at").alias("registered_at"))
-            .select(*fresh.columns))
+    fields = [c for c in fresh.columns if c not in ("user_id", "registered_at", "registration_id")]
+    pick = F.max(F.struct("registered_at", "registration_id", *fields)).alias("r")
+    return both.groupBy("user_id").agg(pick).select("user_id", "r.*").select(*fresh.columns)

@@ -21,7 +21,7 @@ from mealframe.operators import models as md
 from mealframe.operators.targets import (
     TARGET_COLUMNS, latest_registrations, with_formula_targets, with_goal_targets,
 )
-from mealframe.sources.tables import cut_lineage, job_dir, new_run_id, read_table
+from mealframe.sources.tables import cut_lineage, job_dir, new_run_id, path_exists, read_table
 from mealframe.streaming.profiles import ProfileStore
 
 log = logging.getLogger("mealframe")
@@ -295,22 +295,19 @@ def model_training(spark: SparkSession, data_dir: str, model_dir: str | None = N
 
 def affinity_refresh(spark: SparkSession, data_dir: str, cut: str = "2025-07-01",
                      model_dir: str | None = None) -> DataFrame:
-    """Fit on events before `cut`, then refit on all events when new ones arrived.
+    """Refit the saved rating model when feedback arrived at or after `cut`.
 
-    ALS has no warm start, so a refresh refits on past plus new events; with no
-    new events the saved model is kept as is. Returns validation-style scores of
-    the new events under the refreshed model.
+    Factors have no warm start, so a refresh fits past and new events together.
+    Without new events a saved model stays as it is; where none is saved yet, it
+    is fitted on the past events. Returns the new events' predicted ratings.
     """
     run = ModelRun(spark, data_dir, model_dir)
-    bound = F.lit(cut).cast("timestamp_ntz")
-    past = run.events.where(F.col("logged_at") < bound)
-    new = run.events.where(F.col("logged_at") >= bound)
+    path = f"{run.model_dir}/affinity"
     cols = ["feedback_id", "user_id", "food_category_id", "rating"]
-    fit = md.fit_affinity(past.select(*cols), seed=run.seed)
-    if new.limit(1).count() > 0:
-        fit = md.fit_affinity(past.select(*cols).unionByName(new.select(*cols)), seed=run.seed)
-    md.save_affinity(fit, f"{run.model_dir}/affinity")
-    return md.affinity_predict(fit, new.select("feedback_id", *cols))
+    new = run.events.where(F.col("logged_at") >= F.lit(cut).cast("timestamp_ntz")).select(*cols)
+    if not new.isEmpty() or not path_exists(spark, path):
+        md.save_affinity(md.fit_affinity(run.events.select(*cols), seed=run.seed), path)
+    return md.affinity_predict(md.load_affinity(spark, path), new)
 
 
 def preference_refresh(spark: SparkSession, data_dir: str, cut: str = "2025-07-01",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from mealframe.operators import synthetic as syn
@@ -19,17 +21,21 @@ def _registrations(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_upsert(spark: SparkSession, data_dir: str, users_dir: str | None = None) -> DataFrame:
     """Merge registrations into the stored users table; the newer registration wins.
 
-    The merged table is written as a new version next to the old one and read
-    back, so re-running on the same input leaves the same users.
+    Every merge writes a complete new version beside the earlier ones, so a
+    failure leaves the last version in force. By default each data folder has a
+    users table of its own. Returns the users of these registrations.
     """
-    users_dir = users_dir or job_dir(spark, "users")
-    current = f"{users_dir}/current"
-    existing = spark.read.parquet(current) if path_exists(spark, current) else None
-    merged = upsert_users(existing, _registrations(spark, data_dir))
-    staged = f"{users_dir}/staged"
-    write_parquet(merged, staged)
-    write_parquet(spark.read.parquet(staged), current)
-    return spark.read.parquet(current)
+    own = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    users_dir = users_dir or job_dir(spark, "users", own)
+    version = 0
+    while path_exists(spark, f"{users_dir}/version={version}/_SUCCESS"):
+        version += 1
+    existing = spark.read.parquet(f"{users_dir}/version={version - 1}") if version else None
+    registrations = _registrations(spark, data_dir)
+    path = f"{users_dir}/version={version}"
+    write_parquet(upsert_users(existing, registrations), path)
+    return spark.read.parquet(path).drop("registration_id").join(
+        registrations.select("user_id").distinct(), "user_id", "left_semi")
 
 
 def formula_targets(spark: SparkSession, data_dir: str) -> DataFrame:

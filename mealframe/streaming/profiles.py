@@ -2,24 +2,32 @@
 
 A `ProfileStore` keeps, per merged batch:
 
-* `ledger/batch_id=N`: the feedback ids first counted in batch N;
-* `categories/batch_id=N` and `flags/batch_id=N`: the batch's mergeable partials;
+* `events/batch_id=N`: the batch's events, one copy each, in buckets of users;
 * `profiles/batch_id=N`: the recomputed profiles of the users the batch touched.
 
-Every write replaces its own batch folder, so replaying a batch after a failure
-rewrites the same files instead of adding to them, and a batch of already
-counted events changes no profile. The same merge serves the batch job (a
-snapshot plus one new batch) and the streaming job (one merge per micro-batch).
+An event counts once, as its earliest-logged copy says, whichever batch brought
+that copy; all copies of an event name the same user. A merge reads only the
+buckets of the users it touches. Every write replaces its own batch folder, so
+replaying a batch after a failure rewrites the same files instead of adding to
+them. The same merge serves the batch job (a snapshot plus one new batch) and
+the streaming job (one merge per micro-batch).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from mealframe.operators import feedback as fb
 from mealframe.sources.tables import path_exists
 
+BUCKETS = 64
+
+
+def _bucket() -> F.Column:
+    return F.pmod(F.xxhash64("user_id"), F.lit(BUCKETS)).cast("int")
+
 
 class ProfileStore:
     def __init__(self, spark: SparkSession, root: str):
@@ -29,73 +37,42 @@ class ProfileStore:
     def _part(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _read(self, name: str, upto: int | None = None, before: int | None = None,
-              ) -> DataFrame | None:
-        path = self._part(name)
-        if not path_exists(self.spark, path):
-            return None
-        df = self.spark.read.parquet(path)
-        if upto is not None:
-            df = df.where(F.col("batch_id") <= upto)
-        if before is not None:
-            df = df.where(F.col("batch_id") < before)
-        return df
-
     def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self._part(name)}/batch_id={batch_id}")
 
     def merge(self, feedback_rows: DataFrame, batch_id: int) -> None:
         """Merge raw feedback rows (copies and redeliveries allowed) as batch `batch_id`."""
-        rows = fb.with_feedback_defaults(feedback_rows).persist()
+        path = f"{self._part('events')}/batch_id={batch_id}"
+        fb.distinct_events(feedback_rows).withColumn("bucket", _bucket()).write.mode("overwrite") \
+            .partitionBy("bucket").parquet(path)
+        schema = StructType([*feedback_rows.schema.fields, StructField("batch_id", IntegerType()),
+                             StructField("bucket", IntegerType())])
+        stored = self.spark.read.schema(schema).parquet(self._part("events"))
+        batch = stored.where(F.col("batch_id") == batch_id)
+        buckets = [r.bucket for r in batch.select("bucket").distinct().collect()]
+        known = stored.where((F.col("batch_id") <= batch_id) & F.col("bucket").isin(buckets))
+        mine = fb.events(known.join(batch.select("user_id").distinct(), "user_id", "left_semi")
+                         .select(*feedback_rows.columns)).persist()
         try:
-            first = fb.distinct_events(rows)
-            ledger = self._read("ledger", before=batch_id)
-            new = first if ledger is None else first.join(
-                ledger.select("feedback_id"), "feedback_id", "left_anti")
-            self._write(new.select("feedback_id", "logged_at"), "ledger", batch_id)
-            counted = self._read("ledger", upto=batch_id).where(F.col("batch_id") == batch_id)
-            marked = first.join(counted.select("feedback_id", F.lit(True).alias("_new")),
-                                "feedback_id", "left")
-            cat = fb.category_partials(marked, F.coalesce(F.col("_new"), F.lit(False)))
-            # Any copy may carry the earliest order of its event.
-            cat_seq = rows.groupBy("user_id", "food_category_id").agg(
-                F.min(F.struct(F.col("logged_at").alias("logged_at"),
-                               F.col("feedback_id").alias("feedback_id"))).alias("_s"))
-            cat = (cat.join(cat_seq, ["user_id", "food_category_id"])
-                   .withColumn("first_seq", F.least("first_seq", "_s")).drop("_s"))
-            self._write(cat, "categories", batch_id)
-            self._write(fb.flag_partials(rows), "flags", batch_id)
-            touched = rows.select("user_id").distinct()
-            cats = self._read("categories", upto=batch_id).join(touched, "user_id", "left_semi")
-            flags = self._read("flags", upto=batch_id).join(touched, "user_id", "left_semi")
-            prof = fb.profiles(fb.merge_category_partials(cats.drop("batch_id")),
-                               fb.merge_flag_partials(flags.drop("batch_id")))
-            self._write(prof, "profiles", batch_id)
+            self._write(fb.profiles(fb.category_partials(mine), fb.flag_partials(mine)), "profiles", batch_id)
         finally:
-            rows.unpersist()
+            mine.unpersist()
 
     def next_batch_id(self) -> int:
-        ledger = self._read("ledger")
-        if ledger is None:
-            return 0
-        top = ledger.agg(F.max("batch_id")).first()[0]
-        return 0 if top is None else int(top) + 1
+        batch_id = 0
+        while path_exists(self.spark, f"{self._part('events')}/batch_id={batch_id}"):
+            batch_id += 1
+        return batch_id
 
     def profiles(self) -> DataFrame:
         """Current profile per user: the one written by the user's latest batch."""
-        prof = self._read("profiles")
-        if prof is None:
+        if not path_exists(self.spark, self._part("profiles")):
             empty = self.spark.createDataFrame(
                 [], "user_id bigint, category_ratings map<int,struct<sum:double,count:bigint>>,"
                     " liked_fdc_ids array<bigint>, disliked_fdc_ids array<bigint>,"
                     " total_feedback bigint, avg_rating double")
             return empty
+        prof = self.spark.read.parquet(self._part("profiles"))
         latest = F.max_by(F.struct(*fb.PROFILE_COLUMNS[1:]), F.col("batch_id")).alias("_p")
         return (prof.groupBy("user_id").agg(latest)
                 .select("user_id", *[F.col("_p." + c).alias(c) for c in fb.PROFILE_COLUMNS[1:]]))
-
-    def category_partials(self) -> DataFrame:
-        return fb.merge_category_partials(self._read("categories").drop("batch_id"))
-
-    def flag_partials(self) -> DataFrame:
-        return fb.merge_flag_partials(self._read("flags").drop("batch_id"))

@@ -7,7 +7,7 @@ from importlib import resources
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_rows_match, duck_for, run_duck
+from comparing import assert_rows_match, duck_for, run_duck
 from mealframe.functions.rules import NUTRIENT_COLUMNS
 from mealframe.operators import catalogue as cat
 from mealframe.plans import catalogue as pc
