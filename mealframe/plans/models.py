@@ -116,6 +116,14 @@ class ModelRun:
         raw = self._target[0].select("user_id", "_goal_raw")
         return scaled.drop("_goal_raw").join(raw, "user_id")
 
+    @cached_property
+    def trained_codes(self) -> dict[str, DataFrame]:
+        """The codes of the values that the target model saw in its training rows."""
+        train = self._split(self.users, "target", "user_id", "train")
+        return {field: cut_lineage(codes.join(train.select(F.col(field).alias("value")).distinct(),
+                                              "value", "left_semi"), f"trained-{field}")
+                for field, codes in self.dictionaries.items()}
+
     @cached_property
     def target_fit(self) -> dict:
         train = cut_lineage(self._with_raw_goal(
@@ -124,7 +132,7 @@ class ModelRun:
         for t, m in models.items():
             m.write().overwrite().save(f"{self.model_dir}/target/{t}")
         self._target[1].write.mode("overwrite").parquet(f"{self.model_dir}/target/scaling")
-        for field, d in self.dictionaries.items():
+        for field, d in self.trained_codes.items():
             d.write.mode("overwrite").parquet(f"{self.model_dir}/target/codes/{field}")
         return models
 
@@ -147,11 +155,11 @@ class ModelRun:
         return pred.agg(F.avg(err)).first()[0]
 
     def predicted_targets(self, profiles: DataFrame | None = None) -> DataFrame:
-        """Model targets with floors, or the serving formula when a code is unseen."""
+        """Model targets with floors; the serving formula for values no training row had."""
         profiles = profiles if profiles is not None else self.profiles
         models = self.target_fit
         feats = with_goal_targets(profiles)
-        coded, _ = md.encode_fields(feats, self.dictionaries)
+        coded, _ = md.encode_fields(feats, self.trained_codes)
         known = F.lit(True)
         for c in md.CODE_COLUMNS:
             known = known & F.col(c).isNotNull()

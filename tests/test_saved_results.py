@@ -63,3 +63,15 @@ def test_rating_model_refreshes_only_for_new_events(spark, small_dir, scratch_di
     assert models.affinity_refresh(spark, small_dir, cut="2100-01-01", model_dir=scratch_dir).count() == 0
     assert files == sorted(f.path for f in spark.read.format("binaryFile").option("recursiveFileLookup", True)
                            .load(f"{scratch_dir}/affinity").select("path", "modificationTime").collect())
+
+
+def test_targets_follow_the_formula_for_values_unseen_in_training(spark, sf_dir):
+    run = models.ModelRun(spark, sf_dir)
+    seen = run.trained_codes
+    unseen = {r.user_id for field, codes in seen.items()
+              for r in run.users.join(codes.select(F.col("value").alias(field)), field, "left_anti").collect()}
+    assert unseen
+    got = {r.user_id: r for r in run.predicted_targets().collect()}
+    assert {u for u, r in got.items() if r.source == "formula"} == unseen
+    want = {r.user_id: r.target_kcal for r in users.formula_targets(spark, sf_dir).collect()}
+    assert all(got[u].target_kcal == want[u] for u in unseen)
