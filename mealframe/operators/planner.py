@@ -279,11 +279,12 @@ def _head_matcher(shared, k: int, head_size: int, cols: list[str]):
 
 
 def band_candidates(eligible: DataFrame, bands: DataFrame, k: int = CANDIDATES_PER_SLOT,
-                    screen: int = 8, width: float = 8.0, levels: int = 12) -> DataFrame:
+                    screen: int = 6, width: float = 8.0, levels: int = 12) -> DataFrame:
     """Exact top-k eligible foods by density score inside each calorie band.
 
     First pass: the `screen * k` best foods of each rule pair (at most 30 x
-    screen x k rows, so a safe broadcast) are matched against every band. A band
+    screen x k rows, so a safe broadcast) are matched against every band. Up to
+    1,000 foods a pair Spark cuts each task's rows before they are shuffled. A band
     that finds k foods there is done, since no other food can outrank them.
     Second pass, for the remaining bands: the band is split into two edge bins
     and a dyadic cover of inner bins; each inner bin contributes its own top k

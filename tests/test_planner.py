@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import itertools
 import random
 
@@ -132,3 +133,12 @@ def test_day_never_repeats_a_food(spark, sf_dir):
     run = PlanningRun.from_tables(spark, sf_dir)
     dup = run.daily_plan.groupBy("request_id", "fdc_id").count().where("count > 1").count()
     assert dup == 0
+
+
+def test_the_head_of_a_rule_pair_is_cut_before_the_shuffle(spark):
+    foods = spark.range(5000).select((F.col("id") % 2).alias("pair"), F.col("id").alias("fdc_id"),
+                                   F.rand(1).alias("nutrient_density_score"))
+    defaults = inspect.signature(pl.band_candidates).parameters
+    size = defaults["screen"].default * defaults["k"].default
+    plan = pl._top_per(foods, ["pair"], size)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan
