@@ -20,6 +20,7 @@ from mealframe.functions.rules import (
     TAG_COLUMNS, TRACKED_NUTRIENTS,
 )
 from mealframe.operators.common import bounded_broadcast
+from mealframe.sources.tables import cut_lineage
 
 TRACKED_IDS = [nid for nid, _ in TRACKED_NUTRIENTS]
 METADATA_COLUMNS = ["description", "food_category_id", "data_type", "category_name"]
@@ -30,6 +31,8 @@ CATALOGUE_COLUMNS = (
 )
 # Upper bound on food categories, used to size broadcasts of per-category results.
 MAX_CATEGORIES = 10_000
+# Percentile sketches are off by at most one in so many ranks.
+SKETCH_ACCURACY = 10_000
 
 
 def _tracked(food_nutrient: DataFrame) -> DataFrame:
@@ -99,12 +102,46 @@ def clip_negative(df: DataFrame) -> DataFrame:
                            for c in NUTRIENT_COLUMNS})
 
 
+def _exact_percentile(foods: DataFrame, p: float, by: list[str]) -> DataFrame:
+    """Each nutrient's exact, interpolated percentile `p`, one wide row per `by` group.
+
+    A sketch first brackets the wanted ranks. Rows outside the bracket only count
+    (with the nearest value on either side), those inside are counted per distinct
+    value, so a task never gathers more than a small share of a nutrient's values.
+    """
+    slack = 2 / SKETCH_ACCURACY
+    bracket = F.array(F.lit(max(p - slack, 0.0)), F.lit(min(p + slack, 1.0)))
+    sketch = foods.groupBy(*by).agg(*[F.percentile_approx(c, bracket, SKETCH_ACCURACY).alias(c)
+                                      for c in NUTRIENT_COLUMNS])
+    ends = sketch.unpivot(by, NUTRIENT_COLUMNS, "nutrient", "ends")
+    values = foods.unpivot(by, NUTRIENT_COLUMNS, "nutrient", "value").where(F.col("value").isNotNull())
+    keys = [*by, "nutrient"]
+    inside = F.col("value").between(F.col("ends")[0], F.col("ends")[1])
+    side = F.when(inside, F.lit(0)).when(F.col("value") < F.col("ends")[0], F.lit(-1)).otherwise(F.lit(1))
+    counted = (values.join(ends, keys)
+               .groupBy(*keys, side.alias("side"), F.when(inside, F.col("value")).alias("at"))
+               .agg(F.count("*").alias("n"), F.min("value").alias("lowest"), F.max("value").alias("highest")))
+    ordered = Window.partitionBy(*keys).orderBy("side", "at")
+    rank = F.lit(p) * (F.sum("n").over(Window.partitionBy(*keys)) - 1)
+    counted = counted.select("*", rank.alias("rank"), F.sum("n").over(ordered).alias("upto"))
+
+    def value_at(position: Column) -> Column:
+        holds = (position < F.col("upto")) & (position >= F.col("upto") - F.col("n"))
+        return F.max(F.when(holds, F.when(F.col("side") < 0, F.col("highest")).otherwise(F.col("lowest"))))
+
+    found = counted.groupBy(*keys).agg(value_at(F.floor("rank")).alias("low"), value_at(F.ceil("rank")).alias("high"),
+                                       F.first("rank").alias("rank"))
+    exact = F.when(F.col("low") == F.col("high"), F.col("low")).otherwise(
+        (F.ceil("rank") - F.col("rank")) * F.col("low") + (F.col("rank") - F.floor("rank")) * F.col("high"))
+    return found.groupBy(*by).pivot("nutrient", NUTRIENT_COLUMNS).agg(F.first(exact))
+
+
 def nutrient_caps(clipped: DataFrame) -> DataFrame:
     """One row: each nutrient's exact, interpolated 99.9th percentile."""
-    return clipped.agg(*[F.percentile(c, F.lit(0.999)).alias(c) for c in NUTRIENT_COLUMNS])
+    return _exact_percentile(clipped, 0.999, [])
 
 
-def approx_nutrient_caps(clipped: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_nutrient_caps(clipped: DataFrame, accuracy: int = SKETCH_ACCURACY) -> DataFrame:
     """One row of 99.9th percentiles from a mergeable sketch (rank error n/accuracy)."""
     return clipped.agg(*[F.percentile_approx(c, 0.999, accuracy).alias(c)
                          for c in NUTRIENT_COLUMNS])
@@ -127,14 +164,12 @@ def cap_outliers(clipped: DataFrame, caps: DataFrame) -> DataFrame:
 
 def category_medians(capped: DataFrame) -> DataFrame:
     """Exact median of each nutrient per non-null category name."""
-    return (capped.where(F.col("category_name").isNotNull())
-            .groupBy("category_name")
-            .agg(*[F.median(c).alias(c) for c in NUTRIENT_COLUMNS]))
+    return _exact_percentile(capped.where(F.col("category_name").isNotNull()), 0.5, ["category_name"])
 
 
 def global_medians(capped: DataFrame) -> DataFrame:
     """Exact median of each nutrient over all kept foods, one row."""
-    return capped.agg(*[F.median(c).alias(c) for c in NUTRIENT_COLUMNS])
+    return _exact_percentile(capped, 0.5, [])
 
 
 def impute_median(capped: DataFrame) -> DataFrame:
@@ -222,16 +257,23 @@ def clipped_foods(food: DataFrame, food_nutrient: DataFrame, food_portion: DataF
 
 def capped_foods(food: DataFrame, food_nutrient: DataFrame, food_portion: DataFrame,
                  food_category: DataFrame) -> DataFrame:
-    """Kept, clipped foods limited to the per-nutrient outlier caps."""
-    clipped = clipped_foods(food, food_nutrient, food_portion, food_category)
+    """Kept, clipped foods limited to the per-nutrient outlier caps.
+
+    The clipped foods are stored, as both the caps and the result read them.
+    """
+    clipped = cut_lineage(clipped_foods(food, food_nutrient, food_portion, food_category), "clipped-foods")
     return cap_outliers(clipped, nutrient_caps(clipped))
 
 
 def build_catalogue(food: DataFrame, food_nutrient: DataFrame, food_portion: DataFrame,
                     food_category: DataFrame) -> DataFrame:
-    """The 41-column catalogue: cleaned, imputed, scored and tagged foods."""
-    capped = capped_foods(food, food_nutrient, food_portion, food_category)
-    scored = diet_tags(macro_balance(nutrient_ratios(nutrient_density(impute_median(capped)))))
+    """The 41-column catalogue: cleaned, imputed, scored and tagged foods.
+
+    Capped and imputed foods are stored, as medians and ranges need them as well.
+    """
+    capped = cut_lineage(capped_foods(food, food_nutrient, food_portion, food_category), "capped-foods")
+    imputed = cut_lineage(impute_median(capped), "imputed-foods")
+    scored = diet_tags(macro_balance(nutrient_ratios(nutrient_density(imputed))))
     return scored.select(*CATALOGUE_COLUMNS)
 
 
@@ -304,7 +346,7 @@ def catalogue_summary(catalogue: DataFrame) -> DataFrame:
     )
 
 
-def approx_category_medians(capped: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_category_medians(capped: DataFrame, accuracy: int = SKETCH_ACCURACY) -> DataFrame:
     """Sketch medians per (category, nutrient) plus global rows with a null category."""
     long = (capped.select("category_name", *NUTRIENT_COLUMNS)
             .unpivot(["category_name"], NUTRIENT_COLUMNS, "nutrient", "value")

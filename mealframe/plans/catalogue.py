@@ -15,24 +15,30 @@ from pyspark.sql import functions as F
 from mealframe.functions.columns import round_half_even
 from mealframe.functions.rules import NUTRIENT_COLUMNS, TAG_COLUMNS
 from mealframe.operators import catalogue as cat
-from mealframe.sources.tables import job_dir, read_table, write_parquet
+from mealframe.sources.tables import complete_versions, input_key, job_dir, read_table, write_version
 
 log = logging.getLogger("mealframe")
 
 
-def raw_food_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, data_dir, name)
-            for name in ("food", "food_nutrient", "food_portion", "food_category")}
+RAW_TABLES = ["food", "food_nutrient", "food_portion", "food_category"]
 
 
-def _args(spark: SparkSession, data_dir: str):
-    t = raw_food_tables(spark, data_dir)
-    return t["food"], t["food_nutrient"], t["food_portion"], t["food_category"]
+def _args(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in RAW_TABLES]
+
+
+def _own_dir(spark: SparkSession, data_dir: str) -> str:
+    """Where the catalogue of these very raw tables is kept; changed tables have another place."""
+    return job_dir(spark, "catalogue", input_key(spark, data_dir, RAW_TABLES))
 
 
 def catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 41-column catalogue computed from the raw tables (not written)."""
-    return cat.build_catalogue(*_args(spark, data_dir))
+    """The 41-column catalogue of the raw tables: the saved one, built first where there is none."""
+    folder = f"{_own_dir(spark, data_dir)}/nutrition_full"
+    saved = complete_versions(spark, folder)
+    if saved:
+        return spark.read.parquet(f"{folder}/version={saved - 1}")
+    return write_version(cat.build_catalogue(*_args(spark, data_dir)), folder)
 
 
 def nutrient_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,17 +129,13 @@ def standardise(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalogue_features(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                        ) -> DataFrame:
     """Write the z-scored feature table and its fit; return the written features."""
-    out_dir = out_dir or job_dir(spark, "catalogue")
-    built = catalogue(spark, data_dir)
-    return write_features(spark, built, out_dir)
+    return write_features(catalogue(spark, data_dir), out_dir or _own_dir(spark, data_dir))
 
 
-def write_features(spark: SparkSession, built: DataFrame, out_dir: str) -> DataFrame:
+def write_features(built: DataFrame, out_dir: str) -> DataFrame:
     """Fit the scaling on `built`, write fit and features under `out_dir`."""
-    write_parquet(cat.fit_standardiser(built), f"{out_dir}/feature_scaling")
-    fit = spark.read.parquet(f"{out_dir}/feature_scaling")
-    write_parquet(cat.catalogue_features(built, fit), f"{out_dir}/features")
-    return spark.read.parquet(f"{out_dir}/features")
+    fit = write_version(cat.fit_standardiser(built), f"{out_dir}/feature_scaling")
+    return write_version(cat.catalogue_features(built, fit), f"{out_dir}/features")
 
 
 def catalogue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,13 +147,12 @@ def catalogue_build(spark: SparkSession, data_dir: str, out_dir: str | None = No
                     ) -> DataFrame:
     """Build the catalogue, write it and its feature table, and log the summary.
 
-    Both tables replace the previous ones under `out_dir`. The returned frame
-    reads the written catalogue back, so later queries start from storage.
+    Both are written as new versions beside the earlier ones. By default they go
+    where search, lookup and planning over the same raw tables look for them.
     """
-    out_dir = out_dir or job_dir(spark, "catalogue")
-    write_parquet(catalogue(spark, data_dir), f"{out_dir}/nutrition_full")
-    built = spark.read.parquet(f"{out_dir}/nutrition_full")
-    write_features(spark, built, out_dir)
+    out_dir = out_dir or _own_dir(spark, data_dir)
+    built = write_version(cat.build_catalogue(*_args(spark, data_dir)), f"{out_dir}/nutrition_full")
+    write_features(built, out_dir)
     summary = cat.catalogue_summary(built).first()
     if summary is not None:
         log.info("catalogue summary: %s", summary.asDict())

@@ -11,7 +11,7 @@ from mealframe.operators.targets import (
     TARGET_COLUMNS, current_users, latest_registrations, upsert_users, with_formula_targets,
     with_goal_targets,
 )
-from mealframe.sources.tables import job_dir, path_exists, read_table, write_parquet
+from mealframe.sources.tables import complete_versions, job_dir, read_table, write_version
 
 
 def _registrations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,14 +27,10 @@ def user_upsert(spark: SparkSession, data_dir: str, users_dir: str | None = None
     """
     own = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
     users_dir = users_dir or job_dir(spark, "users", own)
-    version = 0
-    while path_exists(spark, f"{users_dir}/version={version}/_SUCCESS"):
-        version += 1
+    version = complete_versions(spark, users_dir)
     existing = spark.read.parquet(f"{users_dir}/version={version - 1}") if version else None
     registrations = _registrations(spark, data_dir)
-    path = f"{users_dir}/version={version}"
-    write_parquet(upsert_users(existing, registrations), path)
-    return spark.read.parquet(path).drop("registration_id").join(
+    return write_version(upsert_users(existing, registrations), users_dir).drop("registration_id").join(
         registrations.select("user_id").distinct(), "user_id", "left_semi")
 
 

@@ -7,6 +7,7 @@ still runs. Outputs go under a storage root that the cluster shares.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import uuid
 
@@ -123,6 +124,38 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
+def complete_versions(spark: SparkSession, folder: str) -> int:
+    """How many versions `folder` holds; the next one is written under that number."""
+    version = 0
+    while _exists(spark, f"{folder}/version={version}/_SUCCESS"):
+        version += 1
+    return version
+
+
+def write_version(df: DataFrame, folder: str) -> DataFrame:
+    """Write `df` beside the earlier versions in `folder` and read it back.
+
+    Readers of an earlier version are not disturbed, and a failure leaves the
+    last complete version in force.
+    """
+    path = f"{folder}/version={complete_versions(df.sparkSession, folder)}"
+    write_parquet(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
+def input_key(spark: SparkSession, data_dir: str, names: list[str]) -> str:
+    """A key that changes when a file of the named tables is added, removed or rewritten."""
+    files = []
+    for name in names:
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        found = fs.listFiles(path, True) if fs.exists(path) else None
+        while found is not None and found.hasNext():
+            file = found.next()
+            files.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return hashlib.sha256(repr((data_dir.rstrip("/"), sorted(files))).encode()).hexdigest()[:16]
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Overwrite `path` with `df` as Parquet."""
     w = df.write.mode("overwrite")
@@ -133,10 +166,3 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     return _exists(spark, path)
-
-
-def local_path(path: str) -> str:
-    """Strip a `file:` scheme for local-filesystem checks in tests and tools."""
-    return path[5:] if path.startswith("file:") else path
-
-

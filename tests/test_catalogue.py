@@ -82,6 +82,37 @@ def test_label_codes_sort_binary(spark):
     assert got == {1: 2, 2: 1, 3: 0, 4: 2}
 
 
+def test_caps_and_medians_equal_plain_percentiles(spark):
+    # Ties, nulls, a category without values and many more values than the sketch holds ranks.
+    row = F.col("id")
+    value = F.when(row % 3 == 0, 7.0).when(row % 11 == 0, F.lit(None)).otherwise(F.pmod(F.xxhash64("id"), F.lit(999983)) / 7)
+    foods = spark.range(60_000).select(
+        F.when(row < 5, "few").when(row % 2 == 0, "many").alias("category_name"),
+        *[(value if i else F.lit(None).cast("double")).alias(c) for i, c in enumerate(NUTRIENT_COLUMNS)])
+
+    def plain(p):
+        return [F.percentile(c, F.lit(p)).alias(c) for c in NUTRIENT_COLUMNS]
+
+    for some in (foods, foods.limit(1), foods.limit(7), foods.limit(0)):
+        assert cat.nutrient_caps(some).collect() == some.agg(*plain(0.999)).collect()
+        assert cat.global_medians(some).collect() == some.agg(*plain(0.5)).collect()
+    by_name = foods.where("category_name is not null").groupBy("category_name").agg(*plain(0.5))
+    assert sorted(cat.category_medians(foods).collect()) == sorted(by_name.collect())
+
+
+def test_catalogue_is_built_once_for_the_same_tables(spark, small_dir, scratch_dir):
+    for name in pc.RAW_TABLES:
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{scratch_dir}/{name}.parquet")
+    first = pc.catalogue(spark, scratch_dir)
+    assert pc.catalogue(spark, scratch_dir).inputFiles() == first.inputFiles()
+    assert pc.catalogue_build(spark, scratch_dir).inputFiles() != first.inputFiles()
+    more = spark.createDataFrame([(10 ** 9, "t", "One more food", 1, None)], FOOD)
+    more.write.mode("append").parquet(f"{scratch_dir}/food.parquet")
+    spark.createDataFrame([(10 ** 9, 10 ** 9, 1003, 5.0, None, None, None)], FOOD_NUTRIENT).write.mode(
+        "append").parquet(f"{scratch_dir}/food_nutrient.parquet")
+    assert pc.catalogue(spark, scratch_dir).count() == first.count() + 1
+
+
 def test_summary_counts(spark, sf_dir):
     built = pc.catalogue(spark, sf_dir)
     s = cat.catalogue_summary(built).first()
