@@ -96,13 +96,20 @@ def target_features(users_with_goal_targets: DataFrame) -> tuple[DataFrame, Data
     return scaled.select("user_id", *cols), scaling, dicts
 
 
-def scoring_features(evts: DataFrame, users_with_goal_targets: DataFrame,
-                     dictionaries: dict | None = None) -> DataFrame:
-    """Events joined to profiles: 7 z-scored user features, category one-hot, label."""
+def scoring_inputs(evts: DataFrame, users_with_goal_targets: DataFrame,
+                   dictionaries: dict | None = None) -> DataFrame:
+    """Events of known users beside the 7 user features, in their own units."""
     coded, _ = encode_fields(users_with_goal_targets, dictionaries)
-    joined = evts.select("feedback_id", "user_id", "food_category_id", "would_eat_again") \
+    return evts.select("feedback_id", "user_id", "food_category_id", "would_eat_again") \
         .join(coded.select("user_id", *USER_FEATURES), "user_id")
-    scaled = apply_scaling(joined, fit_scaling(joined, USER_FEATURES), USER_FEATURES)
+
+
+def scoring_features(inputs: DataFrame, scaling: DataFrame) -> DataFrame:
+    """7 z-scored user features, category one-hot and label per event.
+
+    A value without a code counts as the mean.
+    """
+    scaled = apply_scaling(inputs, scaling, USER_FEATURES).fillna(0.0, subset=USER_FEATURES)
     onehot = F.transform(F.sequence(F.lit(1), F.lit(N_CATEGORIES)),
                          lambda i: F.when(i == F.col("food_category_id"), F.lit(1.0))
                          .otherwise(F.lit(0.0)))
@@ -192,6 +199,32 @@ def predict_targets(models: dict, df: DataFrame, goal_codes: list[int]) -> DataF
     return out
 
 
+def save_target_model(models: dict, scaling: DataFrame, trained_codes: dict[str, DataFrame],
+                      goal_codes: list[int], path: str) -> None:
+    """Save the four fits with their scaling, the codes seen in training and the goals."""
+    for t, m in models.items():
+        m.write().overwrite().save(f"{path}/{t}")
+    scaling.write.mode("overwrite").parquet(f"{path}/scaling")
+    save_codes(trained_codes, path)
+    scaling.sparkSession.createDataFrame([(goal_codes,)], "goal_codes array<int>") \
+        .write.mode("overwrite").parquet(f"{path}/goals")
+
+
+def load_target_model(spark, path: str) -> tuple[dict, DataFrame, dict[str, DataFrame], list[int]]:
+    return ({t: LinearRegressionModel.load(f"{path}/{t}") for t in TARGET_COLUMNS},
+            spark.read.parquet(f"{path}/scaling"), load_codes(spark, path),
+            spark.read.parquet(f"{path}/goals").first().goal_codes)
+
+
+def save_codes(dictionaries: dict[str, DataFrame], path: str) -> None:
+    for field, codes in dictionaries.items():
+        codes.write.mode("overwrite").parquet(f"{path}/codes/{field}")
+
+
+def load_codes(spark, path: str) -> dict[str, DataFrame]:
+    return {field: spark.read.parquet(f"{path}/codes/{field}") for field, _ in CODED_FIELDS}
+
+
 # --------------------------------------------------------------------------- preference model
 
 def preference_vectors(features: DataFrame) -> DataFrame:
@@ -199,13 +232,9 @@ def preference_vectors(features: DataFrame) -> DataFrame:
         F.concat("user_features", "category_onehot")))
 
 
-def fit_preference_model(train: DataFrame, max_iter: int = 100,
-                         initial: LogisticRegressionModel | None = None,
-                         ) -> LogisticRegressionModel:
+def fit_preference_model(train: DataFrame, max_iter: int = 100) -> LogisticRegressionModel:
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter,
                             regParam=1e-3)
-    if initial is not None:
-        lr.setMaxIter(max(1, max_iter // 10))
     return lr.fit(preference_vectors(train).withColumn("label", F.col("label").cast("double")))
 
 

@@ -345,11 +345,23 @@ def slot_pools(slots: DataFrame, catalogue: DataFrame, k: int = CANDIDATES_PER_S
     return slots.join(cands, BAND)
 
 
-def band_counts(slots: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Number of eligible foods inside each slot's band (zero included)."""
+def band_counts(slots: DataFrame, catalogue: DataFrame, width: float = 1 / 16, levels: int = 19) -> DataFrame:
+    """Number of eligible foods inside each slot's band (zero included).
+
+    Foods are counted once per calorie value and per bin of every width. A band
+    adds up the few bins that cover its inside and the values in its two edge bins.
+    """
     bands = slots.select(*BAND).distinct()
-    counts = (_in_band(bands.join(eligible_foods(catalogue), RULE))
-              .groupBy(*BAND).agg(F.count(F.lit(1)).alias("n_in_band")))
+    values = (eligible_foods(catalogue).groupBy(*RULE, "energy_kcal").agg(F.count("*").alias("n"))
+              .withColumn("edge", F.floor(F.col("energy_kcal") / F.lit(width))))
+    bins = (values.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(levels - 1))))
+            .groupBy(*RULE, "level", F.floor(F.col("edge") / F.pow(F.lit(2.0), F.col("level"))).alias("bin"))
+            .agg(F.sum("n").alias("n")))
+    inside = dyadic_cover(bands, levels, width).join(bins, [*RULE, "level", "bin"]).select(*BAND, "n")
+    edges = bands.select("*", F.explode(F.array_distinct(F.array(
+        *[F.floor(F.col(c) / F.lit(width)) for c in ("band_lo", "band_hi")]))).alias("edge"))
+    counts = (inside.unionByName(_in_band(edges.join(values, [*RULE, "edge"])).select(*BAND, "n"))
+              .groupBy(*BAND).agg(F.sum("n").alias("n_in_band")))
     return slots.join(counts, BAND, "left").withColumn(
         "n_in_band", F.coalesce(F.col("n_in_band"), F.lit(0)).cast("long"))
 

@@ -8,6 +8,7 @@ Parquet next to them.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from functools import cached_property
 
@@ -21,8 +22,9 @@ from mealframe.operators import models as md
 from mealframe.operators.targets import (
     TARGET_COLUMNS, latest_registrations, with_formula_targets, with_goal_targets,
 )
-from mealframe.sources.tables import cut_lineage, job_dir, new_run_id, path_exists, read_table
-from mealframe.streaming.profiles import ProfileStore
+from mealframe.sources.tables import (
+    cut_lineage, job_dir, new_run_id, path_exists, read_table, write_version,
+)
 
 log = logging.getLogger("mealframe")
 SEED = 42
@@ -75,8 +77,15 @@ class ModelRun:
 
     @cached_property
     def scoring_features(self) -> DataFrame:
-        return cut_lineage(md.scoring_features(self.events, self.users, self.dictionaries),
-                           "scoring-features")
+        return cut_lineage(md.scoring_features(self.scoring_inputs, self.scoring_scaling), "scoring-features")
+
+    @cached_property
+    def scoring_inputs(self) -> DataFrame:
+        return cut_lineage(md.scoring_inputs(self.events, self.users, self.dictionaries), "scoring-inputs")
+
+    @cached_property
+    def scoring_scaling(self) -> DataFrame:
+        return cut_lineage(md.fit_scaling(self.scoring_inputs, md.USER_FEATURES), "scoring-scaling")
 
     @cached_property
     def model_splits(self) -> dict:
@@ -129,11 +138,8 @@ class ModelRun:
         train = cut_lineage(self._with_raw_goal(
             self._split(self.target_features, "target", "user_id", "train")), "target-train")
         models = md.fit_target_model(train, self.goal_codes)
-        for t, m in models.items():
-            m.write().overwrite().save(f"{self.model_dir}/target/{t}")
-        self._target[1].write.mode("overwrite").parquet(f"{self.model_dir}/target/scaling")
-        for field, d in self.trained_codes.items():
-            d.write.mode("overwrite").parquet(f"{self.model_dir}/target/codes/{field}")
+        md.save_target_model(models, self._target[1], self.trained_codes, self.goal_codes,
+                             f"{self.model_dir}/target")
         return models
 
     def target_validation(self) -> DataFrame:
@@ -154,33 +160,6 @@ class ModelRun:
         err = sum((F.col("pred_" + t) - F.col(t)) ** 2 for t in TARGET_COLUMNS) / len(TARGET_COLUMNS)
         return pred.agg(F.avg(err)).first()[0]
 
-    def predicted_targets(self, profiles: DataFrame | None = None) -> DataFrame:
-        """Model targets with floors; the serving formula for values no training row had."""
-        profiles = profiles if profiles is not None else self.profiles
-        models = self.target_fit
-        feats = with_goal_targets(profiles)
-        coded, _ = md.encode_fields(feats, self.trained_codes)
-        known = F.lit(True)
-        for c in md.CODE_COLUMNS:
-            known = known & F.col(c).isNotNull()
-        scaling = self._target[1]
-        cols = md.TARGET_INPUTS
-        scaled = md.apply_scaling(
-            coded.select("user_id", *cols, F.col("goal_code").alias("_goal_raw"),
-                         known.alias("_known")).fillna(0, subset=md.CODE_COLUMNS + ["_goal_raw"]),
-            scaling.select(*[c for c in scaling.columns if c.split("__")[0] in cols]), cols)
-        pred = md.predict_targets(models, scaled, self.goal_codes).crossJoin(F.broadcast(scaling))
-        model_t = {t: F.greatest(F.col("pred_" + t) * F.col(t + "__sd") + F.col(t + "__mean"),
-                                 F.lit(FLOORS[t])) for t in TARGET_COLUMNS}
-        formula = with_formula_targets(profiles).select(
-            "user_id", *[F.col(t).alias("_f_" + t) for t in TARGET_COLUMNS])
-        out = pred.select("user_id", "_known", *[v.alias("_m_" + t) for t, v in model_t.items()]) \
-            .join(formula, "user_id")
-        return out.select("user_id", *[
-            F.when(F.col("_known"), F.col("_m_" + t)).otherwise(F.col("_f_" + t)).alias(t)
-            for t in TARGET_COLUMNS],
-            F.when(F.col("_known"), F.lit("model")).otherwise(F.lit("formula")).alias("source"))
-
     # ----------------------------------------------------------------- preference model
 
     @cached_property
@@ -188,9 +167,16 @@ class ModelRun:
         train = cut_lineage(self._split(self.scoring_features, "preference", "feedback_id",
                                         "train"), "preference-train")
         model = md.fit_preference_model(train)
-        model.write().overwrite().save(f"{self.model_dir}/preference")
+        self.save_preference(model)
         return model
 
+    def save_preference(self, model: LogisticRegressionModel) -> None:
+        """Save the classifier with the scaling and codes that its inputs need."""
+        path = f"{self.model_dir}/preference"
+        self.scoring_scaling.write.mode("overwrite").parquet(f"{path}/scaling")
+        md.save_codes(self.dictionaries, path)
+        model.write().overwrite().save(f"{path}/model")
+
     def preference_validation(self) -> DataFrame:
         valid = self._split(self.scoring_features, "preference", "feedback_id", "validation")
         return md.preference_probability(self.preference_fit, valid).select(
@@ -218,6 +204,40 @@ class ModelRun:
             "user_id", "food_category_id", F.col("predicted_rating").alias("score"))
 
 
+def saved_target_predictions(profiles: DataFrame, path: str) -> DataFrame:
+    """Targets of the model saved at `path`, raised to their floors.
+
+    A profile with a value that no training row had gets the serving formula, and
+    so do all profiles where no model is saved.
+    """
+    spark = profiles.sparkSession
+    formula = with_formula_targets(profiles).select("user_id", *TARGET_COLUMNS)
+    if not path_exists(spark, f"{path}/goals"):
+        return formula.withColumn("source", F.lit("formula"))
+    models, scaling, codes, goals = md.load_target_model(spark, path)
+    coded, _ = md.encode_fields(with_goal_targets(profiles), codes)
+    known = coded.dropna(subset=md.CODE_COLUMNS).select(
+        "user_id", *md.TARGET_INPUTS, F.col("goal_code").alias("_goal_raw"))
+    inputs = scaling.select(*[c for c in scaling.columns if c.split("__")[0] in md.TARGET_INPUTS])
+    predicted = md.predict_targets(models, md.apply_scaling(known, inputs, md.TARGET_INPUTS), goals)
+    predicted = predicted.crossJoin(F.broadcast(scaling)).select("user_id", F.struct(*[
+        F.greatest(F.col("pred_" + t) * F.col(t + "__sd") + F.col(t + "__mean"), F.lit(FLOORS[t])).alias(t)
+        for t in TARGET_COLUMNS]).alias("model"))
+    return formula.join(predicted, "user_id", "left").select(
+        "user_id", *[F.when(F.col("model").isNotNull(), F.col(f"model.{t}")).otherwise(F.col(t)).alias(t)
+                     for t in TARGET_COLUMNS],
+        F.when(F.col("model").isNotNull(), F.lit("model")).otherwise(F.lit("formula")).alias("source"))
+
+
+def _target_model_path(spark: SparkSession, data_dir: str, model_dir: str | None) -> str:
+    """The saved target model in `model_dir`; without a folder, one fitted now."""
+    if model_dir is None:
+        run = ModelRun(spark, data_dir)
+        run.target_fit
+        model_dir = run.model_dir
+    return f"{model_dir}/target"
+
+
 # --------------------------------------------------------------------------- queries
 
 def target_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,8 +257,10 @@ def target_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return ModelRun(spark, data_dir).target_validation()
 
 
-def predicted_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ModelRun(spark, data_dir).predicted_targets()
+def predicted_targets(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Every user's targets by the model saved in `model_dir`, or by one fitted and saved first."""
+    profiles = latest_registrations(read_table(spark, data_dir, "registrations"))
+    return saved_target_predictions(profiles, _target_model_path(spark, data_dir, model_dir))
 
 
 def preference_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,6 +323,38 @@ def model_training(spark: SparkSession, data_dir: str, model_dir: str | None = N
          ("affinity", f"{run.model_dir}/affinity")], "model string, path string")
 
 
+def _since(events: DataFrame, cut: str | None) -> DataFrame:
+    return events if cut is None else events.where(F.col("logged_at") >= F.lit(cut).cast("timestamp_ntz"))
+
+
+def _refresh_affinity(run: ModelRun, cut: str | None) -> DataFrame:
+    path = f"{run.model_dir}/affinity"
+    cols = ["feedback_id", "user_id", "food_category_id", "rating"]
+    new = _since(run.events, cut).select(*cols)
+    if not new.isEmpty() or not path_exists(run.spark, path):
+        md.save_affinity(md.fit_affinity(run.events.select(*cols), seed=run.seed), path)
+    return md.affinity_predict(md.load_affinity(run.spark, path), new)
+
+
+def _refresh_preference(run: ModelRun, cut: str | None, min_events: int) -> DataFrame:
+    path = f"{run.model_dir}/preference"
+    new = _since(run.events, cut).select("feedback_id")
+    if not path_exists(run.spark, f"{path}/model"):
+        past = run.scoring_features if cut is None else run.scoring_features.join(new, "feedback_id", "left_anti")
+        if past.isEmpty():
+            past = run.scoring_features
+        if past.isEmpty():
+            return past.select("feedback_id", F.lit(None).cast("double").alias("probability"))
+        run.save_preference(md.fit_preference_model(past))
+    inputs = md.scoring_inputs(run.events, run.users, md.load_codes(run.spark, path))
+    features = cut_lineage(md.scoring_features(inputs, run.spark.read.parquet(f"{path}/scaling")), "refresh-features")
+    new = features.join(new, "feedback_id", "left_semi")
+    if new.count() >= min_events:
+        md.fit_preference_model(features).write().overwrite().save(f"{path}/model")
+    return md.preference_probability(LogisticRegressionModel.load(f"{path}/model"), new).select(
+        "feedback_id", "probability")
+
+
 def affinity_refresh(spark: SparkSession, data_dir: str, cut: str = "2025-07-01",
                      model_dir: str | None = None) -> DataFrame:
     """Refit the saved rating model when feedback arrived at or after `cut`.
@@ -309,70 +363,58 @@ def affinity_refresh(spark: SparkSession, data_dir: str, cut: str = "2025-07-01"
     Without new events a saved model stays as it is; where none is saved yet, it
     is fitted on the past events. Returns the new events' predicted ratings.
     """
-    run = ModelRun(spark, data_dir, model_dir)
-    path = f"{run.model_dir}/affinity"
-    cols = ["feedback_id", "user_id", "food_category_id", "rating"]
-    new = run.events.where(F.col("logged_at") >= F.lit(cut).cast("timestamp_ntz")).select(*cols)
-    if not new.isEmpty() or not path_exists(spark, path):
-        md.save_affinity(md.fit_affinity(run.events.select(*cols), seed=run.seed), path)
-    return md.affinity_predict(md.load_affinity(spark, path), new)
+    return _refresh_affinity(ModelRun(spark, data_dir, model_dir), cut)
 
 
 def preference_refresh(spark: SparkSession, data_dir: str, cut: str = "2025-07-01",
                        min_events: int = 10, model_dir: str | None = None) -> DataFrame:
-    """Continue training the classifier on new events from registered users.
+    """Continue training the saved classifier on new events from registered users.
 
-    Fewer than `min_events` matching events leave the saved model unchanged.
-    Returns the new events' probabilities under the resulting model.
+    The saved scaling and codes stay, and the fit runs to convergence over past and
+    new events, so nothing learnt is lost. Fewer than `min_events` new events leave
+    the model unchanged; where none is saved yet, it is first fitted on the past
+    events. Returns the new events' probabilities under the resulting model.
     """
-    run = ModelRun(spark, data_dir, model_dir)
-    feats = run.scoring_features.join(
-        run.events.select("feedback_id", "logged_at"), "feedback_id")
-    bound = F.lit(cut).cast("timestamp_ntz")
-    past, new = feats.where(F.col("logged_at") < bound), feats.where(F.col("logged_at") >= bound)
-    model = md.fit_preference_model(past)
-    if new.count() >= min_events:
-        model = md.fit_preference_model(past.unionByName(new), initial=model)
-    model.write().overwrite().save(f"{run.model_dir}/preference")
-    return md.preference_probability(model, new).select("feedback_id", "probability")
+    return _refresh_preference(ModelRun(spark, data_dir, model_dir), cut, min_events)
 
 
 def learning_cycle(spark: SparkSession, data_dir: str, min_records: int = 50,
-                   store_dir: str | None = None, model_dir: str | None = None) -> DataFrame:
-    """Refresh models when there is feedback, then rebuild profiles as a snapshot.
+                   store_dir: str | None = None) -> DataFrame:
+    """Refresh the saved models when there is feedback, then rebuild the profiles.
 
-    Works on one fixed snapshot of the feedback table. The profile store counts
-    each event once however many cycles run.
+    Works on one fixed snapshot of the feedback table. Models and profile snapshots
+    last in `store_dir`, by default one for each data folder, so a cycle goes on from
+    the one before. Each cycle writes a new snapshot of the profiles of all events
+    and returns it. Without feedback nothing is written and no row returned.
     """
-    run = ModelRun(spark, data_dir, model_dir)
-    snapshot = run.feedback
-    n = snapshot.count()
-    store = ProfileStore(spark, store_dir or job_dir(spark, "learning_profiles", new_run_id()))
+    own = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    store_dir = store_dir or job_dir(spark, "learning", own)
+    run = ModelRun(spark, data_dir, f"{store_dir}/models")
+    n = run.feedback.count()
     if n == 0:
         log.info("learning cycle: no feedback, nothing refreshed")
-        return store.profiles()
-    run.affinity_fit
+        return fb.profiles_from_feedback(run.feedback)
+    _refresh_affinity(run, cut=None)
     refreshed = ["affinity"]
     if n >= min_records:
-        run.preference_fit
+        _refresh_preference(run, cut=None, min_events=1)
         refreshed.append("preference")
-    store.merge(snapshot, store.next_batch_id())
+    profiles = write_version(fb.profiles_from_feedback(run.feedback), f"{store_dir}/profiles")
     log.info("learning cycle: %d records used; refreshed %s", n, ", ".join(refreshed))
-    return store.profiles()
-
+    return profiles
 
 
-def model_targets_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_targets_plan(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Plan every request as the weekly planner does, under model-predicted targets."""
     from mealframe.operators import planner as pl
     from mealframe.plans.catalogue import catalogue
     from mealframe.plans.planner import FOOD_OUT, PlanningRun
 
-    run = ModelRun(spark, data_dir)
     requests = read_table(spark, data_dir, "plan_requests")
     profiles = pl.request_profiles(requests).select(
         F.col("request_id").alias("user_id"), *[c for c in md.PROFILE_INPUTS])
-    predicted = run.predicted_targets(profiles).withColumnRenamed("user_id", "request_id")
+    predicted = saved_target_predictions(profiles, _target_model_path(spark, data_dir, model_dir)) \
+        .withColumnRenamed("user_id", "request_id")
 
     class ModelTargetRun(PlanningRun):
         @cached_property

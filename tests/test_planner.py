@@ -142,3 +142,20 @@ def test_the_head_of_a_rule_pair_is_cut_before_the_shuffle(spark):
     size = defaults["screen"].default * defaults["k"].default
     plan = pl._top_per(foods, ["pair"], size)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_band_counts_equal_a_plain_count(spark):
+    # Values on bin edges, far beyond the widest bin, and repeated ones.
+    kcal = [0.0, 0.0625, 15.9999, 16.0, 16.0, 16.0625, 99.5, 100.0, 100.0, 250.0, 902.0, 16384.0, 50_000.0]
+    foods = [(i, 1 + i % 20, float(i), k, 1.0, 1.0, 1.0) for i, k in enumerate(kcal * 4)]
+    catalogue = spark.createDataFrame(foods, "fdc_id long, food_category_id int, nutrient_density_score double,"
+                                             " energy_kcal double, protein_g double, fat_g double, carbs_g double")
+    ends = [(0.0, 0.0), (0.0, 16.0), (16.0, 16.0), (16.01, 16.05), (15.9, 100.0), (100.1, 249.9), (0.05, 60_000.0)]
+    bands = spark.createDataFrame([(d, a, lo, hi) for d in ("*", "vegan", "keto") for a in ("*", "nut") for lo, hi in ends],
+                                  "diet_rule string, allergy_rule string, band_lo double, band_hi double")
+    eligible = pl.eligible_foods(catalogue).toPandas()
+    got = pl.band_counts(bands, catalogue).collect()
+    assert len(got) == 6 * len(ends)
+    for r in got:
+        mine = eligible[(eligible.diet_rule == r.diet_rule) & (eligible.allergy_rule == r.allergy_rule)]
+        assert r.n_in_band == mine.energy_kcal.between(r.band_lo, r.band_hi).sum(), r

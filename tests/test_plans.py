@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from mealframe.operators.catalogue import clipped_foods
 from mealframe.plans import catalogue as pc
 from mealframe.plans import feedback as pf
 
@@ -16,7 +17,8 @@ def test_since_filter_reaches_the_scan(spark, sf_dir):
 
 
 def test_catalogue_reads_only_needed_columns(spark, sf_dir):
-    plan = _plan(pc.catalogue(spark, sf_dir))
+    plan = _plan(clipped_foods(*pc._args(spark, sf_dir)))
+    assert plan.count("food_nutrient.parquet") == 1
     # footnote, data_points and derivation_id of the nutrient facts are never read
     assert "footnote" not in plan and "derivation_id" not in plan
     assert "BatchEvalPython" not in plan

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from mealframe.operators.feedback import parse_log_line, profiles_from_feedback
 from mealframe.plans import models, users
 from mealframe.sources.schemas import FEEDBACK_LOG_LINES
-from mealframe.sources.tables import read_table
+from mealframe.sources.tables import path_exists, read_table
 from mealframe.streaming.feedback import ingest_feedback_log, read_ingested, read_quarantine
 from mealframe.streaming.profiles import ProfileStore
 
@@ -65,13 +65,51 @@ def test_rating_model_refreshes_only_for_new_events(spark, small_dir, scratch_di
                            .load(f"{scratch_dir}/affinity").select("path", "modificationTime").collect())
 
 
+def test_classifier_keeps_its_scaling_and_skips_few_events(spark, small_dir, scratch_dir):
+    def saved(part):
+        return sorted(f.modificationTime for f in spark.read.format("binaryFile").option("recursiveFileLookup", True)
+                      .load(f"{scratch_dir}/preference/{part}").select("modificationTime").collect())
+
+    new = models.preference_refresh(spark, small_dir, model_dir=scratch_dir).collect()
+    assert new and all(0 <= r.probability <= 1 for r in new)
+    model, scaling = saved("model"), saved("scaling")
+    few = models.preference_refresh(spark, small_dir, min_events=len(new) + 1, model_dir=scratch_dir)
+    assert sorted(few.collect()) == sorted(new) and saved("model") == model
+    models.preference_refresh(spark, small_dir, model_dir=scratch_dir)
+    assert saved("model") != model and saved("scaling") == scaling
+
+
+def test_learning_cycles_build_on_each_other(spark, small_dir, scratch_dir):
+    def listed(profiles):
+        return sorted((r.user_id, r.total_feedback, r.liked_fdc_ids, round(r.avg_rating, 9)) for r in profiles.collect())
+
+    first = models.learning_cycle(spark, small_dir, store_dir=f"{scratch_dir}/store")
+    second = models.learning_cycle(spark, small_dir, store_dir=f"{scratch_dir}/store")
+    assert listed(first) == listed(second) == listed(profiles_from_feedback(read_table(spark, small_dir, "feedback")))
+    assert set(first.inputFiles()).isdisjoint(second.inputFiles())
+    assert path_exists(spark, f"{scratch_dir}/store/models/preference/model")
+    few = models.learning_cycle(spark, small_dir, min_records=10 ** 9, store_dir=f"{scratch_dir}/few")
+    assert listed(few) == listed(first) and not path_exists(spark, f"{scratch_dir}/few/models/preference")
+    assert models.learning_cycle(spark, scratch_dir, store_dir=f"{scratch_dir}/none").count() == 0
+    assert not path_exists(spark, f"{scratch_dir}/none")
+
+
+def test_without_a_saved_model_targets_are_the_formula(spark, small_dir, scratch_dir):
+    got = models.predicted_targets(spark, small_dir, model_dir=scratch_dir)
+    assert {r.source for r in got.collect()} == {"formula"}
+    assert sorted(got.drop("source").collect()) == sorted(users.formula_targets(spark, small_dir).collect())
+    planned = models.model_targets_plan(spark, small_dir, model_dir=scratch_dir)
+    assert {r.source for r in planned.select("source").distinct().collect()} == {"formula"}
+
+
 def test_targets_follow_the_formula_for_values_unseen_in_training(spark, sf_dir):
     run = models.ModelRun(spark, sf_dir)
     seen = run.trained_codes
     unseen = {r.user_id for field, codes in seen.items()
               for r in run.users.join(codes.select(F.col("value").alias(field)), field, "left_anti").collect()}
     assert unseen
-    got = {r.user_id: r for r in run.predicted_targets().collect()}
+    run.target_fit
+    got = {r.user_id: r for r in models.predicted_targets(spark, sf_dir, model_dir=run.model_dir).collect()}
     assert {u for u, r in got.items() if r.source == "formula"} == unseen
     want = {r.user_id: r.target_kcal for r in users.formula_targets(spark, sf_dir).collect()}
     assert all(got[u].target_kcal == want[u] for u in unseen)

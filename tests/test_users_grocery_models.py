@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from mealframe.operators import grocery as gr
 from mealframe.operators import synthetic as syn
 from mealframe.operators.targets import (
-    latest_registrations, with_formula_targets, with_goal_targets,
+    TARGET_COLUMNS, latest_registrations, with_formula_targets, with_goal_targets,
 )
 from mealframe.plans import models as pm
 from mealframe.sources.schemas import REGISTRATIONS
@@ -87,10 +87,9 @@ def test_split_sizes_and_model_bars(spark, sf_dir, scratch_dir):
         n, v = s.count(), s.where(F.col("split") == "validation").count()
         assert v == -(-15 * n // 100)
     valid = run.target_validation()
-    truth = run.users.select("user_id", *[F.col(c).alias("t_" + c) for c in
-                                          ("target_kcal", "target_protein_g")])
+    truth = run.users.select("user_id", *[F.col(c).alias("t_" + c) for c in TARGET_COLUMNS])
     joined = valid.join(truth, "user_id")
-    for c in ("target_kcal", "target_protein_g"):
+    for c in TARGET_COLUMNS:
         r = joined.agg(F.sum((F.col(c) - F.col("t_" + c)) ** 2), F.var_pop("t_" + c),
                        F.count(F.lit(1))).first()
         r2 = 1 - r[0] / (r[1] * r[2])
