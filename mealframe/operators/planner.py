@@ -38,6 +38,8 @@ from mealframe.operators.targets import (
 RULE = ["diet_rule", "allergy_rule"]
 PROFILE_KEY = RULE + ["n_meals", "n_snacks"] + TARGET_COLUMNS
 BAND = RULE + ["band_lo", "band_hi"]
+# Bands compared with the best foods of their rule pair in one array operation.
+MATCHED_AT_ONCE = 256
 MACROS = ["energy_kcal", "protein_g", "fat_g", "carbs_g"]
 SLOT_TARGETS = ["slot_kcal", "slot_protein_g", "slot_fat_g", "slot_carbs_g"]
 
@@ -229,7 +231,23 @@ def _matched_schema(bands: DataFrame, eligible: DataFrame, cols: list[str]) -> S
                                 StructField("_settled", BooleanType())])
 
 
-def _head_matcher(shared, k: int, head_size: int, cols: list[str]):
+def _best_foods(eligible: DataFrame, most: int) -> DataFrame:
+    """About the `most` densest foods of each rule pair, or all where there are fewer.
+
+    A sketch of the scores gives each pair a threshold, and the foods above it are
+    the first of its ranking without any sort. Foods tied at the threshold stay out.
+    """
+    shares = [2 ** (-i / 4) for i in range(1, 101)]
+    sketch = eligible.groupBy(*RULE).agg(F.count("*").alias("_size"), F.percentile_approx(
+        "nutrient_density_score", F.array(*[F.lit(1 - s) for s in shares]), 100_000).alias("_scores"))
+    small_enough = F.array_position(F.transform(
+        F.array(*[F.lit(s) for s in shares]), lambda s: s * F.col("_size") <= most), True)
+    cut = sketch.select(*RULE, "_size", F.get("_scores", small_enough - 1).alias("_cut"))
+    return eligible.join(F.broadcast(cut), RULE).where(
+        (F.col("_size") <= most) | (F.col("nutrient_density_score") > F.col("_cut"))).drop("_size", "_cut")
+
+
+def _head_matcher(shared, k: int, cols: list[str]):
     """Per band: the first k head entries inside the band, in rank order.
 
     A band is settled when k entries match, or when its rule pair has no more
@@ -240,7 +258,9 @@ def _head_matcher(shared, k: int, head_size: int, cols: list[str]):
         heads = shared.value
         for pdf in batches:
             parts = []
-            for key, grp in pdf.groupby(RULE, sort=False):
+            groups = ((key, grp.iloc[i:i + MATCHED_AT_ONCE]) for key, grp in pdf.groupby(RULE, sort=False)
+                      for i in range(0, len(grp), MATCHED_AT_ONCE))
+            for key, grp in groups:
                 size, arrays = heads.get(key, (0, None))
                 lo = grp["band_lo"].to_numpy()[:, None]
                 hi = grp["band_hi"].to_numpy()[:, None]
@@ -249,9 +269,9 @@ def _head_matcher(shared, k: int, head_size: int, cols: list[str]):
                 else:
                     kcal = arrays["energy_kcal"][None, :]
                     mask = (kcal >= lo) & (kcal <= hi)
-                rank = np.cumsum(mask, axis=1)
+                rank = np.cumsum(mask, axis=1, dtype=np.int32)
                 settled = (rank[:, -1] >= k if rank.shape[1] else np.zeros(len(grp), bool)) \
-                    | (size <= head_size)
+                    | (size == mask.shape[1])
                 rows, pos = np.nonzero(mask & (rank <= k) & settled[:, None])
                 found = pd.DataFrame({c: grp[c].to_numpy()[rows] for c in BAND})
                 for c in cols:
@@ -279,12 +299,11 @@ def _head_matcher(shared, k: int, head_size: int, cols: list[str]):
 
 
 def band_candidates(eligible: DataFrame, bands: DataFrame, k: int = CANDIDATES_PER_SLOT,
-                    screen: int = 6, width: float = 8.0, levels: int = 12) -> DataFrame:
+                    screen: int = 50, width: float = 8.0, levels: int = 12) -> DataFrame:
     """Exact top-k eligible foods by density score inside each calorie band.
 
-    First pass: the `screen * k` best foods of each rule pair (at most 30 x
-    screen x k rows, so a safe broadcast) are matched against every band. Up to
-    1,000 foods a pair Spark cuts each task's rows before they are shuffled. A band
+    First pass: about the `screen * k` best foods of each rule pair (at most 30 x
+    screen x k rows, so a safe broadcast) are matched against every band. A band
     that finds k foods there is done, since no other food can outrank them.
     Second pass, for the remaining bands: the band is split into two edge bins
     and a dyadic cover of inner bins; each inner bin contributes its own top k
@@ -296,17 +315,18 @@ def band_candidates(eligible: DataFrame, bands: DataFrame, k: int = CANDIDATES_P
     # Both inputs feed several branches below; store them once.
     eligible = cut_lineage(eligible.select(*RULE, *cols), "eligible")
     bands = cut_lineage(bands.select(*BAND), "bands")
-    # The head of each rule pair: at most 30 x screen x k rows, so it is small
-    # by construction. It is shipped to every task as rank-ordered arrays, and
-    # each band takes its first k in-band entries in one vectorised pass.
+    # The head of each rule pair is small by construction. It is shipped to every
+    # task as rank-ordered arrays, and each band takes its first k in-band entries
+    # in one vectorised pass.
     sizes = eligible.groupBy(*RULE).agg(F.count(F.lit(1)).alias("_size"))
-    head = _top_per(eligible, RULE, screen * k).orderBy(*RULE, "_r").toPandas()
+    head = _best_foods(eligible, screen * k).toPandas().sort_values(
+        ["nutrient_density_score", "fdc_id"], ascending=[False, True])
     heads = {key: {c: g[c].to_numpy() for c in cols}
              for key, g in head.groupby(RULE, sort=False)}
     counts = {(r[0], r[1]): r[2] for r in sizes.collect()}
     shared = bands.sparkSession.sparkContext.broadcast(
         {key: (n, heads.get(key)) for key, n in counts.items()})
-    matched = cut_lineage(bands.mapInPandas(_head_matcher(shared, k, screen * k, cols),
+    matched = cut_lineage(bands.mapInPandas(_head_matcher(shared, k, cols),
                                             _matched_schema(bands, eligible, cols)), "matched")
     first_pass = matched.where(F.col("fdc_id").isNotNull()).select(
         *BAND, *cols, "candidate_rank")

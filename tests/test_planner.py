@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import inspect
 import itertools
 import random
 
@@ -135,15 +134,31 @@ def test_day_never_repeats_a_food(spark, sf_dir):
     assert dup == 0
 
 
-def test_the_head_of_a_rule_pair_is_cut_before_the_shuffle(spark):
+def test_the_best_of_a_group_are_cut_before_the_shuffle(spark):
     foods = spark.range(5000).select((F.col("id") % 2).alias("pair"), F.col("id").alias("fdc_id"),
                                    F.rand(1).alias("nutrient_density_score"))
-    defaults = inspect.signature(pl.band_candidates).parameters
-    size = defaults["screen"].default * defaults["k"].default
-    plan = pl._top_per(foods, ["pair"], size)._jdf.queryExecution().executedPlan().toString()
+    plan = pl._top_per(foods, ["pair"], pl.CANDIDATES_PER_SLOT)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
 
 
+def test_best_foods_are_the_first_of_each_ranking(spark):
+    # A third of all scores tie, one rule pair is small, and one has a single score.
+    score = F.when(F.col("id") % 3 == 0, 5.0).otherwise(F.pmod(F.xxhash64("id"), F.lit(9973)) / 997)
+    rows = spark.range(40_000).select(
+        F.when(F.col("id") < 30, "small").when(F.col("id") < 3000, "tied").otherwise("large").alias("diet_rule"),
+        F.lit("*").alias("allergy_rule"), F.col("id").alias("fdc_id"), score.alias("nutrient_density_score"))
+    rows = rows.withColumn("nutrient_density_score", F.when(F.col("diet_rule") == "tied", 1.0).otherwise(
+        F.col("nutrient_density_score")))
+    best = pl._best_foods(rows, 1000)
+    assert "Window" not in best._jdf.queryExecution().executedPlan().toString()
+    best, rows = best.toPandas(), rows.toPandas()
+    for rule, least, most in (("small", 30, 30), ("tied", 0, 0), ("large", 800, 1000)):
+        got, ranking = (df[df.diet_rule == rule].sort_values(["nutrient_density_score", "fdc_id"], ascending=[False, True])
+                        for df in (best, rows))
+        assert least <= len(got) <= most
+        assert list(got.fdc_id) == list(ranking.fdc_id.head(len(got)))
+
+
 def test_band_counts_equal_a_plain_count(spark):
     # Values on bin edges, far beyond the widest bin, and repeated ones.
     kcal = [0.0, 0.0625, 15.9999, 16.0, 16.0, 16.0625, 99.5, 100.0, 100.0, 250.0, 902.0, 16384.0, 50_000.0]
