@@ -10,6 +10,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from mealframe.llm.components import connected_components
 from mealframe.llm.exact_dedup import exact_duplicates
 from mealframe.llm.line_dedup import without_repeated_lines
@@ -140,3 +141,18 @@ def test_copies_are_left_whole_below_the_share(spark):
     rows = [(1, line, 0, 0), (2, line, 0, 0), (3, f"{line}\n{other}", 0, 0)]
     got = without_repeated_lines(spark.createDataFrame(rows, SCHEMA), max_share=0.5)
     assert {r.doc_id: r.text for r in got.collect()} == {1: line, 2: line, 3: other}
+
+
+def test_pipeline_clears_lines_of_all_but_near_copies(spark):
+    draw = random.Random(8)
+    line = lambda n: " ".join("".join(draw.choices("abcdefghij", k=6)) for _ in range(n))
+    first, passage, own, twice, extra = line(200), line(80), line(20), line(30), line(12)
+    texts = {1: f"{first}\n{passage}", 2: f"{passage}\n{own}", 3: f"{twice}\n{twice}\n{twice}",
+             4: f"{first}\n{passage}\n{extra}", 5: f"{extra}\n{line(9)}"}
+    docs = spark.createDataFrame([(i, t, "s", len(t)) for i, t in texts.items()],
+                                 "doc_id long, text string, source string, n_chars long")
+    cleared = corpus_pipeline.drop_repeated_lines(spark, docs, "")
+    got = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.keep_one_of_each_group(spark, cleared, "").collect()}
+    # Document 4 copies document 1 and goes; the line that it shares with document 5 stays there.
+    want = {1: texts[1], 2: own, 3: twice, 5: texts[5]}
+    assert got == {i: (t, len(t)) for i, t in want.items()}
