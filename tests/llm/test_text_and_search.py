@@ -79,6 +79,15 @@ def test_packing_holds_every_text_and_no_conflict(spark):
         assert not sources or max(sources.values()) == 1
 
 
+def test_near_copies_of_different_sources_are_packed_apart(spark, scratch_dir):
+    words = [f"w{i}" for i in range(100)]
+    rows = [(i, " ".join([*words, f"end{i}"]), f"s{i}") for i in range(6)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(
+        f"{scratch_dir}/documents.parquet")
+    got = queries.packed_sequences(spark, scratch_dir).collect()
+    assert len(got) == len({r.sequence for r in got}) == 6
+
+
 def test_shards_fit_their_limit(spark):
     rows = [(i, 10 + i % 90) for i in range(2000)] + [(5000, 4000)] + [(6000, 400)] * 7 + [(7000, None)]
     got = extendible_shards(spark.createDataFrame(rows, "id int, size int"), "id", F.col("size"), 1000).collect()
