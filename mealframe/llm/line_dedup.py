@@ -1,10 +1,12 @@
 """Removal of lines that repeat, or nearly repeat, an earlier line of the corpus.
 
-Two lines within `edits` edits share one of `edits + 1` segments unchanged. So
-each line is indexed by its segments, and probes the segments of lines of its
-own length and a little less at the few places where they can have moved to.
-Only hashes of segments are compared across the corpus; lines that meet under a
-hash are then measured with a banded edit distance.
+Lines are compared as characters, where few edits are allowed, and as words,
+where the allowance grows with the line: a replaced word is one edit there. Two
+lines within `n` edits share one of `n + 1` segments unchanged. So each line is
+indexed by its segments, and probes the segments of lines of its own length and
+a little less at the few places where they can have moved to. Only hashes of
+segments are compared across the corpus; lines that meet under a hash are then
+measured with a banded edit distance.
 
 Lines that many others meet under one hash are measured in blocks inside a row,
 so no pair of lines ever becomes a row of its own.
@@ -12,6 +14,8 @@ so no pair of lines ever becomes a row of its own.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,34 +24,42 @@ from mealframe.sources.tables import cut_lineage
 
 MIN_CHARS = 30
 EDITS = 1
+LEAST_WORDS = 6
 BLOCK_LINES = 256
 COUNTED = "etaoinsrhldcumfpgwybvk"
 
 
-def _segment(length: Column, number: int, segments: int) -> tuple[Column, Column]:
-    """First character (from 1) and size of one of the even segments of a line of that length."""
-    size = F.floor(length / segments)
-    longer = length % segments
+def word_edits(words: Column) -> Column:
+    """Words that may differ in a line of so many: 1 below 16, and one more each time the length doubles."""
+    return F.greatest(F.lit(1), F.floor(F.log2(words)).cast("int") - 2)
+
+
+def as_symbols(line: Column) -> Column:
+    """The line with one character for each word, chosen by the word's hash from 48,000."""
+    code = lambda word: F.hex(F.pmod(F.xxhash64(word), F.lit(0xC000)) + 0x1000)
+    return F.decode(F.unhex(F.array_join(F.transform(F.split(line, " "), code), "")), "UTF-16BE")
+
+
+def segment_keys(lines: DataFrame, allowed: Callable[[Column], Column], probes: bool = True) -> DataFrame:
+    """`hash`, `key` and `indexed`: hashes of each line's own segments and, with `probes`, of those it looks for.
+
+    `allowed` gives the edits for a length. A pair has those of its shorter line.
+    """
+    shorter = F.sequence(F.lit(0), allowed(F.col("length"))) if probes else F.array(F.lit(0))
+    sized = (lines.select("hash", "line", "length", F.explode(shorter).alias("shorter"))
+             .withColumn("length", F.col("length") - F.col("shorter")).withColumn("edits", allowed(F.col("length")))
+             .where("shorter <= edits and length > edits"))
+    numbered = sized.select("*", F.explode(F.sequence(F.lit(0), F.col("edits"))).alias("number"))
+    # Edits left of the segment move it; those right of it make up the rest.
+    moves = F.expr("sequence(greatest(-number, shorter - edits + number), least(number, shorter + edits - number))")
+    moved = numbered.select("*", F.explode(moves if probes else F.array(F.lit(0))).alias("moved"))
     # The last segments take the characters left over.
-    before = F.greatest(F.lit(0), F.lit(number) - (F.lit(segments) - longer))
-    return (size * number + before + 1).cast("int"), (
-        size + (F.lit(number) >= F.lit(segments) - longer).cast("int")).cast("int")
-
-
-def segment_keys(line: Column, length: Column, edits: int) -> Column:
-    """Array of (`key`, `indexed`): the hashes of a line's own segments and of those it probes."""
-    keys = []
-    for shorter in range(edits + 1):
-        for number in range(edits + 1):
-            start, size = _segment(length - shorter, number, edits + 1)
-            for moved in range(-edits, edits + 1):
-                # Edits left of the segment move it; those right of it make up the rest.
-                if abs(moved) <= number and abs(moved - shorter) <= edits - number:
-                    own = shorter == 0 and moved == 0
-                    part = F.substring(line, start + moved, size)
-                    keys.append(F.struct(F.xxhash64(length - shorter, F.lit(number), part).alias("key"),
-                                         F.lit(own).alias("indexed")))
-    return F.array(*keys)
+    size = F.expr("cast(length div (edits + 1) as int)")
+    plain = F.expr("edits + 1 - length % (edits + 1)")
+    start = size * F.col("number") + F.greatest(F.lit(0), F.col("number") - plain) + 1 + F.col("moved")
+    part = F.substring("line", start, size + (F.col("number") >= plain).cast("int"))
+    return moved.select("hash", F.xxhash64("length", "number", part).alias("key"),
+                        F.expr("shorter = 0 and moved = 0").alias("indexed"))
 
 
 def _letter_parities(line: Column) -> Column:
@@ -59,13 +71,14 @@ def _letter_parities(line: Column) -> Column:
     return out
 
 
-def near_repeats(lines: DataFrame, edits: int = EDITS, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """The hashes of lines within `edits` edits of a different, earlier line.
+def near_repeats(lines: DataFrame, allowed: Callable[[Column], Column], block_lines: int = BLOCK_LINES) -> DataFrame:
+    """The hashes of lines within the allowed edits of a different, earlier line.
 
-    `lines` has `line`, `hash`, `length` (over `edits`) and `at`, a sortable place; of
-    equal lines the first place counts. Returns `hash`, once each.
+    `lines` has `line`, `hash`, `length` and `at`, a sortable place; of equal lines the
+    first place counts. `allowed` gives the edits for the length of a pair's shorter
+    line. Returns `hash`, once each.
     """
-    keyed = lines.select("hash", F.inline(segment_keys(F.col("line"), F.col("length"), edits)))
+    keyed = likely_in(segment_keys(lines, allowed), "key", segment_keys(lines, allowed, probes=False), "key")
     met = (keyed.groupBy("key").agg(F.min("hash").alias("low"), F.max("hash").alias("high"),
                                     F.bool_or("indexed").alias("any")).where("`any` and low < high").select("key"))
     met = cut_lineage(met, "line-keys")
@@ -79,21 +92,24 @@ def near_repeats(lines: DataFrame, edits: int = EDITS, block_lines: int = BLOCK_
     placed = meeting.join(texts, "hash")
     blocks = (placed.join(crowds, "key").groupBy("key", F.pmod("hash", "blocks").alias("block"))
               .agg(F.collect_list(F.struct("at", "letters", "line")).alias("others")))
+    edits = lambda o: allowed(F.least(F.char_length(o["line"]), F.char_length("line")))
     return placed.join(blocks.select("key", "others"), "key").where(F.exists("others", lambda o: (
         (o["at"] < F.col("at"))
-        & (F.bit_count(o["letters"].bitwiseXOR(F.col("letters"))) <= 2 * edits)
-        & (F.levenshtein(o["line"], F.col("line"), edits) >= 0)))).select("hash").distinct()
+        & (F.bit_count(o["letters"].bitwiseXOR(F.col("letters"))) <= 2 * edits(o))
+        & (F.call_function("levenshtein", o["line"], F.col("line"), edits(o)) >= 0)))).select("hash").distinct()
 
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                           min_chars: int = MIN_CHARS, edits: int = EDITS, max_share: float = 1.0,
+                           min_chars: int = MIN_CHARS, edits: int | None = None, max_share: float = 1.0,
                            dropped_col: str | None = None) -> DataFrame:
     """`docs` with every line removed that an earlier line equals or nearly equals.
 
     Lines are separated by line feeds and ordered by document id and place. Lines
     of fewer than `min_chars` characters always stay. A line goes when its text
     occurred before, or when the first place of its text comes after that of a
-    line at most `edits` edits away. A document in which more than `max_share` of
+    line that is nearly the same: at most `edits` characters away or, by default,
+    one character or as many words as `word_edits` gives. Words are what spaces
+    separate; lines of fewer than six are compared by characters only. A document in which more than `max_share` of
     the characters would go is a copy rather than a text with boilerplate: it is
     left whole, for a comparison of documents to decide on.
 
@@ -101,14 +117,20 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     id and text count as one document and keep the same lines. `dropped_col`
     names an added column with the number of lines removed.
     """
+    fixed = EDITS if edits is None else edits
     own = F.xxhash64(F.col(id_col), F.col(text_col))
     every = docs.where(F.col(text_col).isNotNull()).select(
         F.col(id_col).alias("id"), own.alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("place", "line"))
     lines = every.withColumn("length", F.char_length("line")).where(
-        F.col("length") >= max(min_chars, edits + 1)).select(
+        F.col("length") >= max(min_chars, fixed + 1)).select(
         "line", "length", F.xxhash64("line").alias("hash"), F.crc32("line").alias("check"), "doc", "place",
         F.struct("id", "doc", "place").alias("at"))
-    near = cut_lineage(near_repeats(lines, edits).withColumn("near", F.lit(True)), "near-lines")
+    near = near_repeats(lines, lambda length: F.lit(fixed))
+    if edits is None:
+        worded = lines.select("hash", "at", as_symbols(F.col("line")).alias("line"))
+        worded = worded.withColumn("length", F.char_length("line")).where(F.col("length") >= LEAST_WORDS)
+        near = near.union(near_repeats(cut_lineage(worded, "line-words"), word_edits)).distinct()
+    near = cut_lineage(near.withColumn("near", F.lit(True)), "near-lines")
     firsts = lines.groupBy("hash", "check").agg(F.min("at").alias("first"), F.count("*").alias("n"))
     repeated = cut_lineage(firsts.join(near, "hash", "left").where("n > 1 or near").drop("n"), "repeated-lines")
     gone = (likely_in(lines.drop("line"), "hash", repeated, "hash").join(repeated, ["hash", "check"])

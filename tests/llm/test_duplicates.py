@@ -136,6 +136,26 @@ def test_repeated_lines_match_all_pairs(spark, edits):
     assert {r.doc_id: r.text for r in got.collect()} == want
 
 
+def test_lines_with_replaced_words_are_repeats(spark):
+    draw = random.Random(4)
+    word = lambda: "".join(draw.choices("abcdefghijklmné", k=draw.randint(3, 9)))
+    rows, want = [], {}
+    for i, (n, changes) in enumerate([(8, 1), (8, 2), (15, 1), (20, 2), (20, 3), (40, 3), (40, 4), (130, 5), (130, 6)]):
+        for case in range(6):
+            base = [word() for _ in range(n)]
+            copy = list(base)
+            for at in draw.sample(range(n), changes):
+                copy[at] = word() + "x"
+            if case == 5:
+                copy = base[changes:]
+            at = 100 * i + 2 * case
+            rows += [(at, " ".join(base), 0, 0), (at + 1, " ".join(copy), 0, 0)]
+            allowed = max(1, min(len(copy), n).bit_length() - 3)
+            want |= {at: rows[-2][1], at + 1: "" if changes <= allowed else rows[-1][1]}
+    got = without_repeated_lines(spark.createDataFrame(rows, SCHEMA))
+    assert {r.doc_id: r.text for r in got.collect()} == want
+
+
 def test_copies_are_left_whole_below_the_share(spark):
     line, other = "the same long line of boilerplate text", "a line that only this document has, and a longer one"
     rows = [(1, line, 0, 0), (2, line, 0, 0), (3, f"{line}\n{other}", 0, 0)]
