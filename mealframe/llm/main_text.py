@@ -36,6 +36,10 @@ DROPPED_WORDS = frozenset(
     "gdpr notice notices notification alert popup modal overlay newsletter subscribe subscription signup login "
     "sidebar aside menu nav navbar navigation breadcrumb breadcrumbs pagination header masthead topbar footer "
     "copyright comment comments disqus respond reply replies share sharing social related recommended widget".split())
+# Those that also say what stands beside a text, as in "content with-sidebar".
+BESIDE_WORDS = frozenset(
+    "ad ads advert adverts advertising banner sidebar aside menu nav navbar navigation breadcrumb breadcrumbs "
+    "pagination header masthead topbar footer share sharing social related recommended widget".split())
 # An opening tag closes an open element of these kinds, up to the nearest element of the second set.
 CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -44,6 +48,7 @@ CLOSES = {
 }
 CONTAINER_BONUS = {"article": 50.0, "main": 40.0}
 SIBLING_SHARE = 0.2
+RUNNING_TEXT = 25
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
 
 
@@ -54,6 +59,8 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.dropped, self.marked = ["#page"], [-1], [False], [False]
         self.holds_article = [False]
+        self.may_wrap, self.holds_title = [False], [False]
+        self.forms: set[int] = set()
         self.stack = [0]
         self.block = 0
         self.pieces: list[tuple[int, int, str]] = []
@@ -82,10 +89,21 @@ class PageTree(HTMLParser):
         self.tags.append(tag)
         self.parents.append(self.stack[-1])
         self.holds_article.append(False)
-        self.dropped.append(tag in DROPPED or (names.get("role") or "").lower() in DROPPED_ROLES)
+        role = (names.get("role") or "").lower()
+        self.dropped.append(tag in DROPPED or role in DROPPED_ROLES)
         label = f"{names.get('class') or ''} {names.get('id') or ''}"
-        self.marked.append(tag not in ("html", "body", "main") and not label.isspace()
-                           and any(w.lower() in DROPPED_WORDS for w in WORDS.findall(label)))
+        marks = set() if tag in ("html", "body", "main") or label.isspace() else DROPPED_WORDS.intersection(
+            w.lower() for w in WORDS.findall(label))
+        self.marked.append(bool(marks))
+        self.may_wrap.append(marks <= BESIDE_WORDS)
+        self.holds_title.append(False)
+        if tag == "form" and role in ("", "form") or role == "form" and tag not in DROPPED:
+            self.forms.add(number)
+        if tag == "h1":
+            up = self.stack[-1]
+            while up >= 0 and not self.holds_title[up]:
+                self.holds_title[up] = True
+                up = self.parents[up]
         if tag in CONTAINER_BONUS and not self.marked[-1]:
             up = self.stack[-1]
             while up >= 0 and not self.holds_article[up]:
@@ -111,11 +129,37 @@ class PageTree(HTMLParser):
         self.pieces.append((self.stack[-1], self.block, data))
 
 
+def _wrappers(page: PageTree) -> set[int]:
+    """Forms and marked elements that hold most of the page's running text, so they wrap the page.
+
+    Comments and notices can outgrow an article, so elements marked as such only count with the page's title
+    or an article inside.
+    """
+    hidden: list[bool] = []
+    for i, up in enumerate(page.parents):
+        aside = page.marked[i] and not (page.may_wrap[i] or page.holds_title[i] or page.holds_article[i])
+        hidden.append(aside or (page.dropped[i] and i not in page.forms) or page.tags[i] == "a"
+                      or (up >= 0 and hidden[up]))
+    blocks: dict[int, int] = {}
+    for at, block, data in page.pieces:
+        if not hidden[at]:
+            blocks[block] = blocks.get(block, 0) + len(data.strip())
+    held = [0] * len(page.tags)
+    for at, block, data in page.pieces:
+        if not hidden[at] and blocks[block] >= RUNNING_TEXT:
+            held[at] += len(data.strip())
+    for i in range(len(held) - 1, 0, -1):
+        held[page.parents[i]] += held[i]
+    return {i for i, size in enumerate(held) if 2 * size > held[0]}
+
+
 def _furniture(page: PageTree) -> list[bool]:
-    """Whether each element lies in page furniture. A mark on what holds an article is ignored."""
+    """Whether each element lies in page furniture. A mark on what holds an article or wraps the page is ignored."""
+    wrappers = _wrappers(page) if page.forms or any(page.marked) else set()
     out: list[bool] = []
     for i, up in enumerate(page.parents):
-        own = page.dropped[i] or (page.marked[i] and not page.holds_article[i])
+        own = ((page.dropped[i] and not (i in page.forms and i in wrappers))
+               or (page.marked[i] and not page.holds_article[i] and i not in wrappers))
         out.append(own or (up >= 0 and out[up]))
     return out
 
@@ -189,7 +233,8 @@ def with_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "te
 
     Character references are decoded and white space inside a block becomes one
     space. A null or empty page, or one without text outside its menus, headers,
-    footers, sidebars, notices, adverts, forms and comments, has an empty text.
+    footers, sidebars, notices, adverts, forms and comments, has an empty text. A
+    form or sidebar that holds most of the page's running text is taken for its frame.
     Broken and unclosed markup is read as browsers do in the common cases. All
     other columns pass through; a column already named `text_col` is replaced.
     """

@@ -56,6 +56,23 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+LONG = "A paragraph of the text itself, long enough to be read."
+
+
+@pytest.mark.parametrize("html", [
+    f'<form id="aspnetForm"><nav>Menu</nav><article><p>{LONG}</p></article><input></form>',
+    f'<form id="form1"><div><p>{LONG}</p></div><button>Send</button></form><footer>Foot</footer>',
+    f'<div class="content with-sidebar"><p>{LONG}</p></div><div class="sidebar"><p>Other texts of this site</p></div>',
+    f'<form><div class="has-header"><p>{LONG}</p></div><div class="comments"><p>{LONG * 5}</p></div></form>',
+])
+def test_frames_around_the_main_text_are_not_dropped(html):
+    assert main_text(html) == LONG
+
+
+def test_a_form_of_labels_has_no_main_text():
+    assert main_text("<form><p>Name</p><p>Password</p></form>") == ""
+
+
 def test_main_text_keeps_other_columns(spark):
     pages = spark.createDataFrame([(1, "old", "<p>new</p>")], "id int, text string, html string")
     assert [tuple(r) for r in with_main_text(pages).collect()] == [(1, "<p>new</p>", "new")]
