@@ -1,16 +1,19 @@
 """SentencePiece encoding and decoding as joins with the table of pieces.
 
-A text becomes words that begin at a space mark. Each distinct word is spelt out
-once: its substrings up to the longest piece join the table of pieces, the
-matches are the edges of the word's lattice, and a fold over the edges finds the
-path with the highest sum of scores. The words' pieces then go back to their
-places in the documents.
+A text becomes words that begin at a space mark, and each distinct word is spelt
+out once. Models built by merging pairs repeat their merges in the order of rank.
+For models that weigh their pieces, a word's substrings up to the longest piece
+join the table of pieces, the matches are the edges of the word's lattice, and a
+fold over the edges finds the path with the highest sum of scores. The words'
+pieces then go back to their places in the documents.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
+from heapq import heappop, heappush
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,19 +28,15 @@ WORSE = -1e300
 def read_pieces(spark: SparkSession, model_file: str) -> DataFrame:
     """The pieces of a model file: `piece`, `id`, `score` and `byte` (hex, for byte pieces only).
 
-    Models built by merging pairs number their merges instead of weighing them:
-    a piece's score is minus its rank. As frequencies fall about as 1 / rank, such
-    a score becomes minus the logarithm of the rank, which paths can add up.
+    Models built by merging pairs number their merges instead of weighing them: a
+    piece's score is minus its rank. Whole scores throughout tell such a model.
     """
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     if model.vocab_size() > MAX_PIECES:
         raise ValueError(f"a vocabulary of {model.vocab_size()} pieces is too large to broadcast")
-    scores = [float(model.get_score(i)) for i in range(model.vocab_size())]
-    if all(s == round(s) for s in scores):
-        scores = [-math.log1p(-s) for s in scores]
-    rows = [(model.id_to_piece(i), i, scores[i],
+    rows = [(model.id_to_piece(i), i, float(model.get_score(i)),
              model.id_to_piece(i)[3:5] if model.is_byte(i) else None)
             for i in range(model.vocab_size()) if not (model.is_control(i) or model.is_unknown(i))]
     return spark.createDataFrame(rows, "piece string, id int, score double, byte string")
@@ -65,9 +64,57 @@ def _best_path(word: str, edges: str):
     return reached, path
 
 
+def merge_pairs(word: str, scores: dict[str, float]) -> list[str]:
+    """The parts of a word after all merges: always the best-scored pair next, the first of equal ones."""
+    n = len(word)
+    stop, before = list(range(1, n + 1)), list(range(-1, n))
+    waiting: list[tuple[float, int, int, int]] = []
+
+    def offer(left: int, right: int) -> None:
+        score = scores.get(word[left:stop[right]])
+        if score is not None:
+            heappush(waiting, (-score, left, right, stop[right]))
+
+    for i in range(n - 1):
+        offer(i, i + 1)
+    while waiting:
+        _, left, right, end = heappop(waiting)
+        if stop[left] != right or stop[right] != end:
+            continue  # one of the two has been merged since
+        stop[left], stop[right], before[end] = end, -1, left
+        if end < n:
+            offer(left, end)
+        if before[left] >= 0:
+            offer(before[left], left)
+    parts, at = [], 0
+    while at < n:
+        parts.append(word[at:stop[at]])
+        at = stop[at]
+    return parts
+
+
+def _merged_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
+    rows = pieces.collect()
+    scores = {r.piece: r.score for r in rows if r.byte is None}
+    ids = {r.piece: [r.id] for r in rows if r.byte is None}
+    bytes_ = {int(r.byte, 16): r.id for r in rows if r.byte is not None}
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spelt = [[i for part in merge_pairs(word, scores)
+                      for i in ids.get(part) or [bytes_.get(b) for b in part.encode()]]
+                     for word in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spelt, pa.list_(pa.int32()))], ["word", "ids"])
+
+    return words.select("word").mapInArrow(spell, "word string, ids array<int>")
+
+
 def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
     """`word` and its `ids` for every distinct word. Characters without a piece become their bytes' pieces."""
-    longest, lowest = pieces.where("byte is null").agg(F.max(F.char_length("piece")), F.min("score")).first()
+    longest, lowest, ranked = pieces.where("byte is null").agg(
+        F.max(F.char_length("piece")), F.min("score"), F.bool_and(F.col("score") == F.floor("score"))).first()
+    if ranked:
+        return _merged_words(words, pieces)
     bytes_ = pieces.where("byte is not null").agg(F.map_from_entries(F.collect_list(
         F.struct(F.upper("byte"), "id"))).alias("bytes"))
     spans = words.select("word", F.explode(F.sequence(F.lit(0), F.char_length("word") - 1)).alias("start")).select(
@@ -89,12 +136,12 @@ def encode(docs: DataFrame, pieces: DataFrame, id_col: str = "doc_id", text_col:
     """`<id_col>` and `ids`, the pieces of the whole text, for every row.
 
     A space mark is put before the text, as the models expect. Null and empty
-    texts have no pieces. Of equal scores the path with the longer last piece
-    wins. Repeated rows are encoded each.
+    texts have no pieces. Of equal sums of scores the path with the longer last
+    piece wins. Repeated rows are encoded each.
     """
     marked = F.concat(F.lit(SPACE), F.replace(F.col(text_col), F.lit(" "), F.lit(SPACE)))
     words = F.when(F.octet_length(text_col) > 0,
-                   F.regexp_extract_all(marked, F.lit(f"{SPACE}[^{SPACE}]*"), F.lit(0)))
+                   F.regexp_extract_all(marked, F.lit(f"{SPACE}+[^{SPACE}]*"), F.lit(0)))
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), words.alias("words"))
     rows = cut_lineage(rows, "piece-words")
     placed = rows.select("row", F.posexplode("words").alias("place", "word"))

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 
 from mealframe.llm import queries
@@ -145,6 +146,24 @@ def test_pieces_round_trip(spark):
     assert {r.doc_id: r.text for r in decode(coded, pieces).collect()} == {i: t or "" for i, t in enumerate(texts)}
 
 
+def test_pieces_are_those_of_the_library(spark, sf_dir):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text").limit(300)
+    odd = [(-1, "Ntaton  b   c"), (-2, "   lead"), (-3, "\u2603\U0001d11e\n\tx "), (-4, "ab" * 3000), (-5, " ")]
+    docs = docs.union(spark.createDataFrame(odd, "doc_id long, text string"))
+    library = sentencepiece.SentencePieceProcessor(model_file=file)
+    want = {r.doc_id: library.encode(r.text or "") for r in docs.collect()}
+    assert {r.doc_id: r.ids for r in encode(docs, read_pieces(spark, file)).collect()} == want
+
+
+def test_weighed_pieces_take_the_best_path(spark):
+    rows = [("▁", -2.5, None), ("a", -2.5, None), ("b", -2.5, None), ("▁a", -1.5, None), ("ab", -0.5, None)]
+    pieces = spark.createDataFrame([(p, i, s, b) for i, (p, s, b) in enumerate(rows)],
+                                   "piece string, id int, score double, byte string")
+    docs = spark.createDataFrame([(1, "ab a")], "doc_id int, text string")
+    assert encode(docs, pieces).first().ids == [0, 4, 3]
+
+
 def test_top_k_matches_all_products(spark):
     draw = np.random.default_rng(1)
     rows = [(i, [float(x) for x in draw.normal(0, 0.2, 8)]) for i in range(700)]
