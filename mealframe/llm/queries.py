@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealframe.llm import (
+    collocations,
     exact_dedup,
     line_dedup,
     main_text,
@@ -101,3 +102,8 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     """Every document with its text cleared of lines that an earlier line repeats or nearly repeats."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return line_dedup.without_repeated_lines(docs, dropped_col="n_dropped")
+
+
+def corpus_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 best-scoring phrases of two to four words for each language of the documents."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))
