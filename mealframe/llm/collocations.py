@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mealframe.llm import quotient_filter as qf
+from mealframe.llm.bitmaps import filled_bitmap, is_set, slots_of
 from mealframe.llm.shingles import run_hashes
 from mealframe.sources.tables import cut_lineage
 
@@ -31,7 +32,6 @@ NO_LANGUAGE = "und"
 BLOCK_BYTES = 16 << 20
 PIECE_BYTES = 1 << 20
 PART_WORDS = 4 << 20
-PAIR_SLOTS = 1 << 26
 SALTS = 64
 _BREAK = np.zeros(256, bool)
 _BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -163,7 +163,7 @@ def _runs(ids: np.ndarray, length: int, allowed: np.ndarray) -> tuple[np.ndarray
 
 def _pair_slots(ids: np.ndarray) -> np.ndarray:
     pairs = ids[:-1].astype(np.uint64) << np.uint64(32) | ids[1:].astype(np.uint64)
-    return (qf.permute(pairs, pairs)[0] % np.uint64(PAIR_SLOTS)).astype(np.int64)
+    return slots_of(qf.permute(pairs, pairs)[0])
 
 
 def counted_runs(texts: DataFrame, lengths: list[int], min_count: int, part_bits: int, pairs=None) -> DataFrame:
@@ -178,8 +178,7 @@ def counted_runs(texts: DataFrame, lengths: list[int], min_count: int, part_bits
                 ids = np.frombuffer(row.as_py(), np.int32)
                 allowed = (ids[:-1] != 0) & (ids[1:] != 0)
                 if pairs is not None and len(ids) > 1:
-                    slots = _pair_slots(ids)
-                    allowed &= (pairs.value[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
+                    allowed &= is_set(pairs.value, _pair_slots(ids))
                 found = [_runs(ids, length, allowed) for length in lengths]
                 high, low = qf.permute(*(np.concatenate(x) for x in zip(*found)))
                 parts = qf.to_parts(*qf.summed(high, low, np.ones(len(high), np.int64)), part_bits)
@@ -209,15 +208,9 @@ def _pair_bitmap(pairs: DataFrame) -> np.ndarray:
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).flatten().to_numpy()
-            yield pa.RecordBatch.from_arrays([pa.array(_pair_slots(ids)[::2] + 1)], ["slot"])
-
-    rows = (pairs.select("ids").mapInArrow(slots, "slot long")
-            .groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).toArrow())
-    bitmap = np.zeros(PAIR_SLOTS // 8, np.uint8)
-    for bucket, bits in zip(rows["bucket"].to_pylist(), rows["bits"].to_pylist()):
-        bitmap[(bucket - 1) * 4096:bucket * 4096] = np.frombuffer(bits, np.uint8)
-    return bitmap
+            yield pa.RecordBatch.from_arrays([pa.array(_pair_slots(ids)[::2])], ["slot"])
+
+    return filled_bitmap(pairs.select("ids").mapInArrow(slots, "slot long"), F.col("slot"))
 
 
 def _scored(phrases: DataFrame, parts: DataFrame, scale: int) -> DataFrame:

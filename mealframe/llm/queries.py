@@ -14,6 +14,7 @@ from mealframe.llm import (
     main_text,
     near_dedup,
     packing,
+    passages,
     quality,
     sentence_pieces,
     sharding,
@@ -107,3 +108,9 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 def corpus_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 best-scoring phrases of two to four words for each language of the documents."""
     return collocations.collocations(_table(spark, data_dir, "documents"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the hash of its text cleared of passages of 35 words that occur elsewhere."""
+    clean = passages.without_repeated_passages(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return clean.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
