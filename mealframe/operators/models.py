@@ -3,11 +3,9 @@
 * Target model: per-target `LinearRegression` on the z-scored profile inputs
   plus goal-specific interactions with TDEE and weight, which is the shape of
   the goal formula (calories scale TDEE by goal, protein scales weight by goal).
-* Preference model: `LogisticRegression` on 7 user features and a 28-wide
-  category one-hot.
-* Affinity model: global mean, regularised user and category biases, and a
-  rank-32 `ALS` factorisation of the residuals. Ratings are clamped to [1, 5]
-  only when scoring.
+* Preference model: the classifier of `classifier.py` on 7 user features and a
+  28-wide category one-hot.
+* Affinity model: see `affinity.py`.
 
 Splits draw a seeded uniform per row id and rank rows by it with a distributed
 rank (a range sort plus per-partition offsets), so no step needs one partition.
@@ -17,10 +15,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.recommendation import ALS, ALSModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +23,7 @@ from pyspark.sql import functions as F
 from mealframe.functions.columns import seeded_uniform
 from mealframe.functions.rules import N_CATEGORIES
 from mealframe.operators.targets import TARGET_COLUMNS
+from mealframe.sources.tables import cut_lineage
 
 NUMERIC_INPUTS = ["age", "weight_kg", "height_cm", "bmr", "tdee", "meals_per_day",
                   "snacks_per_day"]
@@ -42,20 +38,16 @@ USER_FEATURES = ["age", "weight_kg", "height_cm", "goal_code", "activity_code",
 PROFILE_INPUTS = ["age", "weight_kg", "height_cm", "gender", "activity_level", "dietary_goal",
                   "diet_type", "food_allergy", "meals_per_day", "snacks_per_day"]
 
-# A bias never has to outweigh more ratings than these.
-MOST_SHRINKAGE = 1000.0
-
 
 # --------------------------------------------------------------------------- encoding
 
 def value_codes(profiles: DataFrame, field: str, code: str) -> DataFrame:
     """(value, code): zero-based positions of a field's distinct values, binary order.
 
-    The distinct values of a profile field are a small dictionary, so one ordered
-    partition for them is cheap.
+    Users type these fields freely, so the values are ranked without gathering them.
     """
     values = profiles.select(F.col(field).alias("value")).distinct()
-    return values.withColumn(code, (F.row_number().over(Window.orderBy("value")) - 1).cast("int"))
+    return distributed_rank(values, ["value"]).select("value", F.col("_rank").cast("int").alias(code))
 
 
 def encode_fields(profiles: DataFrame, dictionaries: dict[str, DataFrame] | None = None,
@@ -65,7 +57,7 @@ def encode_fields(profiles: DataFrame, dictionaries: dict[str, DataFrame] | None
     out = profiles
     for field, code in CODED_FIELDS:
         d = dictionaries[field].withColumnRenamed("value", field)
-        out = out.join(F.broadcast(d), field, "left")
+        out = out.join(d, field, "left")
     return out, dictionaries
 
 
@@ -126,9 +118,10 @@ def distributed_rank(df: DataFrame, order: list[str]) -> DataFrame:
     """Zero-based global rank by `order` without a single-partition window.
 
     A range sort spreads rows over ordered partitions; per-partition counts (one
-    row per partition) give each partition's offset.
+    row per partition) give each partition's offset. The sorted rows are stored, so
+    ranks and offsets come from one and the same division into partitions.
     """
-    sorted_df = df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
+    sorted_df = cut_lineage(df.orderBy(*order).withColumn("_pid", F.spark_partition_id()), "sorted-rows")
     local = sorted_df.withColumn(
         "_i", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)) - 1)
     counts = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
@@ -227,106 +220,9 @@ def load_codes(spark, path: str) -> dict[str, DataFrame]:
 
 # --------------------------------------------------------------------------- preference model
 
-def preference_vectors(features: DataFrame) -> DataFrame:
-    return features.withColumn("features", array_to_vector(
-        F.concat("user_features", "category_onehot")))
-
-
-def fit_preference_model(train: DataFrame, max_iter: int = 100) -> LogisticRegressionModel:
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter,
-                            regParam=1e-3)
-    return lr.fit(preference_vectors(train).withColumn("label", F.col("label").cast("double")))
-
-
-def preference_probability(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:
-    scored = model.transform(preference_vectors(rows))
-    return scored.withColumn("probability", vector_to_array("probability")[1])
-
-
-# --------------------------------------------------------------------------- affinity model
-
-def _shrunk_bias(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
-    """Each key's mean deviation, shrunk by how much keys differ beyond chance.
-
-    The spread within keys and between their means gives the number of ratings
-    that a key's own mean has to outweigh. Where keys hardly differ, that number
-    is large but finite, so every key keeps a bias of its own.
-    """
-    sums = rows.groupBy(key).agg(F.count("*").alias("n"), F.sum(value).alias("sum"),
-                                 F.sum(F.col(value) ** 2).alias("squares"))
-    keys, n, within, between, even = sums.agg(
-        F.count("*"), F.sum("n"), F.sum(F.col("squares") - F.col("sum") ** 2 / F.col("n")),
-        F.sum(F.col("sum") ** 2 / F.col("n")), F.sum(F.col("n") ** 2)).first()
-    outweighed = MOST_SHRINKAGE
-    if keys and n > keys:
-        noise = within / (n - keys)
-        spread = (between - keys * noise) / max(n - even / n, 1.0)
-        outweighed = min(noise / spread, MOST_SHRINKAGE) if spread > 0 else MOST_SHRINKAGE
-    return sums.select(key, (F.col("sum") / (F.col("n") + F.lit(float(outweighed)))).alias(name))
-
-
-def _factor_user() -> F.Column:
-    """The integer by which the factors know a user; a 64-bit id is hashed into its range."""
-    return F.pmod(F.xxhash64("user_id"), F.lit(2 ** 31 - 1)).cast("int")
+N_PREFERENCE_INPUTS = len(USER_FEATURES) + N_CATEGORIES
 
 
-def fit_affinity(train: DataFrame, rank: int = 32, reg: float = 1.0, max_iter: int = 10, seed: int = 0):
-    """Mean, user and category biases, and factors of what they leave unexplained.
-
-    Biases are shrunk as far as the data ask for, and the factors by `reg` per
-    rating. Returns (mean, user_bias, category_bias, als_model).
-    """
-    mean = train.agg(F.avg("rating")).first()[0]
-    mean = 3.0 if mean is None else float(mean)
-    rest = train.select("user_id", "food_category_id", (F.col("rating") - F.lit(mean)).alias("rest"))
-    ub = _shrunk_bias(rest, "user_id", "rest", "user_bias")
-    rest = rest.join(ub, "user_id").withColumn("rest", F.col("rest") - F.col("user_bias"))
-    cb = _shrunk_bias(rest, "food_category_id", "rest", "category_bias")
-    rest = rest.join(F.broadcast(cb), "food_category_id").select(
-        _factor_user().alias("user"), "food_category_id",
-        (F.col("rest") - F.col("category_bias")).cast("float").alias("rest"))
-    als = ALS(rank=rank, regParam=reg, maxIter=max_iter, userCol="user", itemCol="food_category_id",
-              ratingCol="rest", coldStartStrategy="nan", nonnegative=False, seed=seed)
-    return mean, ub, cb, None if rest.isEmpty() else als.fit(rest)
-
-
-def affinity_predict(fit, pairs: DataFrame, clamp: bool = True) -> DataFrame:
-    """Predicted rating for (user_id, food_category_id) rows.
-
-    Unseen users get the mean plus the category bias; unseen categories the mean
-    plus the user bias; the factor term counts only when both were trained.
-    """
-    mean, ub, cb, model = fit
-    if model is None:
-        scored = pairs.withColumn("prediction", F.lit(None).cast("double"))
-    else:
-        scored = model.transform(pairs.withColumn("user", _factor_user())).drop("user")
-    scored = (scored.join(ub, "user_id", "left").join(F.broadcast(cb), "food_category_id", "left"))
-    raw = (F.lit(mean) + F.coalesce("user_bias", F.lit(0.0))
-           + F.coalesce("category_bias", F.lit(0.0))
-           + F.coalesce(F.nanvl(F.col("prediction").cast("double"), F.lit(0.0)), F.lit(0.0)))
-    pred = F.least(F.greatest(raw, F.lit(1.0)), F.lit(5.0)) if clamp else raw
-    return scored.withColumn("predicted_rating", pred).drop("prediction", "user_bias",
-                                                            "category_bias")
-
-
-def save_affinity(fit, path: str) -> None:
-    mean, ub, cb, model = fit
-    spark = ub.sparkSession
-    spark.createDataFrame([(mean, model is not None)], "mean double, factors boolean") \
-        .write.mode("overwrite").parquet(path + "/mean")
-    ub.write.mode("overwrite").parquet(path + "/user_bias")
-    cb.write.mode("overwrite").parquet(path + "/category_bias")
-    if model is not None:
-        model.write().overwrite().save(path + "/als")
-
-
-def load_affinity(spark, path: str):
-    mean, factors = spark.read.parquet(path + "/mean").first()
-    return (mean, spark.read.parquet(path + "/user_bias"),
-            spark.read.parquet(path + "/category_bias"),
-            ALSModel.load(path + "/als") if factors else None)
-
-
-def rmse(df: DataFrame, label: str, pred: str) -> float:
-    return RegressionEvaluator(labelCol=label, predictionCol=pred, metricName="rmse").evaluate(df)
+def preference_inputs(features: DataFrame) -> DataFrame:
+    """`feedback_id`, all inputs in one array, and `label`."""
+    return features.select("feedback_id", F.concat("user_features", "category_onehot").alias("inputs"), "label")

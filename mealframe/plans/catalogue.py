@@ -37,7 +37,7 @@ def catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = f"{_own_dir(spark, data_dir)}/nutrition_full"
     saved = complete_versions(spark, folder)
     if saved:
-        return spark.read.parquet(f"{folder}/version={saved - 1}")
+        return spark.read.parquet(saved[-1])
     return write_version(cat.build_catalogue(*_args(spark, data_dir)), folder)
 
 

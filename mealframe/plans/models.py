@@ -1,9 +1,8 @@
 """Model jobs: features, seeded splits, training, scoring and refresh cycles.
 
 `ModelRun` wires the inputs (current users with goal targets, feedback events)
-to the three models. Fitted models are saved under the shared storage folder
-with MLlib persistence; scaling statistics and code dictionaries are saved as
-Parquet next to them.
+to the three models. Fitted models are saved under the shared storage folder as
+versions, with the scaling statistics and code dictionaries that they need.
 """
 
 from __future__ import annotations
@@ -12,18 +11,19 @@ import hashlib
 import logging
 from functools import cached_property
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealframe.functions.rules import N_CATEGORIES
+from mealframe.operators import affinity as af
+from mealframe.operators import classifier as cl
 from mealframe.operators import feedback as fb
 from mealframe.operators import models as md
 from mealframe.operators.targets import (
     TARGET_COLUMNS, latest_registrations, with_formula_targets, with_goal_targets,
 )
 from mealframe.sources.tables import (
-    cut_lineage, job_dir, new_run_id, path_exists, read_table, write_version,
+    complete_versions, cut_lineage, finish_version, job_dir, new_run_id, new_version, read_table, write_version,
 )
 
 log = logging.getLogger("mealframe")
@@ -138,8 +138,9 @@ class ModelRun:
         train = cut_lineage(self._with_raw_goal(
             self._split(self.target_features, "target", "user_id", "train")), "target-train")
         models = md.fit_target_model(train, self.goal_codes)
-        md.save_target_model(models, self._target[1], self.trained_codes, self.goal_codes,
-                             f"{self.model_dir}/target")
+        path = new_version(f"{self.model_dir}/target")
+        md.save_target_model(models, self._target[1], self.trained_codes, self.goal_codes, path)
+        finish_version(self.spark, path)
         return models
 
     def target_validation(self) -> DataFrame:
@@ -163,58 +164,67 @@ class ModelRun:
     # ----------------------------------------------------------------- preference model
 
     @cached_property
-    def preference_fit(self) -> LogisticRegressionModel:
+    def preference_fit(self) -> cl.Classifier:
         train = cut_lineage(self._split(self.scoring_features, "preference", "feedback_id",
                                         "train"), "preference-train")
-        model = md.fit_preference_model(train)
+        model = cl.fit_classifier(md.preference_inputs(train), md.N_PREFERENCE_INPUTS)
+        model.learnt_until = self.events.agg(F.max("logged_at")).first()[0]
         self.save_preference(model)
         return model
 
-    def save_preference(self, model: LogisticRegressionModel) -> None:
+    def save_preference(self, model: cl.Classifier) -> None:
         """Save the classifier with the scaling and codes that its inputs need."""
-        path = f"{self.model_dir}/preference"
-        self.scoring_scaling.write.mode("overwrite").parquet(f"{path}/scaling")
+        path = new_version(f"{self.model_dir}/preference")
+        self.scoring_scaling.write.parquet(f"{path}/scaling")
         md.save_codes(self.dictionaries, path)
-        model.write().overwrite().save(f"{path}/model")
+        cl.save_classifier(self.spark, model, f"{path}/model")
+        finish_version(self.spark, path)
 
     def preference_validation(self) -> DataFrame:
         valid = self._split(self.scoring_features, "preference", "feedback_id", "validation")
-        return md.preference_probability(self.preference_fit, valid).select(
-            "feedback_id", "probability", "label")
+        return md.preference_inputs(valid).select(
+            "feedback_id", self.preference_fit.probability(F.col("inputs")).alias("probability"), "label")
 
     # ----------------------------------------------------------------- affinity model
 
-    @cached_property
-    def affinity_fit(self):
-        train = cut_lineage(self._split(self.events, "affinity", "feedback_id", "train").select(
-            "feedback_id", "user_id", "food_category_id", "rating"), "affinity-train")
-        fit = md.fit_affinity(train, seed=self.seed)
-        md.save_affinity(fit, f"{self.model_dir}/affinity")
+    def _rated(self, events: DataFrame) -> DataFrame:
+        return events.select("feedback_id", "user_id", "food_category_id", "rating", "logged_at")
+
+    def fit_affinity(self, events: DataFrame) -> af.RatingModel:
+        """Fit the rating model to `events` and save it."""
+        rated = cut_lineage(self._rated(events), "affinity-train")
+        fit = af.fit_ratings(rated, seed=self.seed)
+        af.save_ratings(fit, f"{self.model_dir}/affinity", rated.agg(F.max("logged_at")).first()[0])
         return fit
 
+    @cached_property
+    def affinity_fit(self) -> af.RatingModel:
+        return self.fit_affinity(self._split(self.events, "affinity", "feedback_id", "train"))
+
     def affinity_validation(self) -> DataFrame:
         valid = self._split(self.events, "affinity", "feedback_id", "validation")
-        return md.affinity_predict(self.affinity_fit, valid.select(
+        return af.predicted_ratings(self.affinity_fit, valid.select(
             "feedback_id", "user_id", "food_category_id", "rating"))
 
     def affinity_scores(self) -> DataFrame:
         pairs = self.profiles.select("user_id", F.explode(
             F.sequence(F.lit(1), F.lit(N_CATEGORIES))).alias("food_category_id"))
-        return md.affinity_predict(self.affinity_fit, pairs).select(
+        return af.predicted_ratings(self.affinity_fit, pairs).select(
             "user_id", "food_category_id", F.col("predicted_rating").alias("score"))
 
 
 def saved_target_predictions(profiles: DataFrame, path: str) -> DataFrame:
-    """Targets of the model saved at `path`, raised to their floors.
+    """Targets of the newest model saved in `path`, raised to their floors.
 
     A profile with a value that no training row had gets the serving formula, and
     so do all profiles where no model is saved.
     """
     spark = profiles.sparkSession
     formula = with_formula_targets(profiles).select("user_id", *TARGET_COLUMNS)
-    if not path_exists(spark, f"{path}/goals"):
+    saved = complete_versions(spark, path)
+    if not saved:
         return formula.withColumn("source", F.lit("formula"))
-    models, scaling, codes, goals = md.load_target_model(spark, path)
+    models, scaling, codes, goals = md.load_target_model(spark, saved[-1])
     coded, _ = md.encode_fields(with_goal_targets(profiles), codes)
     known = coded.dropna(subset=md.CODE_COLUMNS).select(
         "user_id", *md.TARGET_INPUTS, F.col("goal_code").alias("_goal_raw"))
@@ -329,39 +339,54 @@ def _since(events: DataFrame, cut: str | None) -> DataFrame:
 
 def _refresh_affinity(run: ModelRun, cut: str | None) -> DataFrame:
     path = f"{run.model_dir}/affinity"
-    cols = ["feedback_id", "user_id", "food_category_id", "rating"]
-    new = _since(run.events, cut).select(*cols)
-    if not new.isEmpty() or not path_exists(run.spark, path):
-        md.save_affinity(md.fit_affinity(run.events.select(*cols), seed=run.seed), path)
-    return md.affinity_predict(md.load_affinity(run.spark, path), new)
+    new = run._rated(_since(run.events, cut))
+    if not complete_versions(run.spark, path):
+        past = run.events if cut is None else run.events.where(F.col("logged_at") < F.lit(cut).cast("timestamp_ntz"))
+        run.fit_affinity(run.events if past.isEmpty() else past)
+    model, learnt_until = af.load_ratings(run.spark, path)
+    unlearnt = new if learnt_until is None else new.where(F.col("logged_at") > F.lit(learnt_until))
+    latest = unlearnt.agg(F.max("logged_at")).first()[0]
+    if latest is not None:
+        af.save_new_ratings(af.with_new_ratings(model, unlearnt), path, latest)
+        model, _ = af.load_ratings(run.spark, path)
+    return af.predicted_ratings(model, new.drop("logged_at"))
 
 
 def _refresh_preference(run: ModelRun, cut: str | None, min_events: int) -> DataFrame:
-    path = f"{run.model_dir}/preference"
-    new = _since(run.events, cut).select("feedback_id")
-    if not path_exists(run.spark, f"{path}/model"):
-        past = run.scoring_features if cut is None else run.scoring_features.join(new, "feedback_id", "left_anti")
-        if past.isEmpty():
-            past = run.scoring_features
-        if past.isEmpty():
-            return past.select("feedback_id", F.lit(None).cast("double").alias("probability"))
-        run.save_preference(md.fit_preference_model(past))
-    inputs = md.scoring_inputs(run.events, run.users, md.load_codes(run.spark, path))
-    features = cut_lineage(md.scoring_features(inputs, run.spark.read.parquet(f"{path}/scaling")), "refresh-features")
-    new = features.join(new, "feedback_id", "left_semi")
-    if new.count() >= min_events:
-        md.fit_preference_model(features).write().overwrite().save(f"{path}/model")
-    return md.preference_probability(LogisticRegressionModel.load(f"{path}/model"), new).select(
-        "feedback_id", "probability")
+    folder = f"{run.model_dir}/preference"
+    events = _since(run.events, cut)
+    if not complete_versions(run.spark, folder):
+        past = run.events.join(events, "feedback_id", "left_anti")
+        past = run.events if past.isEmpty() else past
+        rows = run.scoring_features.join(past, "feedback_id", "left_semi")
+        if rows.isEmpty():
+            return rows.select("feedback_id", F.lit(None).cast("double").alias("probability"))
+        model = cl.fit_classifier(md.preference_inputs(rows), md.N_PREFERENCE_INPUTS)
+        model.learnt_until = past.agg(F.max("logged_at")).first()[0]
+        run.save_preference(model)
+    path = complete_versions(run.spark, folder)[-1]
+    model = cl.load_classifier(run.spark, f"{path}/model")
+    inputs = md.scoring_inputs(events, run.users, md.load_codes(run.spark, path))
+    scored = cut_lineage(md.preference_inputs(md.scoring_features(
+        inputs, run.spark.read.parquet(f"{path}/scaling"))), "refresh-features")
+    unlearnt = events if model.learnt_until is None else events.where(F.col("logged_at") > F.lit(model.learnt_until))
+    new = scored.join(unlearnt, "feedback_id", "left_semi")
+    if new.count() >= max(min_events, 1):
+        model = cl.fit_classifier(new, md.N_PREFERENCE_INPUTS, model)
+        model.learnt_until = unlearnt.agg(F.max("logged_at")).first()[0]
+        cl.save_classifier(run.spark, model, f"{path}/model")
+    return scored.select("feedback_id", model.probability(F.col("inputs")).alias("probability"))
 
 
 def affinity_refresh(spark: SparkSession, data_dir: str, cut: str = "2025-07-01",
                      model_dir: str | None = None) -> DataFrame:
-    """Refit the saved rating model when feedback arrived at or after `cut`.
+    """Take feedback that arrived at or after `cut` into the saved rating model.
 
-    Factors have no warm start, so a refresh fits past and new events together.
-    Without new events a saved model stays as it is; where none is saved yet, it
-    is fitted on the past events. Returns the new events' predicted ratings.
+    Only the users with events that the model has not learnt yet change: their bias and
+    factors are solved anew from their own sums, with the categories as they are. Events
+    up to the latest log time that the model has learnt do not count again. Where no model
+    is saved yet, one is first fitted on the past events. Returns the new events'
+    predicted ratings.
     """
     return _refresh_affinity(ModelRun(spark, data_dir, model_dir), cut)
 
@@ -370,10 +395,11 @@ def preference_refresh(spark: SparkSession, data_dir: str, cut: str = "2025-07-0
                        min_events: int = 10, model_dir: str | None = None) -> DataFrame:
     """Continue training the saved classifier on new events from registered users.
 
-    The saved scaling and codes stay, and the fit runs to convergence over past and
-    new events, so nothing learnt is lost. Fewer than `min_events` new events leave
-    the model unchanged; where none is saved yet, it is first fitted on the past
-    events. Returns the new events' probabilities under the resulting model.
+    New are events logged at or after `cut` and after all that the model has learnt. The
+    fit starts from the saved weights and is held to them as firmly as the rows behind them
+    ask for; scaling and codes stay. Fewer than `min_events` new events leave the model
+    unchanged; where none is saved yet, it is first fitted on the past events. Returns the
+    probabilities of all events since `cut` under the resulting model.
     """
     return _refresh_preference(ModelRun(spark, data_dir, model_dir), cut, min_events)
 

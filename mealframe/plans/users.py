@@ -27,8 +27,8 @@ def user_upsert(spark: SparkSession, data_dir: str, users_dir: str | None = None
     """
     own = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
     users_dir = users_dir or job_dir(spark, "users", own)
-    version = complete_versions(spark, users_dir)
-    existing = spark.read.parquet(f"{users_dir}/version={version - 1}") if version else None
+    saved = complete_versions(spark, users_dir)
+    existing = spark.read.parquet(saved[-1]) if saved else None
     registrations = _registrations(spark, data_dir)
     return write_version(upsert_users(existing, registrations), users_dir).drop("registration_id").join(
         registrations.select("user_id").distinct(), "user_id", "left_semi")

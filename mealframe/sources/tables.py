@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -124,12 +125,23 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
-def complete_versions(spark: SparkSession, folder: str) -> int:
-    """How many versions `folder` holds; the next one is written under that number."""
-    version = 0
-    while _exists(spark, f"{folder}/version={version}/_SUCCESS"):
-        version += 1
-    return version
+def complete_versions(spark: SparkSession, folder: str) -> list[str]:
+    """The finished versions in `folder`, oldest first."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = [f.getPath().toString() for f in fs.listStatus(path)] if fs.exists(path) else []
+    return sorted(p for p in found if "/version=" in p and _exists(spark, f"{p}/_SUCCESS"))
+
+
+def new_version(folder: str) -> str:
+    """A folder for the next version; runs that save at the same time get folders of their own."""
+    return f"{folder}/version={time.time_ns():020d}-{new_run_id()}"
+
+
+def finish_version(spark: SparkSession, path: str) -> None:
+    """Put a version of several tables in force; until then readers see the one before."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    mark.getFileSystem(spark._jsc.hadoopConfiguration()).create(mark, True).close()
 
 
 def write_version(df: DataFrame, folder: str) -> DataFrame:
@@ -138,7 +150,7 @@ def write_version(df: DataFrame, folder: str) -> DataFrame:
     Readers of an earlier version are not disturbed, and a failure leaves the
     last complete version in force.
     """
-    path = f"{folder}/version={complete_versions(df.sparkSession, folder)}"
+    path = new_version(folder)
     write_parquet(df, path)
     return df.sparkSession.read.parquet(path)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from mealframe.operators.feedback import parse_log_line, profiles_from_feedback
 from mealframe.plans import models, users
 from mealframe.sources.schemas import FEEDBACK_LOG_LINES
-from mealframe.sources.tables import path_exists, read_table
+from mealframe.sources.tables import complete_versions, path_exists, read_table
 from mealframe.streaming.feedback import ingest_feedback_log, read_ingested, read_quarantine
 from mealframe.streaming.profiles import ProfileStore
 
@@ -55,28 +55,36 @@ def test_profiles_take_the_earliest_copy_from_any_batch(spark, scratch_dir, smal
     assert listed(store.profiles()) != listed(profiles_from_feedback(rows))
 
 
+def _files(spark, folder: str, part: str = "") -> list:
+    rows = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+            .select("path", "modificationTime").collect())
+    return sorted(tuple(r) for r in rows if part in r.path)
+
+
 def test_rating_model_refreshes_only_for_new_events(spark, small_dir, scratch_dir):
     new = models.affinity_refresh(spark, small_dir, model_dir=scratch_dir)
     assert new.count() > 0 and new.select("predicted_rating").distinct().count() > 1
-    files = sorted(f.path for f in spark.read.format("binaryFile").option("recursiveFileLookup", True)
-                   .load(f"{scratch_dir}/affinity").select("path", "modificationTime").collect())
+    files = _files(spark, f"{scratch_dir}/affinity")
     assert models.affinity_refresh(spark, small_dir, cut="2100-01-01", model_dir=scratch_dir).count() == 0
-    assert files == sorted(f.path for f in spark.read.format("binaryFile").option("recursiveFileLookup", True)
-                           .load(f"{scratch_dir}/affinity").select("path", "modificationTime").collect())
+    again = models.affinity_refresh(spark, small_dir, model_dir=scratch_dir)
+    assert sorted(again.collect()) == sorted(new.collect())
+    assert files == _files(spark, f"{scratch_dir}/affinity")
 
 
 def test_classifier_keeps_its_scaling_and_skips_few_events(spark, small_dir, scratch_dir):
     def saved(part):
-        return sorted(f.modificationTime for f in spark.read.format("binaryFile").option("recursiveFileLookup", True)
-                      .load(f"{scratch_dir}/preference/{part}").select("modificationTime").collect())
+        return _files(spark, f"{scratch_dir}/preference", f"/{part}/")
 
-    new = models.preference_refresh(spark, small_dir, model_dir=scratch_dir).collect()
-    assert new and all(0 <= r.probability <= 1 for r in new)
+    past = models.preference_refresh(spark, small_dir, min_events=10 ** 9, model_dir=scratch_dir).collect()
+    assert past and all(0 <= r.probability <= 1 for r in past)
     model, scaling = saved("model"), saved("scaling")
-    few = models.preference_refresh(spark, small_dir, min_events=len(new) + 1, model_dir=scratch_dir)
-    assert sorted(few.collect()) == sorted(new) and saved("model") == model
-    models.preference_refresh(spark, small_dir, model_dir=scratch_dir)
-    assert saved("model") != model and saved("scaling") == scaling
+    few = models.preference_refresh(spark, small_dir, min_events=len(past) + 1, model_dir=scratch_dir)
+    assert sorted(few.collect()) == sorted(past) and saved("model") == model
+    new = models.preference_refresh(spark, small_dir, model_dir=scratch_dir).collect()
+    assert sorted(new) != sorted(past) and saved("scaling") == scaling
+    model = saved("model")
+    assert sorted(models.preference_refresh(spark, small_dir, model_dir=scratch_dir).collect()) == sorted(new)
+    assert saved("model") == model
 
 
 def test_learning_cycles_build_on_each_other(spark, small_dir, scratch_dir):
@@ -87,7 +95,7 @@ def test_learning_cycles_build_on_each_other(spark, small_dir, scratch_dir):
     second = models.learning_cycle(spark, small_dir, store_dir=f"{scratch_dir}/store")
     assert listed(first) == listed(second) == listed(profiles_from_feedback(read_table(spark, small_dir, "feedback")))
     assert set(first.inputFiles()).isdisjoint(second.inputFiles())
-    assert path_exists(spark, f"{scratch_dir}/store/models/preference/model")
+    assert complete_versions(spark, f"{scratch_dir}/store/models/preference")
     few = models.learning_cycle(spark, small_dir, min_records=10 ** 9, store_dir=f"{scratch_dir}/few")
     assert listed(few) == listed(first) and not path_exists(spark, f"{scratch_dir}/few/models/preference")
     assert models.learning_cycle(spark, scratch_dir, store_dir=f"{scratch_dir}/none").count() == 0
