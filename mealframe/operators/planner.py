@@ -10,12 +10,15 @@ Work is shared wherever the result cannot differ:
 * A slot's candidate pool is the top 150 eligible foods by density score whose
   calories fall in the slot's band. Pools are keyed by (rule pair, band), so
   equal bands of different profiles share one pool.
-* The exact set search runs per profile in a grouped pandas task whose input is
-  bounded by slots x 150 rows.
+* A day is solved in one task, which looks up each slot's candidates in an index of
+  the catalogue. Slots on their own, and catalogues too large to share, go through
+  stored pools of at most 150 rows a slot.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -29,6 +32,7 @@ from mealframe.functions.rules import (
     DAY_NAMES, DEFAULT_PLAN_DAYS, DIET_CATEGORIES, FOODS_PER_MEAL, FOODS_PER_SNACK,
     KNOWN_ALLERGIES, KNOWN_DIETS, MEAL_SLOTS, SNACK_SHARE, UNRESTRICTED,
 )
+from mealframe.operators.range_index import RangeIndex
 from mealframe.operators.search import plan_day
 from mealframe.sources.tables import cut_lineage
 from mealframe.operators.targets import (
@@ -40,6 +44,8 @@ PROFILE_KEY = RULE + ["n_meals", "n_snacks"] + TARGET_COLUMNS
 BAND = RULE + ["band_lo", "band_hi"]
 # Bands compared with the best foods of their rule pair in one array operation.
 MATCHED_AT_ONCE = 256
+# Catalogues up to this size, about 120 MB, go to every task whole.
+MOST_SHARED_FOODS = 2_000_000
 MACROS = ["energy_kcal", "protein_g", "fat_g", "carbs_g"]
 SLOT_TARGETS = ["slot_kcal", "slot_protein_g", "slot_fat_g", "slot_carbs_g"]
 
@@ -465,6 +471,73 @@ def choose_sets(pools: DataFrame, exclude_used: bool = True, per_bucket: int = 1
     return data.groupBy("_bucket").applyInPandas(solve_bucket, schema)
 
 
+def _rule_pairs() -> list[tuple[str, str]]:
+    return [(d, a) for d in [UNRESTRICTED, *DIET_CATEGORIES] for a in [UNRESTRICTED, *ALLERGEN_CATEGORIES]]
+
+
+class SharedFoods:
+    """The foods of a catalogue in rank order, with an index per rule pair that is built when first asked for."""
+
+    def __init__(self, catalogue: DataFrame, k: int):
+        allowed = F.lit(0)
+        for i, (diet, allergy) in enumerate(_rule_pairs()):
+            fits = (diet_allows(F.lit(diet), F.col("food_category_id"))
+                    & allergy_allows(F.lit(allergy), F.col("food_category_id")))
+            allowed = allowed.bitwiseOR(F.when(fits, F.lit(1 << i)).otherwise(F.lit(0)))
+        foods = catalogue.select("fdc_id", "nutrient_density_score", *MACROS, allowed.alias("allowed")).toPandas()
+        foods = foods.sort_values(["nutrient_density_score", "fdc_id"], ascending=[False, True])
+        self.fdc, self.allowed = foods["fdc_id"].to_numpy(np.int64), foods["allowed"].to_numpy()
+        self.macros = foods[MACROS].to_numpy(np.float64).T
+        self.k = k
+        self.indexes: dict[tuple[str, str], tuple[np.ndarray, RangeIndex]] = {}
+
+    def candidates(self, rule: tuple[str, str], low: float, high: float) -> np.ndarray:
+        """Places of the best foods in a calorie band, best first."""
+        if rule not in self.indexes:
+            own = np.flatnonzero((self.allowed >> _rule_pairs().index(rule)) & 1)
+            self.indexes[rule] = own, RangeIndex(self.macros[0, own], self.k)
+        own, index = self.indexes[rule]
+        return own[index.top(low, high)]
+
+
+def solve_days(slots: DataFrame, catalogue: DataFrame, k: int = CANDIDATES_PER_SLOT,
+               most_shared: int = MOST_SHARED_FOODS) -> DataFrame:
+    """Best food sets of every profile's day, never using a food twice; one row per chosen food.
+
+    Each task looks a slot's candidates up in an index of the catalogue and solves the
+    day at once, so no candidate is stored or moved. A catalogue of more than
+    `most_shared` foods is not sent to the tasks: its candidates are found by joins.
+    """
+    if catalogue.count() > most_shared:
+        return choose_sets(cut_lineage(slot_pools(slots, catalogue, k), "slot-pools"))
+    spark = slots.sparkSession
+    shared = spark.sparkContext.broadcast(SharedFoods(catalogue, k))
+    schema = StructType(_key_fields(slots) + _PICK_FIELDS)
+    slot = ["slot_order", "slot", "n_foods", *SLOT_TARGETS, "band_lo", "band_hi"]
+    # Solving takes CPU time, not bytes, so the profiles go to a fixed number of tasks.
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    days = (slots.dropna(subset=PROFILE_KEY).repartition(tasks, *PROFILE_KEY).groupBy(*PROFILE_KEY)
+            .agg(F.sort_array(F.collect_list(F.struct(*slot))).alias("slots")))
+
+    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        foods = shared.value
+        for batch in batches:
+            rows = []
+            for *key, wanted in batch.itertuples(index=False, name=None):
+                pools = []
+                for info in wanted:
+                    places = foods.candidates((key[0], key[1]), info["band_lo"], info["band_hi"])
+                    pools.append((info, foods.fdc[places], np.arange(1, len(places) + 1),
+                                  np.nan_to_num(foods.macros[:, places])))
+                ids = {info["slot_order"]: fdc for info, fdc, _, _ in pools}
+                for info, chosen, pen in plan_day(pools):
+                    rows += [(*key, info["slot_order"], info["slot"], item, int(place) + 1,
+                              int(ids[info["slot_order"]][place]), pen) for item, place in enumerate(sorted(chosen), 1)]
+            yield pd.DataFrame(rows, columns=schema.names)
+
+    return days.select(*PROFILE_KEY, "slots").mapInPandas(solve, schema)
+
+
 def greedy_sets(pools: DataFrame) -> DataFrame:
     """Walk each pool in rank order, taking foods that keep kcal <= 1.15 x target.
 

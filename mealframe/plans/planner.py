@@ -8,6 +8,7 @@ them share `PlanningRun`, which wires requests, profiles, pools and choices.
 
 from __future__ import annotations
 
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,9 @@ from mealframe.functions.columns import round_half_even
 from mealframe.operators import documents as docs
 from mealframe.operators import planner as pl
 from mealframe.plans.catalogue import catalogue
-from mealframe.sources.tables import cut_lineage, job_dir, read_table, write_parquet
+from mealframe.sources.tables import (
+    complete_versions, cut_lineage, finish_version, job_dir, new_version, read_table, write_parquet,
+)
 
 FOOD_OUT = ["fdc_id", "name", "category", "serving_g", "energy_kcal", "protein_g", "fat_g",
             "carbs_g", "fiber_g"]
@@ -68,7 +71,7 @@ class PlanningRun:
     @cached_property
     def day_choice(self) -> DataFrame:
         """Profile-level in-order choice, never reusing a food within the day."""
-        return self._keep(pl.choose_sets(self.pools, exclude_used=True))
+        return self._keep(pl.solve_days(self.profile_slots, self.catalogue, self.k))
 
     def per_request(self, profile_rows: DataFrame) -> DataFrame:
         """Attach profile-level rows to every request with that profile."""
@@ -235,8 +238,11 @@ def weekly_rows(run: PlanningRun) -> DataFrame:
                              "day_name", "slot", "item_order", *FOOD_OUT)
 
 
-def write_plans(run: PlanningRun, out_dir: str) -> None:
-    """Write plan documents (JSON), reports (text) and the latest plan per user."""
+def write_plans(run: PlanningRun, out_dir: str, before: str | None = None) -> None:
+    """Write plan documents (JSON), reports (text) and the latest plan per user.
+
+    `before` is where an earlier call wrote; users' latest plans there count too.
+    """
     spark = run.catalogue.sparkSession
     run.documents.write.mode("overwrite").json(f"{out_dir}/documents")
     saved = spark.read.schema(docs.PLAN_DOCUMENT_SCHEMA).json(f"{out_dir}/documents")
@@ -244,6 +250,9 @@ def write_plans(run: PlanningRun, out_dir: str) -> None:
      .select(F.concat_ws("\n", F.format_string("### request %d user %d", "request_id", "user_id"),
                          "report").alias("value"))
      .write.mode("overwrite").text(f"{out_dir}/reports"))
+    if before is not None:
+        earlier = spark.read.parquet(f"{before}/latest_by_user")
+        saved = saved.unionByName(earlier.join(saved.select("request_id"), "request_id", "left_anti"))
     latest = (saved.groupBy("user_id")
               .agg(F.max(F.struct("requested_at", "request_id")).alias("_l"))
               .select("user_id", F.col("_l.request_id").alias("request_id")))
@@ -252,17 +261,24 @@ def write_plans(run: PlanningRun, out_dir: str) -> None:
                   f"{out_dir}/latest_by_user")
 
 
-def fetch_user_plan(spark: SparkSession, out_dir: str, user_id: int) -> DataFrame:
-    """The saved latest plan document of one user (a pushed-down filter)."""
-    return spark.read.parquet(f"{out_dir}/latest_by_user").where(F.col("user_id") == user_id)
+def fetch_user_plan(spark: SparkSession, folder: str, user_id: int) -> DataFrame:
+    """The latest plan document of one user among all planned into `folder` (a pushed-down filter)."""
+    return spark.read.parquet(f"{complete_versions(spark, folder)[-1]}/latest_by_user").where(
+        F.col("user_id") == user_id)
 
 
 def weekly_meal_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                      ) -> DataFrame:
-    """Plan every request over its days; write documents, reports and latest plans."""
+    """Plan every request over its days; write documents, reports and latest plans.
+
+    Each run writes a version of its own in `out_dir`, by default one folder for each data
+    folder. Users without a new request keep their latest plan from the version before.
+    """
     run = _run(spark, data_dir)
-    out_dir = out_dir or job_dir(spark, "plans")
-    write_plans(run, out_dir)
+    out_dir = out_dir or job_dir(spark, "plans", hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16])
+    before, path = complete_versions(spark, out_dir), new_version(out_dir)
+    write_plans(run, path, before[-1] if before else None)
+    finish_version(spark, path)
     return weekly_rows(run)
 
 

@@ -43,8 +43,9 @@ class ProfileStore:
     def merge(self, feedback_rows: DataFrame, batch_id: int) -> None:
         """Merge raw feedback rows (copies and redeliveries allowed) as batch `batch_id`."""
         path = f"{self._part('events')}/batch_id={batch_id}"
-        fb.distinct_events(feedback_rows).withColumn("bucket", _bucket()).write.mode("overwrite") \
-            .partitionBy("bucket").parquet(path)
+        # Rows of a bucket meet before they are written; adaptive execution splits large buckets.
+        fb.distinct_events(feedback_rows).withColumn("bucket", _bucket()).hint("rebalance", "bucket").write \
+            .mode("overwrite").partitionBy("bucket").parquet(path)
         schema = StructType([*feedback_rows.schema.fields, StructField("batch_id", IntegerType()),
                              StructField("bucket", IntegerType())])
         stored = self.spark.read.schema(schema).parquet(self._part("events"))

@@ -11,7 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from mealframe.operators import planner as pl
+from mealframe.operators.range_index import RangeIndex
 from mealframe.operators.search import best_set, penalty
+from mealframe.plans.planner import PlanningRun
 
 
 def _eligible(spark, n=700, seed=3):
@@ -174,3 +176,23 @@ def test_band_counts_equal_a_plain_count(spark):
     for r in got:
         mine = eligible[(eligible.diet_rule == r.diet_rule) & (eligible.allergy_rule == r.allergy_rule)]
         assert r.n_in_band == mine.energy_kcal.between(r.band_lo, r.band_hi).sum(), r
+
+
+@pytest.mark.parametrize("n, leaf, k", [(0, 4, 3), (1, 4, 3), (50, 4, 3), (333, 8, 20), (333, 512, 20)])
+def test_range_index_equals_a_scan(n, leaf, k):
+    draw = np.random.default_rng(n)
+    values = draw.integers(0, 40, n).astype(float)
+    values[draw.random(n) < 0.1] = np.nan
+    index = RangeIndex(values, k, leaf)
+    for low, high in [(-1, 99), (5, 5), (7, 31), (30, 7), (50, 60), *draw.integers(0, 40, (40, 2))]:
+        want = [i for i, v in enumerate(values) if low <= v <= high][:k]
+        assert index.top(low, high).tolist() == want
+
+
+def test_days_solved_at_once_equal_those_from_stored_pools(spark, small_dir):
+    run = PlanningRun.from_tables(spark, small_dir)
+    columns = [*pl.PROFILE_KEY, "slot_order", "slot", "item_order", "candidate_rank", "fdc_id"]
+    one = pl.solve_days(run.profile_slots, run.catalogue, most_shared=0)
+    other = pl.solve_days(run.profile_slots, run.catalogue)
+    got = sorted(tuple(r) for r in other.select(columns).collect())
+    assert got and got == sorted(tuple(r) for r in one.select(columns).collect())
