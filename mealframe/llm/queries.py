@@ -40,7 +40,7 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text packed into training sequences of 8 KB, sources and near-duplicates apart."""
-    docs = _table(spark, data_dir, "documents")
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "source")
     groups = near_dedup.near_duplicates(docs).where("n_shingles > 0").select("doc_id", "component_id")
     groups = cut_lineage(groups.dropDuplicates(["doc_id"]), "packing-groups")
     # Texts without words are in no group; equal ones still conflict.

@@ -116,7 +116,8 @@ def top_k(vectors: DataFrame, is_query, id_col: str = "vec_id", vector_col: str
     numbers as long as they fit 64 bits. `is_query` picks the queries among the
     rows. Vectors that are null or hold null or non-finite components take no
     part, nor do rows without an id; only vectors of one length are compared.
-    Equal scores are ranked by id; a repeated row competes as often as it occurs.
+    Equal scores are ranked by id; a repeated row competes as often as it occurs, but asks
+    once: of queries that share an id, the shortest and then smallest vector counts.
     A query with fewer than k others gets them all.
     """
     finite = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(math.inf)))
@@ -131,7 +132,8 @@ def top_k(vectors: DataFrame, is_query, id_col: str = "vec_id", vector_col: str
         return candidates.select(*keys, "id", "vector").groupBy(*keys).cogroup(
             queries.select(*keys, "id", "vector", "floor").groupBy(*keys)).applyInPandas(_searcher(k), RESULT)
 
-    asked = cut_lineage(dealt.where("asks").withColumn("floor", F.lit(-math.inf)), "queries")
+    asked = cut_lineage(dealt.where("asks").groupBy("id", "shard").agg(F.min(F.struct("length", "vector")).alias("own"))
+                        .select("id", "shard", "own.*", F.lit(-math.inf).alias("floor")), "queries")
     first = cut_lineage(run(dealt, asked, ["length", "shard"]), "first-shard")
     floors = first.groupBy("query_id").agg(F.count("*").alias("n"), F.min("score").alias("least")).select(
         F.col("query_id").alias("id"), F.when(F.col("n") >= k, F.col("least").cast("double")).alias("reached"))

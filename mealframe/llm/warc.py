@@ -59,13 +59,15 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     response record holds an HTTP message with the payload, a revisit record only
     headers. `id_col` is an integer that names the record. Each archive is one
     gzip stream of at most `records_per_archive` records. A page without an id
-    is written under the name `none`; repeated rows are written each.
+    is written under the name `none`; repeated rows are written each. Rows that share an
+    id but not a payload are told apart by their payloads.
     """
     when = (date or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     revisits = resolve_revisits(pages, id_col, payload_col, min_bytes).where("refers_to is not null")
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"),
                         F.coalesce(F.col(payload_col), F.lit("")).alias("payload"))
-    rows = rows.join(revisits.select("id", "refers_to").distinct(), "id", "left")
+    rows = rows.withColumns({"digest": F.sha1("payload"), "n_bytes": F.octet_length("payload").cast("long")})
+    rows = rows.join(revisits.distinct(), ["id", "digest", "n_bytes"], "left")
     again = F.col("refers_to").isNotNull()
     body = F.when(again, F.lit("")).otherwise(
         F.concat(F.lit(HTTP_HEAD), F.octet_length("payload").cast("string"), F.lit("\r\n\r\n"), F.col("payload")))
@@ -74,7 +76,7 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     record = F.concat(
         F.lit("WARC/1.1\r\n"), _field("WARC-Type", F.when(again, "revisit").otherwise("response")),
         _field("WARC-Record-ID", name), _field("WARC-Date", F.lit(when)), _field("WARC-Target-URI", F.col("url")),
-        _field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.sha1("payload"))),
+        _field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         _field("WARC-Refers-To", F.concat(F.lit(f"<{RECORD_ID}"), F.col("refers_to").cast("string"), F.lit(">"))),
         _field("WARC-Profile", F.when(again, F.lit(PROFILE))),
         _field("Content-Type", F.when(~again, F.lit("application/http;msgtype=response"))),

@@ -163,16 +163,20 @@ def test_copies_are_left_whole_below_the_share(spark):
     assert {r.doc_id: r.text for r in got.collect()} == {1: line, 2: line, 3: other}
 
 
-def test_pipeline_clears_lines_of_all_but_near_copies(spark):
+def test_pipeline_clears_repeated_lines_and_near_copies(spark):
     draw = random.Random(8)
     line = lambda n: " ".join("".join(draw.choices("abcdefghij", k=6)) for _ in range(n))
     first, passage, own, twice, extra = line(200), line(80), line(20), line(30), line(12)
     texts = {1: f"{first}\n{passage}", 2: f"{passage}\n{own}", 3: f"{twice}\n{twice}\n{twice}",
              4: f"{first}\n{passage}\n{extra}", 5: f"{extra}\n{line(9)}"}
+    # One paragraph with its words dealt into other lines shares no line, but nearly all shingles.
+    texts |= {6: line(60), 7: "short line\n"}
+    words = texts[6].split()
+    texts[8] = " ".join(words[:30]) + "\n" + " ".join(words[30:])
     docs = spark.createDataFrame([(i, t, "s", len(t)) for i, t in texts.items()],
                                  "doc_id long, text string, source string, n_chars long")
     cleared = corpus_pipeline.drop_repeated_lines(spark, docs, "")
     got = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.keep_one_of_each_group(spark, cleared, "").collect()}
-    # Document 4 copies document 1 and goes; the line that it shares with document 5 stays there.
-    want = {1: texts[1], 2: own, 3: twice, 5: texts[5]}
+    # Document 4 keeps the one line that no earlier document holds; document 8 copies document 6 and goes.
+    want = {1: texts[1], 2: own, 3: twice, 4: extra, 5: texts[5].split("\n")[1], 6: texts[6], 7: texts[7]}
     assert got == {i: (t, len(t)) for i, t in want.items()}

@@ -175,3 +175,24 @@ def test_top_k_matches_all_products(spark):
         want |= {(i, n, j, -s) for n, (s, j) in enumerate(best, 1)}
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     assert {tuple(r) for r in top_k(vectors, F.col("vec_id") % 100 == 0, shard_rows=150).collect()} == want
+
+
+def test_a_repeated_query_is_asked_once(spark):
+    rows = [(i, [float(i % 7), 1.0]) for i in range(30)]
+    once, twice = (spark.createDataFrame(rows + more, "vec_id long, embedding array<double>") for more in ([], rows[:1]))
+    find = lambda vectors: sorted(top_k(vectors, F.col("vec_id") == 0, shard_rows=7).collect())
+    assert len(find(once)) == 10 and find(twice) == find(once)
+
+
+def test_top_k_of_no_vectors(spark):
+    empty = spark.createDataFrame([], "vec_id long, embedding array<double>")
+    assert top_k(empty, F.col("vec_id") == 0).collect() == []
+
+
+def test_archived_pages_that_share_an_id_keep_their_payloads(spark, tmp_path):
+    copied, own = "c" * 1500, "o" * 1500
+    pages = spark.createDataFrame([(1, "u", copied), (1, "u", own), (2, "v", copied)], "page_id long, url string, html string")
+    write_archives(pages, str(tmp_path / "archives"))
+    got = {(r.page_id, r.record_type, r.refers_to, bytes(r.payload or b"").decode())
+           for r in read_archives(spark, str(tmp_path / "archives")).collect()}
+    assert got == {(1, "revisit", 2, ""), (1, "response", None, own), (2, "response", None, copied)}
