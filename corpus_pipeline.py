@@ -13,8 +13,6 @@ from mealframe.llm import line_dedup, near_dedup, packing, quality
 from mealframe.llm.queries import quality_model
 from mealframe.sources.tables import cut_lineage
 
-COPY = "near_copy"
-
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the quality classifier accepts, unchanged."""
@@ -22,32 +20,20 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return scored.where(F.col("__quality") >= quality.THRESHOLD).drop("__quality")
 
 
-def _copies(docs: DataFrame) -> DataFrame:
-    """Ids of the documents that are near-duplicates of one with a smaller id."""
-    return near_dedup.near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-
-
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without lines that earlier documents hold; `n_chars` follows the text.
+    """All documents, without lines that earlier lines equal or nearly equal; `n_chars` follows the text.
 
-    Near-duplicates of whole documents are marked in `near_copy` and left as they are, since
-    the next step removes them. So their lines do not count as earlier ones: a line that
-    only they and a later document hold stays in the later document.
+    A document whose lines all occur earlier stays with an empty text.
     """
-    copies = cut_lineage(_copies(docs), "pipeline-copies").withColumn(COPY, F.lit(True))
-    marked = docs.join(copies, "doc_id", "left").select(*docs.columns, F.coalesce(COPY, F.lit(False)).alias(COPY))
-    kept = line_dedup.without_repeated_lines(marked.where(~F.col(COPY)), dropped_col="__dropped")
+    kept = line_dedup.without_repeated_lines(docs, dropped_col="__dropped")
     n_chars = F.when(F.col("__dropped") > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))
-    return kept.withColumn("n_chars", n_chars).drop("__dropped").unionByName(marked.where(COPY))
+    return kept.withColumn("n_chars", n_chars).drop("__dropped")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates, and all that have none.
-
-    Marked copies go first; the others are compared as they are without their repeated lines.
-    """
-    docs = docs.where(~F.col(COPY)).drop(COPY)
-    return docs.join(_copies(docs), "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of each group of near-duplicates, and all that have none."""
+    copies = near_dedup.near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
