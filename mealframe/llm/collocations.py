@@ -29,9 +29,10 @@ SCALE = 2_000_000
 ABSORBED_PERCENT = 80
 TOP = 2000
 NO_LANGUAGE = "und"
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 3 << 20
 PIECE_BYTES = 1 << 20
-PART_WORDS = 4 << 20
+PART_WORDS = 2 << 20
+ROWS_AT_ONCE = 500
 SALTS = 64
 _BREAK = np.zeros(256, bool)
 _BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -39,18 +40,21 @@ _GAP = _BREAK.copy()
 _GAP[[0x20, 0x09]] = True
 
 
-def _blocks(langs: list, texts: list) -> Iterator[tuple[str, list[bytes]]]:
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
     """Texts of one language at a time, in lists of about `BLOCK_BYTES`."""
     held: dict[str, list[bytes]] = {}
     sizes: dict[str, int] = {}
-    for lang, text in zip(langs, texts):
-        if text:
-            lang = NO_LANGUAGE if lang is None else lang
-            held.setdefault(lang, []).append(text.encode().lower())
-            sizes[lang] = sizes.get(lang, 0) + len(held[lang][-1])
-            if sizes[lang] >= BLOCK_BYTES:
-                yield lang, held.pop(lang)
-                sizes[lang] = 0
+    for whole in batches:
+        for start in range(0, whole.num_rows, ROWS_AT_ONCE):
+            batch = whole.slice(start, ROWS_AT_ONCE)
+            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                if text:
+                    lang = NO_LANGUAGE if lang is None else lang
+                    held.setdefault(lang, []).append(text.encode().lower())
+                    sizes[lang] = sizes.get(lang, 0) + len(held[lang][-1])
+                    if sizes[lang] >= BLOCK_BYTES:
+                        yield lang, held.pop(lang)
+                        sizes[lang] = 0
     yield from held.items()
 
 
@@ -93,14 +97,13 @@ def _numbered(texts: list[bytes]) -> tuple[np.ndarray, list[str], np.ndarray]:
 
 def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     number = TaskContext.get().partitionId() << 32
-    for batch in batches:
-        for lang, texts in _blocks(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            numbers, words, counts = _numbered(texts)
-            if not words:
-                continue
+    for lang, texts in _blocks(batches):
+        numbers, words, counts = _numbered(texts)
+        if words:
             yield pa.RecordBatch.from_arrays(
-                [pa.array([number]), pa.array([lang]), pa.array([numbers.tobytes()]), pa.array([words], pa.list_(pa.string())),
-                 pa.array([counts.tolist()], pa.list_(pa.int64()))], ["block", "lang", "numbers", "words", "counts"])
+                [pa.array([number]), pa.array([lang]), pa.array([numbers.tobytes()]),
+                 pa.array([words], pa.list_(pa.string())), pa.array([counts.tolist()], pa.list_(pa.int64()))],
+                ["block", "lang", "numbers", "words", "counts"])
             number += 1
 
 
