@@ -228,6 +228,37 @@ def plan_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                        *[round_half_even("_t_" + m, 1).alias(m) for m in pl.MACROS[1:]])
 
 
+def plan_candidate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per diet and allergy, how many requested slots have too few candidates to fill them.
+
+    Such slots get smaller meals, or none, so they show where the catalogue is too thin.
+    """
+    run = _run(spark, data_dir)
+    counts = pl.band_counts(run.profile_slots, run.catalogue).groupBy(*pl.PROFILE_KEY).agg(
+        F.count("*").alias("slots"), F.count_if(F.col("n_in_band") < F.col("n_foods")).alias("thin_slots"))
+    return (run.requests.join(counts, pl.PROFILE_KEY).groupBy("diet_type", "food_allergy")
+            .agg(F.sum("slots").alias("slots"), F.sum("thin_slots").alias("thin_slots"))
+            .withColumn("thin_share", F.col("thin_slots") / F.col("slots")))
+
+
+def plan_target_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dietary goal, how many requests get days that meet each target within the planner's margins."""
+    run = _run(spark, data_dir)
+    sums = _request_sums(run).drop("user_id")
+    kcal, protein, fat, carbs = (F.col("_t_" + m) for m in pl.MACROS)
+    slack = F.lit(1e-6)
+    met = {
+        "kcal_met": (kcal >= 0.9 * F.col("target_kcal") - slack) & (kcal <= 1.1 * F.col("target_kcal") + slack),
+        "protein_met": protein >= 0.85 * F.col("target_protein_g") - slack,
+        "fat_met": fat <= 1.2 * F.col("target_fat_g") + slack,
+        "carbs_met": carbs <= 1.2 * F.col("target_carbs_g") + slack,
+    }
+    rows = run.requests.select("request_id", "dietary_goal", *pl.TARGET_COLUMNS).join(sums, "request_id", "left")
+    rows = rows.withColumns(met).withColumn("all_met", F.expr(" and ".join(f"({c})" for c in met)))
+    return rows.groupBy("dietary_goal").agg(
+        F.count("*").alias("requests"), *[F.count_if(c).alias(c) for c in (*met, "all_met")])
+
+
 def plan_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Printable fixed-width report per request."""
     return docs.plan_report(_run(spark, data_dir).documents)

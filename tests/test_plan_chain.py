@@ -87,3 +87,32 @@ def test_plans_of_an_earlier_run_stay_readable(spark, small_dir, scratch_dir, pl
     user = rows[0].user_id
     latest = max((r.requested_at, r.request_id) for r in rows if r.user_id == user)
     assert [r.request_id for r in fetch_user_plan(spark, f"{scratch_dir}/plans", user).collect()] == [latest[1]]
+
+
+def test_coverage_counts_slots_with_few_candidates(spark, small_dir):
+    run = planner.PlanningRun.from_tables(spark, small_dir)
+    profiles = {r.request_id: (r.diet_type, r.food_allergy) for r in run.requests.collect()}
+    pools = {(r.request_id, r.slot): r["count"] for r in planner.top_candidates(spark, small_dir)
+             .groupBy("request_id", "slot").count().collect()}
+    want = defaultdict(lambda: [0, 0])
+    for r in planner.meal_slots(spark, small_dir).collect():
+        row = want[profiles[r.request_id]]
+        row[0] += 1
+        row[1] += pools.get((r.request_id, r.slot), 0) < r.n_foods
+    got = {(r.diet_type, r.food_allergy): [r.slots, r.thin_slots] for r in
+           planner.plan_candidate_coverage(spark, small_dir).collect()}
+    assert got == want
+
+
+def test_attainment_counts_requests_within_the_margins(spark, small_dir):
+    totals = {r.request_id: r for r in planner.daily_totals(spark, small_dir).collect()}
+    want = defaultdict(lambda: [0] * 6)
+    for r in planner.PlanningRun.from_tables(spark, small_dir).requests.collect():
+        met = [False] * 4
+        if t := totals.get(r.request_id):
+            met = [0.9 * t.target_kcal - 1e-6 <= t.total_kcal <= 1.1 * t.target_kcal + 1e-6,
+                   t.total_protein_g >= 0.85 * t.target_protein_g - 1e-6, t.total_fat_g <= 1.2 * t.target_fat_g + 1e-6,
+                   t.total_carbs_g <= 1.2 * t.target_carbs_g + 1e-6]
+        want[r.dietary_goal] = [a + b for a, b in zip(want[r.dietary_goal], [1, *met, all(met)])]
+    got = {r[0]: list(r[1:]) for r in planner.plan_target_attainment(spark, small_dir).collect()}
+    assert got == want
