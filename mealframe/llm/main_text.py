@@ -40,6 +40,8 @@ DROPPED_WORDS = frozenset(
 BESIDE_WORDS = frozenset(
     "ad ads advert adverts advertising banner sidebar aside menu nav navbar navigation breadcrumb breadcrumbs "
     "pagination header masthead topbar footer share sharing social related recommended widget".split())
+# Those that a heading, a paragraph or a section about the matter can hold too, as in "section-header" or "share-prices".
+TOPIC_WORDS = frozenset("header banner menu nav navigation share sharing social related recommended".split())
 # An opening tag closes an open element of these kinds, up to the nearest element of the second set.
 CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -52,6 +54,12 @@ RUNNING_TEXT = 25
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
 
 
+def _is_slug(names: dict[str, str | None], marks: set[str]) -> bool:
+    """Whether the marks come from an id that also holds other words, such as "related-work"."""
+    words = lambda name: {w.lower() for w in WORDS.findall(names.get(name) or "")}
+    return not marks & words("class") and bool(words("id") - marks)
+
+
 class PageTree(HTMLParser):
     """Reads a page into lists of elements and pieces of text, in page order."""
 
@@ -59,7 +67,7 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.dropped, self.marked = ["#page"], [-1], [False], [False]
         self.holds_article = [False]
-        self.may_wrap, self.holds_title = [False], [False]
+        self.may_wrap, self.holds_title, self.may_be_topic = [False], [False], [False]
         self.forms: set[int] = set()
         self.stack = [0]
         self.block = 0
@@ -96,6 +104,8 @@ class PageTree(HTMLParser):
             w.lower() for w in WORDS.findall(label))
         self.marked.append(bool(marks))
         self.may_wrap.append(marks <= BESIDE_WORDS)
+        self.may_be_topic.append(bool(marks) and marks <= TOPIC_WORDS and (
+            tag in PARAGRAPH or tag not in BLOCK or _is_slug(names, marks)))
         self.holds_title.append(False)
         if tag == "form" and role in ("", "form") or role == "form" and tag not in DROPPED:
             self.forms.add(number)
@@ -153,17 +163,38 @@ def _wrappers(page: PageTree) -> set[int]:
     return {i for i, size in enumerate(held) if 2 * size > held[0]}
 
 
-def _furniture(page: PageTree) -> list[bool]:
-    """Whether each element lies in page furniture. A mark on what holds an article or wraps the page is ignored."""
-    wrappers = _wrappers(page) if page.forms or any(page.marked) else set()
+def _below(page: PageTree, own: list[bool]) -> list[bool]:
+    """Whether each element or one above it has the property."""
     out: list[bool] = []
-    for i, up in enumerate(page.parents):
-        own = ((page.dropped[i] and not (i in page.forms and i in wrappers))
-               or (page.marked[i] and not page.holds_article[i] and i not in wrappers))
-        out.append(own or (up >= 0 and out[up]))
+    for has, up in zip(own, page.parents):
+        out.append(has or (up >= 0 and out[up]))
     return out
 
 
+def _furniture(page: PageTree) -> list[bool]:
+    """Whether each element is page furniture itself. A mark on what holds an article or wraps the page is ignored."""
+    wrappers = _wrappers(page) if page.forms or any(page.marked) else set()
+    return [(page.dropped[i] and not (i in page.forms and i in wrappers))
+            or (page.marked[i] and not page.holds_article[i] and i not in wrappers) for i in range(len(page.tags))]
+
+
+def _parts_of_text(page: PageTree, taken: list[bool]) -> set[int]:
+    """Marked elements inside the main text that belong to it: its title, and what is not mainly links."""
+    found = {i for i, inside in enumerate(taken) if inside and page.marked[i] and not page.dropped[i]
+             and (page.may_be_topic[i] or (page.holds_title[i] and page.may_wrap[i]))}
+    if not found:
+        return found
+    in_link = _inside(page, lambda tag: tag == "a")
+    length, linked = [0] * len(page.tags), [0] * len(page.tags)
+    for at, _, data in page.pieces:
+        length[at] += len(data.strip())
+        linked[at] += len(data.strip()) if in_link[at] >= 0 else 0
+    for i in range(len(length) - 1, 0, -1):
+        length[page.parents[i]] += length[i]
+        linked[page.parents[i]] += linked[i]
+    return {i for i in found if 2 * linked[i] < length[i]}
+
+
 def _inside(page: PageTree, test) -> list[int]:
     """For each element, the nearest element at or above it that passes `test`, or -1."""
     out: list[int] = []
@@ -216,11 +247,11 @@ def main_text(html: str | None) -> str:
     page = PageTree()
     page.feed(html or "")
     page.close()
-    furniture = _furniture(page)
-    chosen = _chosen(page, furniture)
-    taken: list[bool] = []
-    for i, up in enumerate(page.parents):
-        taken.append(i in chosen or (up >= 0 and taken[up]))
+    own = _furniture(page)
+    chosen = _chosen(page, _below(page, own))
+    taken = _below(page, [i in chosen for i in range(len(own))])
+    parts = _parts_of_text(page, taken)
+    furniture = _below(page, [is_own and i not in parts for i, is_own in enumerate(own)])
     blocks: dict[int, list[str]] = {}
     for at, block, data in page.pieces:
         if taken[at] and not furniture[at]:

@@ -70,6 +70,19 @@ def test_frames_around_the_main_text_are_not_dropped(html):
     assert main_text(html) == LONG
 
 
+@pytest.mark.parametrize("part, text", [
+    ('<h2 class="section-header">Costs</h2>', "Costs "), ('<div class="entry-header"><h1>Title</h1></div>', "Title "),
+    ('<p>A <span class="social">social</span> matter</p>', "A social matter "),
+    ('<p id="share-prices">Shares fell.</p>', "Shares fell. "),
+    ('<section id="related-work"><h2>Related work</h2><p>Others did so.</p></section>', "Related work Others did so. "),
+    ('<p class="share"><a href="x">Share this</a></p>', ""), ('<p class="notice">We use cookies.</p>', ""),
+    ('<p class="ad">Buy this, now.</p>', ""), ('<div id="comments"><p>I like this.</p></div>', ""),
+    ('<div class="related"><p>Another text of ours</p></div>', ""),
+])
+def test_marked_elements_inside_an_article(part, text):
+    assert main_text(f"<article>{part}<p>{LONG}</p></article>") == text + LONG
+
+
 def test_a_form_of_labels_has_no_main_text():
     assert main_text("<form><p>Name</p><p>Password</p></form>") == ""
 
