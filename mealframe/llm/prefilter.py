@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SLOTS = 1 << 26
+BUCKET_BYTES = 4096
 
 
 def likely_in(df: DataFrame, column: str, members: DataFrame, member_column: str,
@@ -16,12 +17,19 @@ def likely_in(df: DataFrame, column: str, members: DataFrame, member_column: str
     default, whatever the number of members. No member is ever lost; rows of
     others pass about as often as slots are marked.
     """
-    slot = F.pmod(F.xxhash64(F.col(column).cast("string")), F.lit(slots)) + 1
-    own = F.pmod(F.xxhash64(F.col(member_column).cast("string")), F.lit(slots)) + 1
+    same = df.schema[column].dataType == members.schema[member_column].dataType
+    value = lambda name: F.col(name) if same else F.col(name).cast("string")
+    slot = F.pmod(F.xxhash64(value(column)), F.lit(slots)) + 1
+    own = F.pmod(F.xxhash64(value(member_column)), F.lit(slots)) + 1
     bits = (members.select(F.bitmap_bucket_number(own).alias("__bucket"), F.bitmap_bit_position(own).alias("at"))
             .groupBy("__bucket").agg(F.bitmap_construct_agg("at").alias("__bits")))
-    byte = F.conv(F.hex(F.substring("__bits", F.expr("cast(__at div 8 as int) + 1"), F.lit(1))), 16, 10)
+    # Four bytes make one integer, so that a lookup reads a number; its highest byte comes first.
+    four = lambda i: F.conv(F.hex(F.substring("__bits", i * 4 + 1, F.lit(4))), 16, 10).cast("long")
+    signed = lambda n: F.when(n >= 1 << 31, n - (1 << 32)).otherwise(n).cast("int")
+    bits = bits.select("__bucket", F.transform(F.sequence(F.lit(0), F.lit(BUCKET_BYTES // 4 - 1)),
+                                               lambda i: signed(four(i))).alias("__bits"))
+    bit = (F.col("__at") % 32).cast("int").bitwiseXOR(F.lit(24))
     return (df.withColumns({"__bucket": F.bitmap_bucket_number(slot), "__at": F.bitmap_bit_position(slot)})
             .join(F.broadcast(bits), "__bucket")
-            .where(F.getbit(byte.cast("int"), (F.col("__at") % 8).cast("int")) == 1)
+            .where(F.getbit(F.get("__bits", F.expr("cast(__at div 32 as int)")), bit) == 1)
             .drop("__bucket", "__at", "__bits"))
