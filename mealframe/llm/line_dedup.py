@@ -15,6 +15,7 @@ so no pair of lines ever becomes a row of its own.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,12 +72,12 @@ def _letter_parities(line: Column) -> Column:
     return out
 
 
-def near_repeats(lines: DataFrame, allowed: Callable[[Column], Column], block_lines: int = BLOCK_LINES) -> DataFrame:
-    """The hashes of lines within the allowed edits of a different, earlier line.
+def comparable(lines: DataFrame, allowed: Callable[[Column], Column]) -> DataFrame:
+    """Lines that may be within the allowed edits of another, under each key that they share with one.
 
     `lines` has `line`, `hash`, `length` and `at`, a sortable place; of equal lines the
     first place counts. `allowed` gives the edits for the length of a pair's shorter
-    line. Returns `hash`, once each.
+    line. Returns `key`, `hash`, `at`, `line` and `letters`.
     """
     keyed = likely_in(segment_keys(lines, allowed), "key", segment_keys(lines, allowed, probes=False), "key")
     met = (keyed.groupBy("key").agg(F.min("hash").alias("low"), F.max("hash").alias("high"),
@@ -87,16 +88,47 @@ def near_repeats(lines: DataFrame, allowed: Callable[[Column], Column], block_li
     hashes = meeting.select("hash").distinct()
     texts = (likely_in(lines, "hash", hashes, "hash").groupBy("hash")
              .agg(F.min("at").alias("at"), F.min("line").alias("line")).join(hashes, "hash", "left_semi"))
-    texts = cut_lineage(texts.withColumn("letters", _letter_parities(F.col("line"))), "line-texts")
-    crowds = meeting.groupBy("key").agg(F.ceil(F.count("*") / block_lines).alias("blocks"))
-    placed = meeting.join(texts, "hash")
-    blocks = (placed.join(crowds, "key").groupBy("key", F.pmod("hash", "blocks").alias("block"))
+    return meeting.join(cut_lineage(texts.withColumn("letters", _letter_parities(F.col("line"))), "line-texts"), "hash")
+
+
+def near_earlier(probes: DataFrame, others: DataFrame, allowed: Callable[[Column], Column],
+                 block_lines: int = BLOCK_LINES) -> DataFrame:
+    """The hashes of `probes` within the allowed edits of an earlier line among `others`."""
+    crowds = others.groupBy("key").agg(F.ceil(F.count("*") / block_lines).alias("blocks"))
+    blocks = (others.join(crowds, "key").groupBy("key", F.pmod("hash", "blocks").alias("block"))
               .agg(F.collect_list(F.struct("at", "letters", "line")).alias("others")))
     edits = lambda o: allowed(F.least(F.char_length(o["line"]), F.char_length("line")))
-    return placed.join(blocks.select("key", "others"), "key").where(F.exists("others", lambda o: (
+    return probes.join(blocks.select("key", "others"), "key").where(F.exists("others", lambda o: (
         (o["at"] < F.col("at"))
         & (F.bit_count(o["letters"].bitwiseXOR(F.col("letters"))) <= 2 * edits(o))
-        & (F.call_function("levenshtein", o["line"], F.col("line"), edits(o)) >= 0)))).select("hash").distinct()
+        & (F.call_function("levenshtein", o["line"], F.col("line"), edits(o)) >= 0)))).select("hash")
+
+
+def near_repeats(measures: list[tuple[DataFrame, Callable[[Column], Column]]]) -> DataFrame:
+    """The hashes of lines that are near an earlier line that stays, by any of the measures.
+
+    Each measure is a table of `comparable` lines with its allowed edits. Lines near no
+    earlier line stay; lines near one of those go. The few that are only near lines
+    whose own fate is open are compared again among themselves, until none is left, so
+    a chain of small changes keeps a line for every stretch of it.
+    """
+    def near(pairs, name):
+        found = [near_earlier(probes, others, allowed) for probes, others, allowed in pairs]
+        return cut_lineage(reduce(DataFrame.union, found).distinct(), name)
+
+    unsettled = near([(lines, lines, allowed) for lines, allowed in measures], "near-lines")
+    gone = [unsettled.limit(0)]
+    while not unsettled.isEmpty():
+        split = []
+        for lines, allowed in measures:
+            waiting = cut_lineage(lines.join(unsettled, "hash", "left_semi"), "lines-waiting")
+            staying = (lines.join(waiting.select("key").distinct(), "key", "left_semi")
+                       .join(unsettled, "hash", "left_anti"))
+            split.append((waiting, staying, allowed))
+        gone.append(near(split, "lines-gone"))
+        measures = [(waiting.join(gone[-1], "hash", "left_anti"), allowed) for waiting, _, allowed in split]
+        unsettled = near([(lines, lines, allowed) for lines, allowed in measures], "near-lines")
+    return reduce(DataFrame.union, gone)
 
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -107,7 +139,7 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     Lines are separated by line feeds and ordered by document id and place. Lines
     of fewer than `min_chars` characters always stay. A line goes when its text
     occurred before, or when the first place of its text comes after that of a
-    line that is nearly the same: at most `edits` characters away or, by default,
+    line that stays and is nearly the same: at most `edits` characters away or, by default,
     one character or as many words as `word_edits` gives. Words are what spaces
     separate; lines of fewer than six are compared by characters only. A document in which more than `max_share` of
     the characters would go is a copy rather than a text with boilerplate: it is
@@ -125,12 +157,13 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
         F.col("length") >= max(min_chars, fixed + 1)).select(
         "line", "length", F.xxhash64("line").alias("hash"), F.crc32("line").alias("check"), "doc", "place",
         F.struct("id", "doc", "place").alias("at"))
-    near = near_repeats(lines, lambda length: F.lit(fixed))
+    by_characters = lambda length: F.lit(fixed)
+    measures = [(comparable(lines, by_characters), by_characters)]
     if edits is None:
         worded = lines.select("hash", "at", as_symbols(F.col("line")).alias("line"))
         worded = worded.withColumn("length", F.char_length("line")).where(F.col("length") >= LEAST_WORDS)
-        near = near.union(near_repeats(cut_lineage(worded, "line-words"), word_edits)).distinct()
-    near = cut_lineage(near.withColumn("near", F.lit(True)), "near-lines")
+        measures.append((comparable(cut_lineage(worded, "line-words"), word_edits), word_edits))
+    near = near_repeats(measures).withColumn("near", F.lit(True))
     firsts = lines.groupBy("hash", "check").agg(F.min("at").alias("first"), F.count("*").alias("n"))
     repeated = cut_lineage(firsts.join(near, "hash", "left").where("n > 1 or near").drop("n"), "repeated-lines")
     gone = (likely_in(lines.drop("line"), "hash", repeated, "hash").join(repeated, ["hash", "check"])

@@ -126,7 +126,11 @@ def test_repeated_lines_match_all_pairs(spark, edits):
             if len(line) >= 5:
                 first.setdefault(line, (i, place))
     order = sorted(first, key=first.get)
-    near = {b for n, b in enumerate(order) if any(_distance(a, b) <= edits for a in order[:n])}
+    stay: list[str] = []
+    for line in order:
+        if all(_distance(a, line) > edits for a in stay):
+            stay.append(line)
+    near = set(order) - set(stay)
     want = {i: t if t is None else "\n".join(
         line for place, line in enumerate(t.split("\n"))
         if line not in first or line not in near and first[line] == (i, place)) for i, t, *_ in rows}
@@ -156,6 +160,13 @@ def test_lines_with_replaced_words_are_repeats(spark):
     assert {r.doc_id: r.text for r in got.collect()} == want
 
 
+def test_a_chain_of_small_changes_keeps_a_line_for_each_stretch(spark):
+    words = [f"old{chr(97 + i)}word" for i in range(9)]
+    chain = [" ".join(["new" + w[3:] for w in words[:i]] + words[i:]) for i in range(10)]
+    got = without_repeated_lines(spark.createDataFrame([(i, t, 0, 0) for i, t in enumerate(chain)], SCHEMA))
+    assert {r.doc_id: r.text for r in got.collect()} == {i: "" if i % 2 else t for i, t in enumerate(chain)}
+
+
 def test_copies_are_left_whole_below_the_share(spark):
     line, other = "the same long line of boilerplate text", "a line that only this document has, and a longer one"
     rows = [(1, line, 0, 0), (2, line, 0, 0), (3, f"{line}\n{other}", 0, 0)]
