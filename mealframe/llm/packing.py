@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 SEQUENCE_BYTES = 8192
 GROUP_BYTES = 4 << 20
+PIECE_COLUMNS = ["sequence", "offset", "id", "start", "n_bytes", "text"]
 
 
 class OpenSequences:
@@ -69,6 +70,8 @@ def _bits(values: pd.Series) -> list[int]:
 
 def _packer(capacity: int):
     def pack(docs: pd.DataFrame) -> pd.DataFrame:
+        if docs.empty:
+            return pd.DataFrame(columns=PIECE_COLUMNS)
         texts = [(t or "").encode() for t in docs["text"]]
         pieces = [(end - start, row, start, end) for row, data in enumerate(texts)
                   for start, end in cut(data, capacity)]
@@ -79,19 +82,30 @@ def _packer(capacity: int):
         for size, row, start, end in pieces:
             number, offset = bins.place(size, sources[row], clusters[row])
             out.append((base + number, offset, ids[row], start, size, texts[row][start:end].decode()))
-        return pd.DataFrame(out, columns=["sequence", "offset", "id", "start", "n_bytes", "text"])
+        return pd.DataFrame(out, columns=PIECE_COLUMNS)
     return pack
 
 
+def _with_clusters(pack):
+    """`pack` for documents whose clusters come beside them, as rows of `id` and `cluster`."""
+    def pack_both(docs: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
+        cluster = docs["id"].map(members.drop_duplicates("id").set_index("id")["cluster"])
+        return pack(docs.assign(cluster=cluster.where(cluster.notna(), docs["cluster"])))
+    return pack_both
+
+
 def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                   cluster=None, capacity: int = SEQUENCE_BYTES, group_bytes: int = GROUP_BYTES) -> DataFrame:
+                   cluster=None, capacity: int = SEQUENCE_BYTES, group_bytes: int = GROUP_BYTES,
+                   members: DataFrame | None = None) -> DataFrame:
     """Pack whole texts into sequences of at most `capacity` UTF-8 bytes.
 
     Returns one row per piece: `sequence`, `offset` (bytes before it there),
     `<id_col>`, `start` (bytes before it in its document), `n_bytes` and `text`.
     A text longer than a sequence is cut between characters; its pieces in order
     of `start` give the text again. `cluster` is a column that is equal for
-    duplicates, by default a hash of the text. Null sources and clusters conflict
+    duplicates, by default a hash of the text. `members`, a table of `<id_col>` and
+    `cluster`, overrides it for the ids that it holds; its rows travel to the documents,
+    so the texts still move once. Null sources and clusters conflict
     with nothing. Null and empty texts are placed as pieces without bytes.
     Repeated rows are packed as often as they occur. An empty table gives an
     empty table. Documents are dealt by a hash of id and text, so a source that
@@ -103,7 +117,16 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     total = docs.agg(F.sum(F.octet_length(text_col) + F.lit(256))).first()[0] or 0
     groups = max(1, math.ceil(total / group_bytes))
     kind = docs.select(F.col(id_col)).schema[0].dataType.simpleString()
-    dealt = rows.withColumn("pack", F.pmod(F.xxhash64("id", "text"), F.lit(groups)))
-    return dealt.groupBy("pack").applyInPandas(
-        _packer(capacity), f"sequence long, offset int, id {kind}, start long, n_bytes int, text string",
-    ).withColumnRenamed("id", id_col)
+    pieces = f"sequence long, offset int, id {kind}, start long, n_bytes int, text string"
+    if members is None:
+        dealt = rows.withColumn("pack", F.pmod(F.xxhash64("id", "text"), F.lit(groups)))
+        packed = dealt.groupBy("pack").applyInPandas(_packer(capacity), pieces)
+    else:
+        by_id = F.pmod(F.xxhash64("id"), F.lit(groups))
+        dealt = rows.withColumn("pack", F.when(F.col("id").isNull(), F.pmod(F.xxhash64("text"), F.lit(groups)))
+                                .otherwise(by_id))
+        beside = members.select(F.col(id_col).cast(kind).alias("id"), F.col("cluster").cast("string")).where(
+            "id is not null").withColumn("pack", by_id)
+        packed = dealt.groupBy("pack").cogroup(beside.groupBy("pack")).applyInPandas(
+            _with_clusters(_packer(capacity)), pieces)
+    return packed.withColumnRenamed("id", id_col)

@@ -21,7 +21,7 @@ from mealframe.llm import (
     top_k,
     warc,
 )
-from mealframe.sources.tables import cut_lineage, job_dir, new_run_id
+from mealframe.sources.tables import job_dir, new_run_id
 
 SHARD_BYTES = 64 << 20
 
@@ -41,11 +41,10 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text packed into training sequences of 8 KB, sources and near-duplicates apart."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text", "source")
-    groups = near_dedup.near_duplicates(docs).where("n_shingles > 0").select("doc_id", "component_id")
-    groups = cut_lineage(groups.dropDuplicates(["doc_id"]), "packing-groups")
     # Texts without words are in no group; equal ones still conflict.
-    cluster = F.coalesce("component_id", F.xxhash64("text"))
-    return packing.pack_documents(docs.join(groups, "doc_id", "left"), cluster=cluster)
+    groups = near_dedup.near_duplicates(docs).where("n_shingles > 0").select(
+        "doc_id", F.col("component_id").alias("cluster"))
+    return packing.pack_documents(docs, members=groups)
 
 
 def _held_out(id_col: str):
