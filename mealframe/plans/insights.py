@@ -79,14 +79,17 @@ def unsafe_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     foods = run.catalogue.select("fdc_id", "food_category_id", "category_name")
     planned = (run.daily_plan.select("request_id", "fdc_id").distinct().join(latest, "request_id")
                .join(users, "user_id").join(foods, "fdc_id"))
-    category = F.col("food_category_id")
-    diet, allergy = F.col("diet"), F.col("allergy")
-    listed = lambda rule, rules: F.coalesce(rule.isin(*rules), F.lit(False))
+
+    def any_rule(column: str, rules: dict, breaks) -> Column:
+        """Whether the rule named in `column` is listed and the food breaks it."""
+        inside = lambda ids: F.coalesce(F.col("food_category_id").isin(*ids), F.lit(False))
+        hits = [F.when(F.col(column) == name, breaks(inside(ids))) for name, ids in rules.items()]
+        return F.coalesce(*hits, F.lit(False))
+
     flags = {
-        "breaks_diet": listed(diet, pl.DIET_CATEGORIES) & ~F.coalesce(pl.diet_allows(diet, category), F.lit(False)),
-        "breaks_allergy": listed(allergy, pl.ALLERGEN_CATEGORIES)
-        & ~F.coalesce(pl.allergy_allows(allergy, category), F.lit(True)),
-        "category_unknown": listed(allergy, pl.ALLERGEN_CATEGORIES) & F.col("category_name").isNull(),
+        "breaks_diet": any_rule("diet", pl.DIET_CATEGORIES, lambda inside: ~inside),
+        "breaks_allergy": any_rule("allergy", pl.ALLERGEN_CATEGORIES, lambda inside: inside),
+        "category_unknown": any_rule("allergy", pl.ALLERGEN_CATEGORIES, lambda _: F.col("category_name").isNull()),
     }
     return planned.select("user_id", "request_id", "fdc_id", *[c.alias(name) for name, c in flags.items()]).where(
         "breaks_diet or breaks_allergy or category_unknown")

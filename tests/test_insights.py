@@ -8,8 +8,11 @@ from collections import defaultdict
 
 import pytest
 
+from mealframe.functions.rules import ALLERGEN_CATEGORIES, DIET_CATEGORIES
 from mealframe.operators.liked_together import liked_together
 from mealframe.plans import insights, planner
+from mealframe.plans.catalogue import catalogue
+from mealframe.plans.users import user_upsert
 from mealframe.sources.schemas import FEEDBACK
 from mealframe.sources.tables import read_table
 
@@ -84,8 +87,16 @@ def test_audit_counts_broken_rows(spark, scratch_dir):
 
 
 def test_unsafe_plans_follow_the_registered_rules(spark, small_dir):
-    rows = insights.unsafe_plans(spark, small_dir).collect()
-    latest = {r.user_id: r.request_id for r in planner.latest_user_plan(spark, small_dir).collect()}
-    assert all(latest[r.user_id] == r.request_id for r in rows)
-    assert all(r.breaks_diet or r.breaks_allergy or r.category_unknown for r in rows)
-    assert len({(r.user_id, r.fdc_id) for r in rows}) == len(rows)
+    users = {r.user_id: r for r in user_upsert(spark, small_dir).collect()}
+    foods = {r.fdc_id: r for r in catalogue(spark, small_dir).collect()}
+    latest = {r.request_id for r in planner.latest_user_plan(spark, small_dir).collect()}
+    want = set()
+    for r in planner.weekly_rows(planner._run(spark, small_dir)).collect():
+        if r.request_id in latest and r.user_id in users:
+            category = foods[r.fdc_id].food_category_id
+            diet, allergy = ((v or "").strip().lower() for v in (users[r.user_id].diet_type, users[r.user_id].food_allergy))
+            flags = (diet in DIET_CATEGORIES and category not in DIET_CATEGORIES[diet],
+                     category in ALLERGEN_CATEGORIES.get(allergy, []),
+                     allergy in ALLERGEN_CATEGORIES and foods[r.fdc_id].category_name is None)
+            want |= {(r.user_id, r.request_id, r.fdc_id, *flags)} if any(flags) else set()
+    assert {tuple(r) for r in insights.unsafe_plans(spark, small_dir).collect()} == want and want
