@@ -5,14 +5,16 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mealframe.operators import catalogue as cat
 from mealframe.operators import feedback as fb
 from mealframe.operators import planner as pl
 from mealframe.operators.liked_together import liked_together as similar_by_users
+from mealframe.operators.swaps import food_swaps
 from mealframe.operators.targets import current_users
+from mealframe.plans.catalogue import catalogue
 from mealframe.plans.feedback import feedback_event_dedup
 from mealframe.plans.planner import _run, weekly_rows
 from mealframe.sources.tables import job_dir, new_run_id, read_table
@@ -24,6 +26,34 @@ def liked_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_by_users(flags.where("would_eat_again = 1").select("user_id", "fdc_id"))
 
 
+def food_recommendations(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
+    """For each registered user, the foods new to them that people with the same taste like most.
+
+    A food scores by its similarity to all foods that the user likes. Foods that the user
+    has judged before, or that their diet or allergy excludes, leave before the ranking.
+    """
+    flags = fb.flag_partials(fb.events(read_table(spark, data_dir, "feedback")))
+    similar = similar_by_users(flags.where("would_eat_again = 1").select("user_id", "fdc_id"))
+    users = pl.with_plan_key(current_users(read_table(spark, data_dir, "registrations"))).select("user_id", *pl.RULE)
+    foods = pl.eligible_foods(catalogue(spark, data_dir)).select("fdc_id", *pl.RULE)
+    scores = (flags.where("would_eat_again = 1").join(users, "user_id", "left_semi").select("user_id", "fdc_id")
+              .join(similar.select("fdc_id", "similar_fdc_id", "similarity"), "fdc_id")
+              .groupBy("user_id", F.col("similar_fdc_id").alias("fdc_id")).agg(F.sum("similarity").alias("score")))
+    allowed = (scores.join(flags.select("user_id", "fdc_id"), ["user_id", "fdc_id"], "left_anti")
+               .join(users, "user_id").join(foods, ["fdc_id", *pl.RULE]))
+    best = Window.partitionBy("user_id").orderBy(F.round("score", 9).desc(), "fdc_id")
+    return allowed.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top_n).select(
+        "user_id", "rank", "fdc_id", "score")
+
+
+def disliked_food_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each planned food its user would not eat again, what keeps the meal closest to its targets."""
+    run = _run(spark, data_dir)
+    flags = fb.flag_partials(fb.events(read_table(spark, data_dir, "feedback")))
+    disliked = fb.liked_disliked(flags.where("would_eat_again = 0"))
+    return food_swaps(run.requests, run.day_choice, run.profile_slots, run.catalogue, disliked)
+
+
 def _week(day: Column) -> Column:
     """The Monday on or before a day."""
     return F.date_trunc("week", day).cast("date")

@@ -19,8 +19,9 @@ from mealframe.operators import documents as docs
 from mealframe.operators import planner as pl
 from mealframe.plans.catalogue import catalogue
 from mealframe.sources.tables import (
-    complete_versions, cut_lineage, finish_version, job_dir, new_version, read_table, write_parquet,
+    complete_versions, cut_lineage, finish_version, job_dir, new_run_id, new_version, read_table, write_parquet,
 )
+from mealframe.streaming.requests import accepted_requests, take_in_submissions
 
 FOOD_OUT = ["fdc_id", "name", "category", "serving_g", "energy_kcal", "protein_g", "fat_g",
             "carbs_g", "fiber_g"]
@@ -102,6 +103,13 @@ def _run(spark: SparkSession, data_dir: str) -> PlanningRun:
     return PlanningRun.from_tables(spark, data_dir)
 
 
+def plan_request_intake(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One valid, complete plan request per client key, from a stream of submissions with retries."""
+    out_dir = out_dir or job_dir(spark, "plan_request_intake", new_run_id())
+    take_in_submissions(spark, f"{data_dir.rstrip('/')}/plan_submissions.parquet", out_dir)
+    return accepted_requests(spark, out_dir)
+
+
 def meal_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered slots of every request with normalised shares and slot targets."""
     return _run(spark, data_dir).request_slots.select(

@@ -87,6 +87,15 @@ PLAN_REQUESTS = StructType([
     StructField("start_date", DateType(), True),
 ])
 
+PLAN_SUBMISSIONS = StructType([
+    StructField("submission_id", LongType(), True),
+    StructField("client_key", LongType(), True),
+    StructField("received_at", TimestampNTZType(), True),
+    StructField("user", PROFILE, True),
+    StructField("days", IntegerType(), True),
+    StructField("start_date", StringType(), True),
+])
+
 FEEDBACK = _schema(
     ("feedback_id", LongType()),
     ("user_id", LongType()),
@@ -114,6 +123,7 @@ TABLES: dict[str, StructType] = {
     "nutrient": NUTRIENT,
     "registrations": REGISTRATIONS,
     "plan_requests": PLAN_REQUESTS,
+    "plan_submissions": PLAN_SUBMISSIONS,
     "feedback": FEEDBACK,
     "feedback_jsonl": FEEDBACK_LOG_LINES,
 }

@@ -10,7 +10,7 @@ import pytest
 
 from mealframe.functions.rules import ALLERGEN_CATEGORIES, DIET_CATEGORIES
 from mealframe.operators.liked_together import liked_together
-from mealframe.plans import insights, planner
+from mealframe.plans import feedback, insights, planner
 from mealframe.plans.catalogue import catalogue
 from mealframe.plans.users import user_upsert
 from mealframe.sources.schemas import FEEDBACK
@@ -100,3 +100,25 @@ def test_unsafe_plans_follow_the_registered_rules(spark, small_dir):
                      allergy in ALLERGEN_CATEGORIES and foods[r.fdc_id].category_name is None)
             want |= {(r.user_id, r.request_id, r.fdc_id, *flags)} if any(flags) else set()
     assert {tuple(r) for r in insights.unsafe_plans(spark, small_dir).collect()} == want and want
+
+
+def test_recommendations_match_scores_added_up_in_python(spark, small_dir):
+    similar = defaultdict(list)
+    for r in insights.liked_together(spark, small_dir).collect():
+        similar[r.fdc_id].append((r.similar_fdc_id, r.similarity))
+    judged = {r.user_id: (r.liked_fdc_ids, set(r.liked_fdc_ids) | set(r.disliked_fdc_ids))
+              for r in feedback.liked_disliked(spark, small_dir).collect()}
+    category = {r.fdc_id: r.food_category_id for r in catalogue(spark, small_dir).collect()}
+    want = {}
+    for u in user_upsert(spark, small_dir).collect():
+        liked, known = judged.get(u.user_id, ((), set()))
+        scores = defaultdict(float)
+        for food in liked:
+            for other, similarity in similar[food]:
+                scores[other] += similarity
+        diet, allergy = DIET_CATEGORIES.get(u.diet_type), ALLERGEN_CATEGORIES.get(u.food_allergy, ())
+        fits = [(-round(s, 9), f) for f, s in scores.items() if f not in known and f in category
+                and (diet is None or category[f] in diet) and category[f] not in allergy]
+        want |= {(u.user_id, rank): f for rank, (_, f) in enumerate(sorted(fits)[:10], 1)}
+    got = insights.food_recommendations(spark, small_dir).collect()
+    assert want and {(r.user_id, r.rank): r.fdc_id for r in got} == want
