@@ -1,15 +1,20 @@
 """SentencePiece encoding and decoding as joins with the table of pieces.
 
-A text becomes words that begin at a space mark, and each distinct word is spelt
-out once. Models built by merging pairs repeat their merges in the order of rank.
-For models that weigh their pieces, a word's substrings up to the longest piece
-join the table of pieces, the matches are the edges of the word's lattice, and a
-fold over the edges finds the path with the highest sum of scores. The words'
+A text becomes words that begin at a space mark. For models that weigh their
+pieces, each distinct word is spelt out once: its substrings up to the longest
+piece join the table of pieces, the matches are the edges of the word's lattice,
+and a fold over the edges finds the path with the highest sum of scores. The words'
 pieces then go back to their places in the documents.
+
+Models built by merging pairs repeat their merges in the order of rank, which needs
+nothing but the word and the pieces. Most distinct words occur only once or twice, so
+these are spelt where they stand, and no text or word is moved.
 """
 
 from __future__ import annotations
 
+import re
+from array import array
 from collections.abc import Iterator
 from heapq import heappop, heappush
 
@@ -23,6 +28,8 @@ SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 MAX_PIECES = 1 << 20
 WORSE = -1e300
+# Words that a task remembers with their pieces, and the length up to which it does.
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 1 << 18, 40
 
 
 def read_pieces(spark: SparkSession, model_file: str) -> DataFrame:
@@ -93,28 +100,45 @@ def merge_pairs(word: str, scores: dict[str, float]) -> list[str]:
     return parts
 
 
-def _merged_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
+def _merged_texts(texts: DataFrame, pieces: DataFrame, id_col: str) -> DataFrame:
+    """`texts` holds the id and the text; words are looked up or spelt within each task."""
     rows = pieces.collect()
-    scores = {r.piece: r.score for r in rows if r.byte is None}
-    ids = {r.piece: [r.id] for r in rows if r.byte is None}
-    bytes_ = {int(r.byte, 16): r.id for r in rows if r.byte is not None}
+    shared = texts.sparkSession.sparkContext.broadcast((
+        {r.piece: r.score for r in rows if r.byte is None}, {r.piece: r.id for r in rows if r.byte is None},
+        {int(r.byte, 16): r.id for r in rows if r.byte is not None}))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores, ids, bytes_ = shared.value
+        words, known = re.compile(f"{SPACE}+[^{SPACE}]*"), {}
         for batch in batches:
-            spelt = [[i for part in merge_pairs(word, scores)
-                      for i in ids.get(part) or [bytes_.get(b) for b in part.encode()]]
-                     for word in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spelt, pa.list_(pa.int32()))], ["word", "ids"])
-
-    return words.select("word").mapInArrow(spell, "word string, ids array<int>")
+            found, ends = array("i"), array("i", [0])
+            for text in batch.column(1):
+                for match in words.finditer(SPACE + text.as_py().replace(" ", SPACE)) if text.as_py() else ():
+                    word = match[0]
+                    spelt = known.get(word)
+                    if spelt is None:
+                        spelt = array("i")
+                        for part in merge_pairs(word, scores):
+                            spelt.extend([ids[part]] if part in ids else [bytes_[b] for b in part.encode()])
+                        if len(word) <= REMEMBERED_LENGTH:
+                            if len(known) >= REMEMBERED_WORDS:
+                                known.clear()
+                            known[word] = spelt
+                    found.extend(spelt)
+                ends.append(len(found))
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found, pa.int32()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), lists], [id_col, "ids"])
+
+    kind = texts.schema[0].dataType.simpleString()
+    return texts.mapInArrow(spell, f"`{id_col}` {kind}, ids array<int>")
 
 
 def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
-    """`word` and its `ids` for every distinct word. Characters without a piece become their bytes' pieces."""
-    longest, lowest, ranked = pieces.where("byte is null").agg(
-        F.max(F.char_length("piece")), F.min("score"), F.bool_and(F.col("score") == F.floor("score"))).first()
-    if ranked:
-        return _merged_words(words, pieces)
+    """`word` and the `ids` on its best path for every distinct word.
+
+    Characters without a piece become their bytes' pieces.
+    """
+    longest, lowest = pieces.where("byte is null").agg(F.max(F.char_length("piece")), F.min("score")).first()
     bytes_ = pieces.where("byte is not null").agg(F.map_from_entries(F.collect_list(
         F.struct(F.upper("byte"), "id"))).alias("bytes"))
     spans = words.select("word", F.explode(F.sequence(F.lit(0), F.char_length("word") - 1)).alias("start")).select(
@@ -139,6 +163,8 @@ def encode(docs: DataFrame, pieces: DataFrame, id_col: str = "doc_id", text_col:
     texts have no pieces. Of equal sums of scores the path with the longer last
     piece wins. Repeated rows are encoded each.
     """
+    if pieces.where("byte is null").agg(F.bool_and(F.col("score") == F.floor("score"))).first()[0]:
+        return _merged_texts(docs.select(id_col, text_col), pieces, id_col)
     marked = F.concat(F.lit(SPACE), F.replace(F.col(text_col), F.lit(" "), F.lit(SPACE)))
     words = F.when(F.octet_length(text_col) > 0,
                    F.regexp_extract_all(marked, F.lit(f"{SPACE}+[^{SPACE}]*"), F.lit(0)))
