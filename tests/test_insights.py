@@ -122,3 +122,8 @@ def test_recommendations_match_scores_added_up_in_python(spark, small_dir):
         want |= {(u.user_id, rank): f for rank, (_, f) in enumerate(sorted(fits)[:10], 1)}
     got = insights.food_recommendations(spark, small_dir).collect()
     assert want and {(r.user_id, r.rank): r.fdc_id for r in got} == want
+
+
+def test_recommendations_look_at_each_food_once_not_once_per_diet_and_allergy(spark, small_dir):
+    plan = insights.food_recommendations(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "fdc_id" in plan and "explode([" not in plan
