@@ -196,3 +196,17 @@ def test_days_solved_at_once_equal_those_from_stored_pools(spark, small_dir):
     other = pl.solve_days(run.profile_slots, run.catalogue)
     got = sorted(tuple(r) for r in other.select(columns).collect())
     assert got and got == sorted(tuple(r) for r in one.select(columns).collect())
+
+
+def _many_foods(spark, n):
+    draw = lambda seed, most: F.rand(seed) * most
+    return spark.range(0, n, 1, 2).select(
+        F.col("id").alias("fdc_id"), (F.col("id") % 28 + 1).cast("int").alias("food_category_id"),
+        (draw(1, 9.0) / (1 + draw(2, 900.0))).alias("nutrient_density_score"), draw(2, 900.0).alias("energy_kcal"),
+        draw(3, 30.0).alias("protein_g"), draw(4, 20.0).alias("fat_g"), draw(5, 60.0).alias("carbs_g"))
+
+
+def test_band_counts_broadcast_neither_foods_nor_bands(spark):
+    bands = spark.createDataFrame([("*", "*", 1.0, 16.0)], "diet_rule string, allergy_rule string, band_lo double, band_hi double")
+    plan = pl.band_counts(bands, _many_foods(spark, 100))._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan
