@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mealframe.operators import planner as pl
-from mealframe.operators.range_index import RangeIndex
+from mealframe.operators.range_index import RangeIndex, reachable
 from mealframe.operators.search import best_set, penalty
 from mealframe.plans.planner import PlanningRun
 
@@ -198,6 +198,19 @@ def test_days_solved_at_once_equal_those_from_stored_pools(spark, small_dir):
     assert got and got == sorted(tuple(r) for r in one.select(columns).collect())
 
 
+@pytest.mark.parametrize("n, k", [(0, 3), (40, 3), (5000, 3), (5000, 20)])
+def test_reachable_items_hold_the_best_of_every_wide_range(n, k):
+    draw = np.random.default_rng(n + k)
+    values = np.where(draw.random(n) < 0.5, draw.integers(0, 900, n), draw.exponential(9.0, n))
+    values[draw.random(n) < 0.05] = np.nan
+    ranks = reachable(values, k, 12.0)
+    assert len(ranks) < 0.8 * n or n < 5000
+    for low in [0.0, *draw.uniform(0, 90, 300), *draw.exponential(1.0, 100)]:
+        for high in (12 * low, 16 * low):
+            want = [i for i, v in enumerate(values) if low <= v <= high][:k]
+            assert want == ranks[RangeIndex(values[ranks], k).top(low, high)].tolist()
+
+
 def _many_foods(spark, n):
     draw = lambda seed, most: F.rand(seed) * most
     return spark.range(0, n, 1, 2).select(
@@ -206,6 +219,10 @@ def _many_foods(spark, n):
         draw(3, 30.0).alias("protein_g"), draw(4, 20.0).alias("fat_g"), draw(5, 60.0).alias("carbs_g"))
 
 
+def test_tasks_get_few_foods_of_a_large_catalogue(spark):
+    assert len(pl.shared_foods(_many_foods(spark, 200_000), 10).value.fdc) < 20_000
+
+
 def test_band_counts_broadcast_neither_foods_nor_bands(spark):
     bands = spark.createDataFrame([("*", "*", 1.0, 16.0)], "diet_rule string, allergy_rule string, band_lo double, band_hi double")
     plan = pl.band_counts(bands, _many_foods(spark, 100))._jdf.queryExecution().executedPlan().toString()
