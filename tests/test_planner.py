@@ -223,6 +223,18 @@ def test_tasks_get_few_foods_of_a_large_catalogue(spark):
     assert len(pl.shared_foods(_many_foods(spark, 200_000), 10).value.fdc) < 20_000
 
 
+def test_candidates_looked_up_equal_joined_ones_and_stay_where_their_slot_is(spark, small_dir):
+    run = PlanningRun.from_tables(spark, small_dir)
+    slots = run.request_slots.select("request_id", "slot", *pl.BAND)
+    columns = ["request_id", "slot", *pl.POOL_FIELDS]
+    found, joined = (pl.with_pools(slots, run.catalogue, **most).select("request_id", "slot", F.inline("pool"))
+                     for most in ({}, {"most_shared": 0}))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "hashpartitioning" not in plan
+    got = sorted(tuple(r) for r in found.select(columns).collect())
+    assert got and got == sorted(tuple(r) for r in joined.select(columns).collect())
+
+
 def test_band_counts_broadcast_neither_foods_nor_bands(spark):
     bands = spark.createDataFrame([("*", "*", 1.0, 16.0)], "diet_rule string, allergy_rule string, band_lo double, band_hi double")
     plan = pl.band_counts(bands, _many_foods(spark, 100))._jdf.queryExecution().executedPlan().toString()
