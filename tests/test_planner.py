@@ -235,6 +235,15 @@ def test_candidates_looked_up_equal_joined_ones_and_stay_where_their_slot_is(spa
     assert got and got == sorted(tuple(r) for r in joined.select(columns).collect())
 
 
+def test_slots_solved_on_their_own_equal_those_from_stored_pools(spark, small_dir):
+    run = PlanningRun.from_tables(spark, small_dir)
+    columns = [*pl.PROFILE_KEY, "slot", "candidate_rank", "fdc_id"]
+    pools = pl.slot_pools(run.profile_slots, run.catalogue)
+    got, want = (sorted(tuple(r) for r in df.select(columns).collect()) for df in (
+        pl.solve_days(run.profile_slots, run.catalogue, exclude_used=False), pl.choose_sets(pools, exclude_used=False)))
+    assert got and got == want
+
+
 def test_band_counts_broadcast_neither_foods_nor_bands(spark):
     bands = spark.createDataFrame([("*", "*", 1.0, 16.0)], "diet_rule string, allergy_rule string, band_lo double, band_hi double")
     plan = pl.band_counts(bands, _many_foods(spark, 100))._jdf.queryExecution().executedPlan().toString()
