@@ -235,6 +235,13 @@ def test_candidates_looked_up_equal_joined_ones_and_stay_where_their_slot_is(spa
     assert got and got == sorted(tuple(r) for r in joined.select(columns).collect())
 
 
+def test_greedy_walk_needs_no_rows_of_candidates(spark, small_dir):
+    run = PlanningRun.from_tables(spark, small_dir)
+    rows = run.pools.select(*run.profile_slots.columns, F.inline("pool"))
+    got, want = (sorted(tuple(r) for r in pl.greedy_sets(pools).collect()) for pools in (run.pools, rows))
+    assert got and got == want
+
+
 def test_slots_solved_on_their_own_equal_those_from_stored_pools(spark, small_dir):
     run = PlanningRun.from_tables(spark, small_dir)
     columns = [*pl.PROFILE_KEY, "slot", "candidate_rank", "fdc_id"]
