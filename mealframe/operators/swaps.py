@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mealframe.operators.planner import MACROS, PROFILE_KEY, SLOT_TARGETS, slot_pools
+from mealframe.operators.planner import MACROS, PROFILE_KEY, SLOT_TARGETS, with_pools
 from mealframe.operators.search import best_set, penalty
 
 SWAPS = "request_id bigint, slot string, fdc_id bigint, new_fdc_id bigint, old_penalty double, new_penalty double"
@@ -59,15 +59,15 @@ def food_swaps(requests: DataFrame, chosen: DataFrame, slots: DataFrame, catalog
     concerned = (requests.select("request_id", "user_id", *PROFILE_KEY).join(planned, PROFILE_KEY)
                  .join(disliked.select("user_id", "disliked_fdc_ids"), "user_id")
                  .where(F.arrays_overlap("foods", "disliked_fdc_ids")).drop("foods", "user_id"))
-    marks = chosen.select(*PROFILE_KEY, "slot_order", "fdc_id", F.lit(True).alias("planned"))
-    pools = slot_pools(slots.join(concerned.select(*PROFILE_KEY).distinct(), PROFILE_KEY, "left_semi"), catalogue)
-    foods = ["fdc_id", "planned", *MACROS]
-    ranked = pools.join(marks, [*PROFILE_KEY, "slot_order", "fdc_id"], "left").withColumns(
-        {"planned": F.col("planned").isNotNull(), **{m: F.coalesce(m, F.lit(0.0)) for m in MACROS}})
-    days = (ranked.groupBy(*PROFILE_KEY, "slot_order", "slot", *SLOT_TARGETS)
-            .agg(F.sort_array(F.collect_list(F.struct("candidate_rank", *foods))).alias("c"))
-            .groupBy(*PROFILE_KEY).agg(F.sort_array(F.collect_list(F.struct(
-                "slot_order", "slot", *SLOT_TARGETS, *[F.col(f"c.{f}").alias(f) for f in foods]))).alias("slots")))
+    marks = chosen.groupBy(*PROFILE_KEY, "slot_order").agg(F.collect_list("fdc_id").alias("marks"))
+    pools = with_pools(slots.join(concerned.select(*PROFILE_KEY).distinct(), PROFILE_KEY, "left_semi"), catalogue)
+    marked = F.coalesce("marks", F.array().cast("array<bigint>"))
+    foods = {"fdc_id": F.col("pool.fdc_id"),
+             "planned": F.transform("pool", lambda f: F.array_contains(marked, f["fdc_id"])),
+             **{m: F.transform(f"pool.{m}", lambda v: F.coalesce(v, F.lit(0.0))) for m in MACROS}}
+    days = (pools.join(marks, [*PROFILE_KEY, "slot_order"], "left").groupBy(*PROFILE_KEY)
+            .agg(F.sort_array(F.collect_list(F.struct("slot_order", "slot", *SLOT_TARGETS, *[
+                values.alias(name) for name, values in foods.items()]))).alias("slots")))
 
     def swap(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
