@@ -255,3 +255,18 @@ def test_band_counts_broadcast_neither_foods_nor_bands(spark):
     bands = spark.createDataFrame([("*", "*", 1.0, 16.0)], "diet_rule string, allergy_rule string, band_lo double, band_hi double")
     plan = pl.band_counts(bands, _many_foods(spark, 100))._jdf.queryExecution().executedPlan().toString()
     assert "Broadcast" not in plan
+
+
+def test_requests_are_not_broadcast_to_their_profiles(spark):
+    user = F.struct(F.col("id").alias("user_id"), F.lit(30).alias("age"), (F.col("id") % 3 + 70.0).alias("weight_kg"),
+                    F.lit(175.0).alias("height_cm"), *[F.lit(v).alias(c) for c, v in {
+                        "name": "a", "gender": "male", "activity_level": "light", "dietary_goal": "maintenance",
+                        "diet_type": "vegan", "food_allergy": "nut", "meals_per_day": 3, "snacks_per_day": 1}.items()])
+    requests = spark.range(9).select(F.col("id").alias("request_id"), F.lit("2024-01-01").cast("timestamp").alias("requested_at"),
+                                     user.alias("user"), F.lit(2).alias("days"), F.lit(None).cast("date").alias("start_date"))
+    run = PlanningRun(requests, _many_foods(spark, 10))
+    # Many profiles, so that requests are the smaller side.
+    profiles = spark.range(10 ** 9).crossJoin(run.requests.select(*pl.PROFILE_KEY).distinct())
+    assert "BroadcastHashJoin" not in run.per_request(profiles)._jdf.queryExecution().executedPlan().toString()
+    found = run.per_request(run.profile_slots.select(*pl.PROFILE_KEY, "slot")).groupBy("request_id").count().collect()
+    assert sorted(map(tuple, found)) == [(i, 4) for i in range(9)]
