@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -270,3 +271,18 @@ def test_requests_are_not_broadcast_to_their_profiles(spark):
     assert "BroadcastHashJoin" not in run.per_request(profiles)._jdf.queryExecution().executedPlan().toString()
     found = run.per_request(run.profile_slots.select(*pl.PROFILE_KEY, "slot")).groupBy("request_id").count().collect()
     assert sorted(map(tuple, found)) == [(i, 4) for i in range(9)]
+
+
+def test_days_leave_a_task_in_small_parts():
+    n = 20
+    foods = pl.SharedFoods(pd.DataFrame({
+        "fdc_id": range(n), "nutrient_density_score": [1.0] * n, "allowed": [(1 << 30) - 1] * n,
+        **{m: np.arange(n) * 10.0 for m in pl.MACROS}}), 10)
+    slot = {"slot_order": 0, "slot": "lunch", "n_foods": 1, **dict.fromkeys(pl.SLOT_TARGETS, 50.0),
+            "band_lo": 20.0, "band_hi": 90.0}
+    days = [dict(zip(pl.PROFILE_KEY, [pl.UNRESTRICTED] * 2 + [i, 0] + [50.0] * 4)) | {"slots": [slot]}
+            for i in range(2 * pl.DAYS_AT_ONCE + 50)]
+    parts = list(pl.solved_parts(iter([pa.RecordBatch.from_pylist(days)]), foods, True))
+    assert [part.num_rows for part in parts] == [pl.DAYS_AT_ONCE] * 2 + [50]
+    assert [i for part in parts for i in part.column("n_meals").to_pylist()] == list(range(len(days)))
+    assert {i for part in parts for i in part.column("fdc_id").to_pylist()} == {5}
