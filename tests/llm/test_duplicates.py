@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from mealframe.llm.components import connected_components
 from mealframe.llm.exact_dedup import exact_duplicates
-from mealframe.llm.line_dedup import without_repeated_lines
+from mealframe.llm.line_dedup import segment_keys, without_repeated_lines, word_edits
 from mealframe.llm.near_dedup import near_duplicates, verified_links
 
 SCHEMA = "doc_id long, text string, row int, n long"
@@ -160,6 +160,25 @@ def test_lines_with_replaced_words_are_repeats(spark):
     assert {r.doc_id: r.text for r in got.collect()} == want
 
 
+def test_lines_within_the_allowed_edits_share_one_of_few_keys(spark):
+    draw, pairs = random.Random(5), []
+    for length in [*range(6, 40), 47, 48, 49, 63, 64, 65, 90, 91, 95, 127, 128, 129, 181, 182] * 3:
+        words = [draw.choice("abcdefgh") * draw.randint(1, 9) + str(draw.randrange(999)) for _ in range(length)]
+        other = list(words)
+        for _ in range(max(1, length.bit_length() - 3)):
+            at = draw.randrange(len(other))
+            other[at:at + draw.randint(0, 1)] = draw.choice([["new"], ["new"], []])
+        if len(other) >= length:  # the shorter line of a pair sets its edits
+            pairs.append((words, other))
+    lines = spark.createDataFrame([(2 * i + side, parts, len(parts)) for i, pair in enumerate(pairs)
+                                   for side, parts in enumerate(pair)], "hash long, parts array<string>, length int")
+    keys = segment_keys(lines, word_edits).collect()
+    indexed, wanted = ({(k.hash // 2, k.hash % 2, k.key) for k in keys if not own or k.indexed} for own in (True, False))
+    assert {i for i, side, key in wanted if (i, 1 - side, key) in indexed} == set(range(len(pairs)))
+    most = Counter(k.hash for k in keys)
+    assert all(most[r.hash] <= 40 for r in lines.collect()) and len(keys) < 12 * 2 * len(pairs)
+
+
 def test_a_chain_of_small_changes_keeps_a_line_for_each_stretch(spark):
     words = [f"old{chr(97 + i)}word" for i in range(9)]
     chain = [" ".join(["new" + w[3:] for w in words[:i]] + words[i:]) for i in range(10)]
